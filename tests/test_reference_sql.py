@@ -6,7 +6,7 @@ import pytest
 
 from tests.helpers import assert_same
 from tickerlake import jobs
-from tickerlake.plans import filings, panel, prices
+from tickerlake.plans import analytics, filings, panel, prices
 
 CASES = [
     ("trusted_accounts", jobs.trusted_accounts, filings.TRUSTED_ACCOUNTS_SQL),
@@ -47,6 +47,16 @@ CASES = [
     ("join_quarter_prices", jobs.join_quarter_prices, panel.JOIN_QUARTER_PRICES_SQL),
     ("valuation_ratios", jobs.valuation_ratios, panel.VALUATION_RATIOS_SQL),
     ("segment_quarter_summary", jobs.segment_quarter_summary, panel.SEGMENT_QUARTER_SUMMARY_SQL),
+    ("restatement_changes", jobs.restatement_changes, analytics.RESTATEMENT_CHANGES_SQL),
+    ("filing_gaps", jobs.filing_gaps, analytics.FILING_GAPS_SQL),
+    ("ticker_history", jobs.ticker_history, analytics.TICKER_HISTORY_SQL),
+    ("share_count_changes", jobs.share_count_changes, analytics.SHARE_COUNT_CHANGES_SQL),
+    ("account_label_variants", jobs.account_label_variants, analytics.ACCOUNT_LABEL_VARIANTS_SQL),
+    ("pivot_count", jobs.pivot_count, analytics.PIVOT_COUNT_SQL),
+    ("normalize_label", jobs.normalize_label, analytics.NORMALIZE_LABEL_SQL),
+    ("account_tree_rollup", jobs.account_tree_rollup, analytics.ACCOUNT_TREE_ROLLUP_SQL),
+    ("approx_distinct_accounts", jobs.approx_distinct_accounts, analytics.APPROX_DISTINCT_ACCOUNTS_SQL),
+    ("approx_top_account_labels", jobs.approx_top_account_labels, analytics.APPROX_TOP_ACCOUNT_LABELS_SQL),
 ]
 
 
@@ -57,7 +67,8 @@ def test_matches_reference_sql(spark, medium_tables, name, job, sql):
 
 ODD_CASES = [c for c in CASES if c[0] in {
     "trusted_accounts", "trusted_tickers", "trusted_shares", "financial_indicators",
-    "indicators_with_shares", "price_history_upsert", "company_panel",
+    "indicators_with_shares", "price_history_upsert", "company_panel", "restatement_changes",
+    "ticker_history", "account_label_variants", "account_tree_rollup", "filing_gaps",
 }]
 
 

@@ -205,3 +205,52 @@ def valuation_ratios(spark: SparkSession, d: str) -> DataFrame:
 
 def segment_quarter_summary(spark: SparkSession, d: str) -> DataFrame:
     return panel.segment_quarter_summary(company_panel(spark, d))
+
+
+# ---- analytics -------------------------------------------------------------
+
+from tickerlake.plans import analytics  # noqa: E402
+
+
+def restatement_changes(spark: SparkSession, d: str) -> DataFrame:
+    return analytics.restatement_changes(_statements(spark, d))
+
+
+def filing_gaps(spark: SparkSession, d: str) -> DataFrame:
+    return analytics.filing_gaps(_statements(spark, d))
+
+
+def ticker_history(spark: SparkSession, d: str) -> DataFrame:
+    return analytics.ticker_history(_securities(spark, d))
+
+
+def share_count_changes(spark: SparkSession, d: str) -> DataFrame:
+    return analytics.share_count_changes(trusted_shares(spark, d))
+
+
+def account_label_variants(spark: SparkSession, d: str) -> DataFrame:
+    return analytics.account_label_variants(_statements(spark, d))
+
+
+def pivot_count(spark: SparkSession, d: str) -> DataFrame:
+    return analytics.pivot_count(_statements(spark, d))
+
+
+def normalize_label(spark: SparkSession, d: str) -> DataFrame:
+    return analytics.normalized_labels(_statements(spark, d))
+
+
+def account_tree_rollup(spark: SparkSession, d: str) -> DataFrame:
+    return analytics.account_tree_rollup(trusted_accounts(spark, d))
+
+
+def company_identity_components(spark: SparkSession, d: str) -> DataFrame:
+    return analytics.company_identity_components(_statements(spark, d), _securities(spark, d))
+
+
+def approx_distinct_accounts(spark: SparkSession, d: str) -> DataFrame:
+    return analytics.approx_distinct_accounts(_statements(spark, d))
+
+
+def approx_top_account_labels(spark: SparkSession, d: str) -> DataFrame:
+    return analytics.approx_top_account_labels(_statements(spark, d))
