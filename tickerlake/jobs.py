@@ -254,3 +254,110 @@ def approx_distinct_accounts(spark: SparkSession, d: str) -> DataFrame:
 
 def approx_top_account_labels(spark: SparkSession, d: str) -> DataFrame:
     return analytics.approx_top_account_labels(_statements(spark, d))
+
+
+# ---- listing pages and landed archives -------------------------------------
+
+from tickerlake import schemas  # noqa: E402
+from tickerlake.sources import archives as archive_source  # noqa: E402
+from tickerlake.sources import listings  # noqa: E402
+
+
+def _listings(spark: SparkSession, d: str) -> DataFrame:
+    return tables.load(spark, d, tables.LISTINGS)
+
+
+def _archives(spark: SparkSession, d: str) -> DataFrame:
+    return tables.load(spark, d, tables.ARCHIVES)
+
+
+def listing_links(spark: SparkSession, d: str, kind: str = "itr") -> DataFrame:
+    return listings.listing_links(_listings(spark, d), kind)
+
+
+def listing_manifest(spark: SparkSession, d: str, kind: str = "itr", year: str = "2024") -> DataFrame:
+    return listings.listing_manifest(_listings(spark, d), kind, year)
+
+
+def listing_latest(spark: SparkSession, d: str, kind: str = "itr") -> DataFrame:
+    return listings.listing_latest(_listings(spark, d), kind)
+
+
+def landing_archive_select(spark: SparkSession, d: str, kind: str = "fre", year: str = "2025") -> DataFrame:
+    return archive_source.landing_archive_select(_archives(spark, d), kind, year)
+
+
+def archive_member_extract(spark: SparkSession, d: str, kind: str = "itr", report: str = "DRE") -> DataFrame:
+    return archive_source.archive_member_extract(_archives(spark, d), kind, report)
+
+
+def read_filings(spark: SparkSession, d: str, kind: str = "itr", report: str = "DRE") -> DataFrame:
+    return archive_source.read_filings(_archives(spark, d), kind, report, schemas.STATEMENTS)
+
+
+def filing_csv_parse(spark: SparkSession, d: str) -> DataFrame:
+    return archive_source.read_filings(_archives(spark, d), "fre", "CAPITAL_SOCIAL", schemas.CAPITAL)
+
+
+# ---- lake loads and writers ------------------------------------------------
+
+from tickerlake.plans import pipelines  # noqa: E402
+from tickerlake.session import lake_root, scratch_dir  # noqa: E402
+from tickerlake.sources import lake  # noqa: E402
+
+
+def lake_write_distinct(spark: SparkSession, d: str) -> DataFrame:
+    """itr_statements written to zone RAW, table ITR/DRE_ALL (stored lower-cased)."""
+    return lake.write_table(_statements(spark, d), lake_root(spark), "RAW", "ITR/DRE_ALL")
+
+
+def reports_lake_load(spark: SparkSession, d: str) -> DataFrame:
+    return pipelines.reports_lake_load(
+        spark, lake_root(spark), _statements(spark, d), _securities(spark, d), _capital(spark, d),
+        _archives(spark, d),
+    )
+
+
+def reports_lake_restart(spark: SparkSession, d: str) -> DataFrame:
+    """Resume (or start) the filings load at the configured lake root."""
+    return reports_lake_load(spark, d)
+
+
+def prices_lake_load(spark: SparkSession, d: str) -> DataFrame:
+    root = lake_root(spark)
+    pipelines.reports_lake_load(spark, root, _statements(spark, d), _securities(spark, d),
+                                _capital(spark, d), _archives(spark, d))
+    return pipelines.prices_lake_load(spark, root, _payloads(spark, d))
+
+
+def _raw_price_zone(spark: SparkSession, d: str) -> str:
+    path = f"{scratch_dir(spark, 'raw-prices')}"
+    pipelines.apply_payloads(spark, path, payload_source.parse_payloads(_payloads(spark, d)))
+    return path
+
+
+def prices_partition_overwrite(spark: SparkSession, d: str) -> DataFrame:
+    return pipelines.read_raw_prices(spark, _raw_price_zone(spark, d))
+
+
+def prices_read_ticker(spark: SparkSession, d: str, ticker: str = "agog3") -> DataFrame:
+    return pipelines.read_raw_prices(spark, _raw_price_zone(spark, d), ticker)
+
+
+def union_tickers(spark: SparkSession, d: str) -> DataFrame:
+    raw = pipelines.read_raw_prices(spark, _raw_price_zone(spark, d))
+    return pipelines.union_tickers(raw, active_companies(spark, d))
+
+
+def filings_incremental_merge(spark: SparkSession, d: str) -> DataFrame:
+    path = lake.table_path(lake_root(spark), "raw", "itr/statements_merged")
+    return pipelines.filings_incremental_merge(spark, path, _statements(spark, d), _archives(spark, d))
+
+
+def csv_export(spark: SparkSession, d: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    path = f"{scratch_dir(spark, 'csv-export')}/financial_indicators"
+    order = [F.col("DT_REFER").asc_nulls_first(), F.col("CNPJ").asc_nulls_first(), F.col("CD_CVM").asc_nulls_first()]
+    lake.export_csv(financial_indicators(spark, d), path, order)
+    return lake.numbered_lines(spark, path)
