@@ -361,3 +361,46 @@ def csv_export(spark: SparkSession, d: str) -> DataFrame:
     order = [F.col("DT_REFER").asc_nulls_first(), F.col("CNPJ").asc_nulls_first(), F.col("CD_CVM").asc_nulls_first()]
     lake.export_csv(financial_indicators(spark, d), path, order)
     return lake.numbered_lines(spark, path)
+
+
+# ---- streams ----------------------------------------------------------------
+
+from tickerlake.streaming import jobs as streams  # noqa: E402
+
+
+def _table_file(d: str, name: str) -> str:
+    """Stream source of one input table: its folder, or its single file within
+    the tables folder."""
+    import os
+
+    path = f"{d.rstrip('/')}/{name}.parquet"
+    if os.path.isfile(path):
+        return f"{d.rstrip('/')}::{name}.parquet"
+    return path
+
+
+def statement_stream_latest(spark: SparkSession, d: str) -> DataFrame:
+    """Run the statement stream over the landed raw statements and return the
+    current trusted table."""
+    base = scratch_dir(spark, "statement-stream")
+    streams.statement_stream_latest(spark, _table_file(d, tables.STATEMENTS), f"{base}/changes", f"{base}/ckpt")
+    return streams.current_trusted_statements(spark, f"{base}/changes")
+
+
+def price_payload_stream(spark: SparkSession, d: str) -> DataFrame:
+    base = scratch_dir(spark, "payload-stream")
+    streams.price_payload_stream(spark, _table_file(d, tables.PAYLOADS), f"{base}/changes",
+                                 f"{base}/quarantine", f"{base}/ckpt")
+    return streams.current_price_history(spark, f"{base}/changes")
+
+
+def archive_stream_ingest(spark: SparkSession, d: str) -> DataFrame:
+    base = scratch_dir(spark, "archive-stream")
+    streams.archive_stream_ingest(spark, _table_file(d, tables.ARCHIVES), f"{base}/changes", f"{base}/ckpt")
+    return streams.merged_statements(spark, _statements(spark, d), f"{base}/changes")
+
+
+def payload_arrival_counts(spark: SparkSession, d: str) -> DataFrame:
+    base = scratch_dir(spark, "arrival-counts")
+    streams.payload_arrival_counts(spark, _table_file(d, tables.PAYLOADS), f"{base}/changes", f"{base}/ckpt")
+    return streams.current_arrival_counts(spark, f"{base}/changes")

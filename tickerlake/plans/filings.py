@@ -43,22 +43,23 @@ def scale_statement_values(raw: DataFrame) -> DataFrame:
     return raw.withColumn("VL_CONTA", scale_currency("VL_CONTA", "ESCALA_MOEDA"))
 
 
-def trusted_accounts(raw: DataFrame) -> DataFrame:
-    """Latest filed value per statement, company, reference date and account.
+TRUSTED_ORDER = ["period_start", "VERSAO"]
 
-    Income-statement rows compete first on period start (the quarter beats the
-    year to date), every statement then on filing version and on the remaining
-    columns; all descending, nulls last.  Keys whose winner lacks a version (or a
-    period start in the income statement) are dropped.  Values are scaled to
-    currency units.
-    """
+
+def account_candidates(raw: DataFrame) -> DataFrame:
+    """Consolidated statement rows reduced to the key, the ordering columns and
+    the values kept by ``trusted_accounts``."""
     con = consolidated_statements(raw)
-    candidates = con.select(
+    return con.select(
         *STATEMENT_KEY,
         F.when(F.col("statement") == "dre", F.col("DT_INI_EXERC")).alias("period_start"),
         "VERSAO", *STATEMENT_TIE_BREAK,
     )
-    kept = latest_per_key(candidates, STATEMENT_KEY, ["period_start", "VERSAO"], STATEMENT_TIE_BREAK)
+
+
+def finish_trusted_accounts(kept: DataFrame) -> DataFrame:
+    """Drop keys whose winner lacks a version (or a period start in the income
+    statement) and scale values to currency units."""
     kept = kept.where(
         F.col("VERSAO").isNotNull()
         & ((F.col("statement") != "dre") | F.col("period_start").isNotNull())
@@ -69,6 +70,19 @@ def trusted_accounts(raw: DataFrame) -> DataFrame:
     )
 
 
+def trusted_accounts(raw: DataFrame) -> DataFrame:
+    """Latest filed value per statement, company, reference date and account.
+
+    Income-statement rows compete first on period start (the quarter beats the
+    year to date), every statement then on filing version and on the remaining
+    columns; all descending, nulls last.  Keys whose winner lacks a version (or a
+    period start in the income statement) are dropped.  Values are scaled to
+    currency units.
+    """
+    kept = latest_per_key(account_candidates(raw), STATEMENT_KEY, TRUSTED_ORDER, STATEMENT_TIE_BREAK)
+    return finish_trusted_accounts(kept)
+
+
 def split_by_statement(accounts: DataFrame) -> dict[str, DataFrame]:
     """The trusted table of each statement."""
     return {s: accounts.where(F.col("statement") == s) for s in ("bpa", "bpp", "dre")}

@@ -176,7 +176,8 @@ def archive_statement_lines(archives: DataFrame) -> DataFrame:
     """Typed rows of every BPA, BPP and DRE member (consolidated and individual)
     of every itr archive, with the archive's modified time and path."""
     itr = archive_source.select_archives(archives, "itr")
-    lines = archive_source.member_lines(itr, ["_BPA_", "_BPP_", "_DRE_"], "itr", every_member=True)
+    lines = archive_source.member_lines(itr, ["_BPA_", "_BPP_", "_DRE_"], "itr", every_member=True,
+                                        split_fields=True)
     parsed = archive_source.parse_member_lines(lines, schemas.STATEMENTS, keep_line=True)
     meta = itr.select("path", "modified")
     return parsed.join(meta, "path")

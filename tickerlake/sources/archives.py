@@ -2,8 +2,9 @@
 
 Unzipping is the one step Spark cannot express, so it runs in ``mapInArrow``:
 each archive's chosen members are streamed line by line and emitted in Arrow
-batches of bounded size.  Everything after that - splitting fields, matching
-them to columns by header name, typing cells - is JVM-side ``from_csv`` and
+batches of bounded size.  The same pass splits each line into fields with the
+C ``csv`` module (cheaper there than a per-row JVM CSV parser); matching fields
+to columns by header name and typing cells are JVM-side array lookups and
 casts.  The worker function is built in a closure so it ships by value.
 """
 
@@ -21,11 +22,11 @@ LINE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("member", T.StringType()),
     T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType()),
 ])
+FIELD_SCHEMA = T.StructType(LINE_SCHEMA.fields + [
+    T.StructField("fields", T.ArrayType(T.StringType())), T.StructField("header", T.ArrayType(T.StringType())),
+])
 # Document kinds whose statement members come consolidated and individual.
 STATEMENT_KINDS = ("itr", "dfp")
-# The widest CSV header the parser maps by name.
-MAX_FIELDS = 64
-CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "encoding": "UTF-8"}
 
 
 def read_landed_archives(spark: SparkSession, folder: str, kind: str = "", year: str = "all") -> DataFrame:
@@ -55,21 +56,29 @@ def landing_archive_select(archives: DataFrame, kind: str, year: str | int = "al
     )
 
 
-def _lines_fn(reports: Sequence[str], need_consolidated: bool, every_member: bool, batch_lines: int):
+def _lines_fn(reports: Sequence[str], need_consolidated: bool, every_member: bool, batch_lines: int,
+              split_fields: bool):
     wanted = [r.upper() for r in reports]
 
     def run(batches):
+        import csv
         import io
         import zipfile
 
         import pyarrow as pa
 
-        out = {"path": [], "member": [], "line_no": [], "line": []}
+        names = ["path", "member", "line_no", "line"] + (["fields", "header"] if split_fields else [])
+        types = [pa.string(), pa.string(), pa.int64(), pa.string()] + (
+            [pa.list_(pa.string()), pa.list_(pa.string())] if split_fields else [])
+        schema = pa.schema(list(zip(names, types)))
+        out = {n: [] for n in names}
+
+        def split(line):
+            row = next(csv.reader([line], delimiter=";", quotechar='"', doublequote=True), [])
+            return [v if v != "" else None for v in row]
 
         def flush():
-            batch = pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("path", pa.string()), ("member", pa.string()), ("line_no", pa.int64()), ("line", pa.string()),
-            ]))
+            batch = pa.RecordBatch.from_pydict(out, schema=schema)
             for v in out.values():
                 v.clear()
             return batch
@@ -89,6 +98,7 @@ def _lines_fn(reports: Sequence[str], need_consolidated: bool, every_member: boo
                         raise ValueError(f"archive {path} has no member for {'/'.join(wanted)}")
                     for m in (chosen if every_member else chosen[:1]):
                         with zf.open(m) as fh:
+                            header = None
                             for no, raw in enumerate(fh):
                                 line = raw.decode("iso-8859-1")
                                 if line.endswith("\n"):
@@ -99,6 +109,12 @@ def _lines_fn(reports: Sequence[str], need_consolidated: bool, every_member: boo
                                 out["member"].append(m.filename)
                                 out["line_no"].append(no)
                                 out["line"].append(line)
+                                if split_fields:
+                                    fields = split(line)
+                                    if no == 0:
+                                        header = fields
+                                    out["fields"].append(fields)
+                                    out["header"].append(header)
                                 if len(out["line"]) >= batch_lines:
                                     yield flush()
         if out["line"]:
@@ -109,60 +125,46 @@ def _lines_fn(reports: Sequence[str], need_consolidated: bool, every_member: boo
 
 def member_lines(
     archives: DataFrame, reports: str | Sequence[str], kind: str,
-    every_member: bool = False, batch_lines: int = 8192,
+    every_member: bool = False, batch_lines: int = 8192, split_fields: bool = False,
 ) -> DataFrame:
     """Text lines of the chosen member(s) of each archive: path, member, line_no
-    (0 for the header), line.
+    (0 for the header) and line; with ``split_fields`` also the line's fields
+    and the member's header fields, split at ';' outside '"' quotes (a doubled
+    quote standing for one), empty fields as null.
 
     By default the first member, in archive order, whose upper-cased name
     contains the report (and '_con_' for statement kinds) is chosen; an archive
     without one is an error.  ``every_member`` takes all matching members.
     """
     reports = [reports] if isinstance(reports, str) else list(reports)
-    fn = _lines_fn(reports, kind.lower() in STATEMENT_KINDS and not every_member, every_member, batch_lines)
-    return archives.select("path", "content").mapInArrow(fn, LINE_SCHEMA)
+    fn = _lines_fn(reports, kind.lower() in STATEMENT_KINDS and not every_member, every_member, batch_lines,
+                   split_fields)
+    return archives.select("path", "content").mapInArrow(fn, FIELD_SCHEMA if split_fields else LINE_SCHEMA)
 
 
 def archive_member_extract(archives: DataFrame, kind: str, report: str) -> DataFrame:
     return member_lines(select_archives(archives, kind, "all"), report, kind)
 
 
-def _csv_fields(line):
-    schema = ", ".join(f"f{i} STRING" for i in range(MAX_FIELDS))
-    parsed = F.from_csv(line, schema, CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
-
-
 def parse_member_lines(lines: DataFrame, schema: T.StructType, keep_line: bool = False) -> DataFrame:
-    """Typed rows from member lines, fields matched to ``schema`` by header name.
+    """Typed rows from split member lines, fields matched to ``schema`` by
+    header name.
 
     A column missing from a member's header is null; an empty or unparsable cell
     is null; surplus fields are dropped and short lines padded with nulls.
     ``source_member``, if in the schema, is the member name.
     """
-    headers = lines.where(F.col("line_no") == 0).select(
-        "path", "member", _csv_fields(F.col("line")).alias("_header")
-    )
-    positions = [
-        F.array_position("_header", f.name).cast("int").alias(f"_i_{f.name}")
-        for f in schema.fields if f.name != "source_member"
-    ]
-    too_wide = F.when(F.size(F.array_compact("_header")) >= MAX_FIELDS,
-                      F.raise_error(F.concat(F.lit("CSV header wider than the parser maps: "), F.col("member"))))
-    headers = headers.select("path", "member", too_wide.alias("_check"), *positions)
-    data = lines.where(F.col("line_no") > 0).join(headers, ["path", "member"], "inner")
-    fields = _csv_fields(F.col("line"))
-    data = data.withColumn("_f", fields)
+    data = lines.where(F.col("line_no") > 0)
     cols = []
     for f in schema.fields:
         if f.name == "source_member":
             cols.append(F.col("member").alias("source_member"))
             continue
-        idx = F.col(f"_i_{f.name}")
-        cell = F.when(idx > 0, F.element_at("_f", idx))
+        idx = F.array_position("header", f.name).cast("int")
+        cell = F.when((idx > 0) & (idx <= F.size("fields")), F.element_at("fields", idx))
         cols.append(cell.try_cast(f.dataType).alias(f.name))
     extra = [F.col("path"), F.col("line_no"), F.col("line")] if keep_line else []
-    return data.select(*cols, *extra, F.coalesce(F.col("_check"), F.lit(None)).alias("_check")).drop("_check")
+    return data.select(*cols, *extra)
 
 
 def read_filings(
@@ -170,5 +172,5 @@ def read_filings(
 ) -> DataFrame:
     """One report's CSV members of the selected archives as raw typed rows,
     all members unioned, repeats kept."""
-    lines = member_lines(select_archives(archives, kind, year), report, kind)
+    lines = member_lines(select_archives(archives, kind, year), report, kind, split_fields=True)
     return parse_member_lines(lines, schema)
