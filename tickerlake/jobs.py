@@ -404,3 +404,24 @@ def payload_arrival_counts(spark: SparkSession, d: str) -> DataFrame:
     base = scratch_dir(spark, "arrival-counts")
     streams.payload_arrival_counts(spark, _table_file(d, tables.PAYLOADS), f"{base}/changes", f"{base}/ckpt")
     return streams.current_arrival_counts(spark, f"{base}/changes")
+
+
+# ---- models -----------------------------------------------------------------
+
+from tickerlake.plans import models  # noqa: E402
+
+
+def revenue_forecast(spark: SparkSession, d: str) -> DataFrame:
+    return models.revenue_forecast(financial_indicators(spark, d))
+
+
+def company_clusters(spark: SparkSession, d: str) -> DataFrame:
+    return models.company_clusters(financial_indicators(spark, d))
+
+
+def filing_anomaly_scores(spark: SparkSession, d: str) -> DataFrame:
+    return models.filing_anomaly_scores(financial_indicators(spark, d))
+
+
+def price_direction_model(spark: SparkSession, d: str) -> DataFrame:
+    return models.price_direction_model(company_panel(spark, d))
