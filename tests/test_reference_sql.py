@@ -6,7 +6,9 @@ import pytest
 
 from tests.helpers import assert_same
 from tickerlake import jobs
-from tickerlake.plans import analytics, filings, panel, prices
+from tickerlake.plans import analytics, filings, panel, pipelines, prices
+from tickerlake.sources import archives, lake, listings
+from tickerlake.streaming import jobs as streams
 
 CASES = [
     ("trusted_accounts", jobs.trusted_accounts, filings.TRUSTED_ACCOUNTS_SQL),
@@ -57,6 +59,17 @@ CASES = [
     ("account_tree_rollup", jobs.account_tree_rollup, analytics.ACCOUNT_TREE_ROLLUP_SQL),
     ("approx_distinct_accounts", jobs.approx_distinct_accounts, analytics.APPROX_DISTINCT_ACCOUNTS_SQL),
     ("approx_top_account_labels", jobs.approx_top_account_labels, analytics.APPROX_TOP_ACCOUNT_LABELS_SQL),
+    ("listing_links", jobs.listing_links, listings.LISTING_LINKS_SQL),
+    ("listing_manifest", jobs.listing_manifest, listings.LISTING_MANIFEST_SQL),
+    ("listing_latest", jobs.listing_latest, listings.LISTING_LATEST_SQL),
+    ("landing_archive_select", jobs.landing_archive_select, archives.LANDING_ARCHIVE_SELECT_SQL),
+    ("lake_write_distinct", jobs.lake_write_distinct, lake.LAKE_WRITE_DISTINCT_SQL),
+    ("prices_partition_overwrite", jobs.prices_partition_overwrite, pipelines.PRICES_PARTITION_OVERWRITE_SQL),
+    ("prices_read_ticker", jobs.prices_read_ticker, pipelines.PRICES_READ_TICKER_SQL),
+    ("union_tickers", jobs.union_tickers, pipelines.UNION_TICKERS_SQL),
+    ("statement_stream_latest", jobs.statement_stream_latest, streams.STATEMENT_STREAM_LATEST_SQL),
+    ("price_payload_stream", jobs.price_payload_stream, streams.PRICE_PAYLOAD_STREAM_SQL),
+    ("payload_arrival_counts", jobs.payload_arrival_counts, streams.PAYLOAD_ARRIVAL_COUNTS_SQL),
 ]
 
 

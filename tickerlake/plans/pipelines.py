@@ -222,3 +222,36 @@ def filings_incremental_merge(spark: SparkSession, table_path: str, seed: DataFr
     merged = merge_statement_lines(current, lines.where(~F.col("_bad")))
     stored = table.commit(merged)
     return stored.select(*schemas.STATEMENTS.fieldNames())
+
+
+# ---- reference SQL (DuckDB over the input tables, as views of their names) ----
+
+def _raw_zone_cte() -> str:
+    from tickerlake.plans import prices
+
+    cols = ", ".join(f"b.{c}" for c in schemas.BAR_COLUMNS)
+    return prices.PAYLOAD_BARS_CTE + f""",
+newest_any AS (
+  SELECT STOCK, path FROM (
+    SELECT *, row_number() OVER (PARTITION BY STOCK ORDER BY fetched_at DESC, path DESC) AS rn
+    FROM payload_status WHERE NOT malformed AND STOCK IS NOT NULL)
+  WHERE rn = 1
+),
+raw_zone AS (
+  SELECT b.STOCK, b.date, {cols} FROM flat_bars b JOIN newest_any n ON b.path = n.path
+)"""
+
+
+RAW_ZONE_CTE = _raw_zone_cte()
+PRICES_PARTITION_OVERWRITE_SQL = "WITH " + RAW_ZONE_CTE + "\nSELECT * FROM raw_zone"
+PRICES_READ_TICKER_SQL = "WITH " + RAW_ZONE_CTE + "\nSELECT * FROM raw_zone WHERE STOCK = 'AGOG3'"
+
+
+def _union_tickers_sql() -> str:
+    from tickerlake.plans import filings
+
+    return "WITH " + filings.ACTIVE_COMPANIES_CTE + "," + RAW_ZONE_CTE + """
+SELECT r.* FROM raw_zone r JOIN active_companies a ON r.STOCK = upper(a.STOCK)"""
+
+
+UNION_TICKERS_SQL = _union_tickers_sql()

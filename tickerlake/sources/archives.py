@@ -174,3 +174,11 @@ def read_filings(
     all members unioned, repeats kept."""
     lines = member_lines(select_archives(archives, kind, year), report, kind, split_fields=True)
     return parse_member_lines(lines, schema)
+
+
+# ---- reference SQL (DuckDB over the input tables, as views of their names) ----
+
+LANDING_ARCHIVE_SELECT_SQL = """
+SELECT path, modified, CAST(octet_length(content) AS BIGINT) AS length
+FROM filing_archives
+WHERE contains(regexp_extract(path, '([^/]*)$', 1), 'fre') AND contains(regexp_extract(path, '([^/]*)$', 1), '2025')"""

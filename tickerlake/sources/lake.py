@@ -148,3 +148,8 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path)
     indexed = text.rdd.zipWithIndex().map(lambda p: (p[1], p[0][0]))
     return spark.createDataFrame(indexed, "line_no long, line string")
+
+
+# ---- reference SQL (DuckDB over the input tables, as views of their names) ----
+
+LAKE_WRITE_DISTINCT_SQL = "SELECT DISTINCT * FROM itr_statements"

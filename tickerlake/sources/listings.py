@@ -81,3 +81,47 @@ def listing_latest(pages: DataFrame, kind: str) -> DataFrame:
     """The last link of the kind on each page, by position rather than year."""
     links = _kind_links(pages, kind)
     return links.where(F.size("links") > 0).select("url", "fetched_at", F.element_at("links", -1).alias("href"))
+
+
+# ---- reference SQL (DuckDB over the input tables, as views of their names) ----
+
+def _sql_text(s: str) -> str:
+    return s.replace("'", "''")
+
+
+def _links_cte(kind: str) -> str:
+    k = kind.lower()
+    return f"""
+page_tags AS (
+  SELECT url, fetched_at, regexp_extract_all(html, '{_sql_text(A_START_TAG)}', 0) AS tags FROM listing_pages
+),
+page_values AS (
+  SELECT url, fetched_at,
+         list_transform(tags, lambda t: regexp_extract(t, '{_sql_text(HREF_VALUE)}', 1)) AS vals FROM page_tags
+),
+page_hrefs AS (
+  SELECT url, fetched_at, list_transform(vals, lambda v:
+           replace(replace(replace(replace(replace(replace(
+             CASE WHEN length(v) >= 2 AND left(v, 1) = right(v, 1) AND left(v, 1) IN ('"', '''')
+                  THEN v[2:-2] ELSE v END,
+             '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&apos;', ''''), '&amp;', '&')
+         ) AS hrefs
+  FROM page_values
+),
+kept AS (
+  SELECT url, fetched_at, list_filter(hrefs, lambda h: h <> '' AND contains(h, '{k}')) AS links FROM page_hrefs
+),
+listing_links AS (
+  SELECT url, fetched_at, CAST(generate_subscripts(links, 1) AS INTEGER) AS pos, unnest(links) AS href FROM kept
+)"""
+
+
+LISTING_LINKS_SQL = "WITH " + _links_cte("itr") + "\nSELECT * FROM listing_links"
+
+LISTING_MANIFEST_SQL = "WITH " + _links_cte("itr") + """
+SELECT url, fetched_at, pos, href, url || href AS download_url,
+       regexp_extract(url || href, '([^/]*)$', 1) AS file_name
+FROM listing_links WHERE contains(href, '2024')"""
+
+LISTING_LATEST_SQL = "WITH " + _links_cte("itr") + """
+SELECT url, fetched_at, links[-1] AS href FROM kept WHERE len(links) > 0"""

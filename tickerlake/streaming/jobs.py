@@ -177,3 +177,25 @@ def current_arrival_counts(spark: SparkSession, changes_path: str) -> DataFrame:
         F.sum("n").alias("N_PAYLOADS"), F.count_distinct("STOCK").alias("N_TICKERS"),
         F.sum("no_series").alias("N_NO_SERIES"),
     )
+
+
+# ---- reference SQL (DuckDB over the input tables, as views of their names) ----
+
+def _sql():
+    from tickerlake.plans import filings, prices
+
+    return filings.TRUSTED_ACCOUNTS_SQL, prices.PRICE_HISTORY_UPSERT_SQL
+
+
+STATEMENT_STREAM_LATEST_SQL, PRICE_PAYLOAD_STREAM_SQL = _sql()
+
+PAYLOAD_ARRIVAL_COUNTS_SQL = """
+WITH p AS (
+  SELECT CAST(fetched_at AS DATE) AS DAY,
+         upper(NULLIF(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^stock_price_(.*)\\.json$', 1), '')) AS STOCK,
+         json_extract(payload, '$."Time Series (Daily)"') IS NULL AS no_series
+  FROM price_payloads
+)
+SELECT DAY, count(*) AS N_PAYLOADS, count(DISTINCT STOCK) AS N_TICKERS,
+       sum(CAST(no_series AS BIGINT)) AS N_NO_SERIES
+FROM p GROUP BY DAY"""
