@@ -41,7 +41,9 @@ class Stage:
 def run_stages(spark: SparkSession, root: str, stages: list[Stage], stop_after: int | None = None) -> None:
     """Write each stage's table unless the progress log says it is done.
 
-    ``stop_after`` ends the run after that many writes (for rehearsing restarts).
+    A table without a progress row - never written, or written only in part
+    before a stop - is rewritten whole.  ``stop_after`` ends the run after that
+    many writes (for rehearsing restarts).
     """
     log = lake.ProgressLog(spark, root)
     done = log.done()
@@ -106,10 +108,10 @@ def refined_statements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reports_lake_load(spark: SparkSession, root: str, statements: DataFrame, securities: DataFrame,
-                      capital: DataFrame, archives: DataFrame, stop_after: int | None = None) -> DataFrame:
+                      capital: DataFrame, archives: DataFrame) -> DataFrame:
     """Load raw, trusted and refined zones (resuming a stopped run) and return
     the refined statements."""
-    run_stages(spark, root, report_stages(spark, root, statements, securities, capital, archives), stop_after)
+    run_stages(spark, root, report_stages(spark, root, statements, securities, capital, archives))
     return refined_statements(spark, root)
 
 
