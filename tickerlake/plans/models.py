@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.session import reliable_checkpoint
+
 FORECAST_TARGET = _dt.date(2024, 9, 30)
 MIN_HISTORY = 8
 RECENT_QUARTERS = 4
@@ -81,13 +83,15 @@ def company_clusters(indicators: DataFrame, k: int = 4, seed: int = 7) -> DataFr
     """Peer clusters of companies by the median shape of their filings.
 
     Per-company medians are one aggregation; scaling and k-means are Spark ML
-    stages.  Companies lacking a feature take the overall median for it.
+    stages.  Companies lacking a feature take the overall median for it.  The
+    per-company table is checkpointed, so fitting reads it instead of
+    recomputing it from the filings at every pass.
     """
     ratios = filing_ratios(indicators)
-    per_company = ratios.groupBy("CNPJ", "CD_CVM").agg(
-        *[F.median(c).alias(c) for c in RATIO_COLUMNS], F.count(F.lit(1)).alias("N_FILINGS"))
-    fills = per_company.agg(*[F.median(c).alias(c) for c in RATIO_COLUMNS])
-    filled = _fill_with_medians(per_company, fills)
+    per_company = reliable_checkpoint(ratios.groupBy("CNPJ", "CD_CVM").agg(
+        *[F.median(c).alias(c) for c in RATIO_COLUMNS], F.count(F.lit(1)).alias("N_FILINGS")))
+    fills = per_company.agg(*[F.median(c).alias(c) for c in RATIO_COLUMNS]).first()
+    filled = per_company.fillna({c: float(fills[c]) if fills[c] is not None else 0.0 for c in RATIO_COLUMNS})
     n_companies = filled.count()
     k = max(1, min(k, n_companies))
     assembler = VectorAssembler(inputCols=RATIO_COLUMNS, outputCol="raw_features")
@@ -103,15 +107,6 @@ def company_clusters(indicators: DataFrame, k: int = 4, seed: int = 7) -> DataFr
                       *RATIO_COLUMNS, F.sqrt(sq).alias("DISTANCE"))
 
 
-def _fill_with_medians(per_company: DataFrame, fills: DataFrame) -> DataFrame:
-    """Replace missing features with the overall median, taken as scalars."""
-    out = per_company
-    for c in RATIO_COLUMNS:
-        med = fills.select(F.coalesce(F.col(c), F.lit(0.0))).scalar()
-        out = out.withColumn(c, F.coalesce(F.col(c), med))
-    return out
-
-
 def filing_anomaly_scores(indicators: DataFrame) -> DataFrame:
     """How unusual each filing's shape is against the company's own history and
     against its peers filing for the same date.
@@ -153,6 +148,8 @@ def price_direction_model(panel: DataFrame, test_from_year: int | None = None, s
     same ticker, so nothing of the predicted quarter is used.  A logistic
     regression is trained on years before ``test_from_year`` (default: the last
     year present) and scored on all rows; SPLIT tells training from held-out rows.
+    Features are checkpointed once, so scaler fit, training and scoring all read
+    them rather than rebuilding the panel.
     """
     p = panel.select("STOCK", "CNPJ", "CD_CVM", "DT_REFER", "YEAR", "QUARTER", "PRICE", "TOTAL_STOCKS", "RECEITA",
                      "LUCRO", "ATIVO_TOTAL", "ATIVO_CIRCULANTE", "PASSIVO_CIRCULANTE", "PATRIMONIO_LIQUIDO").distinct()
@@ -169,10 +166,11 @@ def price_direction_model(panel: DataFrame, test_from_year: int | None = None, s
         prev["PRICE"].alias("PREV_PRICE"),
     ).where(F.col("PREV_PRICE").isNotNull() & F.col("PRICE").isNotNull())
     feats = feats.withColumn("label", (F.col("PRICE") > F.col("PREV_PRICE")).cast("double"))
-    feats = feats.fillna(0.0, subset=DIRECTION_FEATURES)
+    feats = reliable_checkpoint(feats.fillna(0.0, subset=DIRECTION_FEATURES))
     if test_from_year is None:
         test_from_year = feats.agg(F.max("YEAR")).scalar()
-    feats = feats.withColumn("SPLIT", F.when(F.col("YEAR") >= test_from_year, "test").otherwise("train"))
+    feats = reliable_checkpoint(
+        feats.withColumn("SPLIT", F.when(F.col("YEAR") >= test_from_year, "test").otherwise("train")))
     assembler = VectorAssembler(inputCols=DIRECTION_FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1, maxIter=50)
