@@ -70,6 +70,8 @@ CASES = [
     ("statement_stream_latest", jobs.statement_stream_latest, streams.STATEMENT_STREAM_LATEST_SQL),
     ("price_payload_stream", jobs.price_payload_stream, streams.PRICE_PAYLOAD_STREAM_SQL),
     ("payload_arrival_counts", jobs.payload_arrival_counts, streams.PAYLOAD_ARRIVAL_COUNTS_SQL),
+    ("quarterly_price_returns", jobs.quarterly_price_returns, panel.QUARTERLY_PRICE_RETURNS_SQL),
+    ("panel_coverage", jobs.panel_coverage, panel.PANEL_COVERAGE_SQL),
 ]
 
 

@@ -425,3 +425,23 @@ def filing_anomaly_scores(spark: SparkSession, d: str) -> DataFrame:
 
 def price_direction_model(spark: SparkSession, d: str) -> DataFrame:
     return models.price_direction_model(company_panel(spark, d))
+
+
+# ---- added views over the panel ------------------------------------------------
+
+def quarterly_price_returns(spark: SparkSession, d: str) -> DataFrame:
+    return panel.quarterly_price_returns(quarterly_median_price(spark, d))
+
+
+def panel_coverage(spark: SparkSession, d: str) -> DataFrame:
+    active, with_shares, medians = _panel_parts(spark, d)
+    return panel.panel_coverage(active, with_shares, medians, panel.company_panel(active, with_shares, medians))
+
+
+def lake_company_panel(spark: SparkSession, d: str) -> DataFrame:
+    """Load the filings and price zones, then build the panel from the lake."""
+    root = lake_root(spark)
+    pipelines.reports_lake_load(spark, root, _statements(spark, d), _securities(spark, d),
+                                _capital(spark, d), _archives(spark, d))
+    pipelines.prices_lake_load(spark, root, _payloads(spark, d))
+    return pipelines.panel_from_lake(spark, root)

@@ -310,3 +310,50 @@ tick AS (SELECT SEGMENTO, YEAR, QUARTER, count(DISTINCT STOCK) AS N_TICKERS, med
 SELECT f.SEGMENTO, f.YEAR, f.QUARTER, N_COMPANIES, N_TICKERS, SUM_RECEITA, MEDIAN_PRICE
 FROM firms f JOIN tick t
   ON f.SEGMENTO IS NOT DISTINCT FROM t.SEGMENTO AND f.YEAR = t.YEAR AND f.QUARTER = t.QUARTER"""
+
+
+def quarterly_price_returns(quarter_prices: DataFrame) -> DataFrame:
+    """Change of each ticker's labelled-quarter median price against its previous
+    labelled quarter with a price (gaps are not filled)."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("STOCK").orderBy("YEAR", "QUARTER")
+    prev = F.lag("PRICE").over(w)
+    return quarter_prices.select(
+        "STOCK", "YEAR", "QUARTER", "PRICE", prev.alias("PREV_PRICE"),
+        F.when(prev != 0, F.col("PRICE") / prev - 1).alias("RET"),
+    )
+
+
+def panel_coverage(active: DataFrame, with_shares: DataFrame, quarter_prices: DataFrame,
+                   panel_rows: DataFrame) -> DataFrame:
+    """Per active ticker: labelled quarters with statements, with a price, and
+    panel rows - where the panel loses rows.  Each side is aggregated to one row
+    per ticker before the joins."""
+    tickers = active.select("CNPJ", "STOCK").distinct()
+    stmt_quarters = with_shares.select("CNPJ", "YEAR", "QUARTER").distinct()
+    n_stmt = tickers.join(stmt_quarters, "CNPJ").groupBy("STOCK").agg(
+        F.count(F.lit(1)).alias("N_STATEMENT_QUARTERS"))
+    n_price = quarter_prices.groupBy("STOCK").agg(F.count(F.lit(1)).alias("N_PRICE_QUARTERS"))
+    n_panel = panel_rows.groupBy("STOCK").agg(F.count(F.lit(1)).alias("N_PANEL_ROWS"))
+    base = active.select("STOCK").distinct()
+    out = base.join(n_stmt, "STOCK", "left").join(n_price, "STOCK", "left").join(n_panel, "STOCK", "left")
+    return out.select("STOCK", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in
+                                 ("N_STATEMENT_QUARTERS", "N_PRICE_QUARTERS", "N_PANEL_ROWS")])
+
+
+QUARTERLY_PRICE_RETURNS_SQL = "WITH " + COMPANY_PANEL_CTE + """
+SELECT STOCK, YEAR, QUARTER, PRICE, lag(PRICE) OVER w AS PREV_PRICE,
+       CASE WHEN lag(PRICE) OVER w <> 0 THEN PRICE / lag(PRICE) OVER w - 1 END AS RET
+FROM quarterly_median_price WINDOW w AS (PARTITION BY STOCK ORDER BY YEAR, QUARTER)"""
+
+PANEL_COVERAGE_SQL = "WITH " + COMPANY_PANEL_CTE + """,
+t AS (SELECT DISTINCT CNPJ, STOCK FROM active_companies),
+s AS (SELECT t.STOCK, count(*) AS n FROM t JOIN (SELECT DISTINCT CNPJ, YEAR, QUARTER FROM indicators_with_shares) i
+        ON t.CNPJ = i.CNPJ GROUP BY t.STOCK),
+p AS (SELECT STOCK, count(*) AS n FROM quarterly_median_price GROUP BY STOCK),
+c AS (SELECT STOCK, count(*) AS n FROM company_panel GROUP BY STOCK)
+SELECT b.STOCK, coalesce(s.n, 0) AS N_STATEMENT_QUARTERS, coalesce(p.n, 0) AS N_PRICE_QUARTERS,
+       coalesce(c.n, 0) AS N_PANEL_ROWS
+FROM (SELECT DISTINCT STOCK FROM active_companies) b
+LEFT JOIN s USING (STOCK) LEFT JOIN p USING (STOCK) LEFT JOIN c USING (STOCK)"""

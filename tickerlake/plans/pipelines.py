@@ -257,3 +257,19 @@ SELECT r.* FROM raw_zone r JOIN active_companies a ON r.STOCK = upper(a.STOCK)""
 
 
 UNION_TICKERS_SQL = _union_tickers_sql()
+
+
+def panel_from_lake(spark: SparkSession, root: str) -> DataFrame:
+    """The company panel from the lake's zones: trusted statements (all three),
+    trusted share counts, refined active companies and trusted prices, each
+    read once from storage rather than recomputed from raw filings."""
+    from tickerlake.plans import panel
+
+    accounts = lake.read_table(spark, root, "trusted", "itr/bpa")
+    for s in STATEMENTS[1:]:
+        accounts = accounts.unionByName(lake.read_table(spark, root, "trusted", f"itr/{s}"))
+    shares = lake.read_table(spark, root, "trusted", "fre/capital_social")
+    active = lake.read_table(spark, root, "refined", "active_companies")
+    bars = lake.read_table(spark, root, "trusted", "prices")
+    with_shares = panel.indicators_with_shares(panel.financial_indicators(accounts), shares)
+    return panel.company_panel(active, with_shares, prices.quarterly_median_price(bars))
