@@ -122,3 +122,21 @@ def test_account_tree_rollup_sums_leaves_only(spark):
     df = spark.createDataFrame(rows, "statement string, CNPJ string, DT_REFER date, CD_CONTA string, VL_CONTA double")
     got = {r.CD_CONTA: (r.LEAF_SUM, r.N_LEAVES, r.DEPTH) for r in account_tree_rollup(df).collect()}
     assert got == {"1": (72.0, 4, 1), "1.01": (25.0, 2, 2)}
+
+
+def test_account_coverage_counts_per_year_with_nulls_for_absent_codes(spark):
+    from tickerlake.plans.analytics import account_coverage
+
+    rows = [("m_DRE_con_", "C", dt.date(2020, 3, 31), "3.01"), ("m_DRE_con_", "C", dt.date(2020, 6, 30), "3.01"),
+            ("m_DRE_con_", "C", dt.date(2021, 3, 31), "3.02"), ("m_BPA_con_", "C", dt.date(2021, 3, 31), "1"),
+            ("m_DRE_con_", "D", dt.date(2021, 3, 31), "3.01")]
+    df = spark.createDataFrame(rows, "source_member string, CNPJ_CIA string, DT_REFER date, CD_CONTA string")
+    got = [tuple(r) for r in account_coverage(df, "C").collect()]
+    assert got == [(2020, 2, None), (2021, None, 1)]
+
+
+def test_sort_rows_puts_nulls_first(spark):
+    from tickerlake.operators.sort import sort_rows
+
+    df = spark.createDataFrame([(2,), (None,), (1,)], "k int")
+    assert [r.k for r in sort_rows(df, "k").collect()] == [None, 1, 2]

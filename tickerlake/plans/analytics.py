@@ -118,6 +118,20 @@ def pivot_count(raw: DataFrame) -> DataFrame:
     )
 
 
+def account_coverage(raw: DataFrame, cnpj: str, codes: list[str] | None = None) -> DataFrame:
+    """One company's income-statement line counts: a row per calendar year, a
+    column per account code (null where a code is absent that year), sorted by
+    year.  ``codes`` fixes the columns; otherwise they are discovered, which
+    Spark caps at spark.sql.pivotMaxValues distinct codes."""
+    dre = raw.where(
+        (F.col("CNPJ_CIA") == F.lit(cnpj)) & F.col("source_member").contains("_DRE_")
+        & F.col("CD_CONTA").isNotNull()
+    ).select(F.year("DT_REFER").alias("YEAR"), "CD_CONTA")
+    grouped = dre.groupBy("YEAR")
+    wide = (grouped.pivot("CD_CONTA", codes) if codes is not None else grouped.pivot("CD_CONTA")).count()
+    return wide.orderBy(F.col("YEAR").asc_nulls_first())
+
+
 def normalized_labels(raw: DataFrame) -> DataFrame:
     """Each distinct non-null DS_CONTA with its normalised form."""
     return raw.where(F.col("DS_CONTA").isNotNull()).select("DS_CONTA").distinct().select(

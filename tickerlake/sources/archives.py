@@ -167,13 +167,23 @@ def parse_member_lines(lines: DataFrame, schema: T.StructType, keep_line: bool =
     return data.select(*cols, *extra)
 
 
+# Columns a report's members carry that the raw table leaves out.
+DROPPED_REPORT_COLUMNS = {"CAPITAL_SOCIAL": ("Prazo_Integralizacao",)}
+
+
+def drop_report_columns(df: DataFrame, report: str) -> DataFrame:
+    """Drop the columns a report leaves out of its raw table (for share capital,
+    the paying-in deadline)."""
+    return df.drop(*DROPPED_REPORT_COLUMNS.get(report.upper(), ()))
+
+
 def read_filings(
     archives: DataFrame, kind: str, report: str, schema: T.StructType, year: str | int = "all"
 ) -> DataFrame:
     """One report's CSV members of the selected archives as raw typed rows,
     all members unioned, repeats kept."""
     lines = member_lines(select_archives(archives, kind, year), report, kind, split_fields=True)
-    return parse_member_lines(lines, schema)
+    return drop_report_columns(parse_member_lines(lines, schema), report)
 
 
 # ---- reference SQL (DuckDB over the input tables, as views of their names) ----
