@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL, as bags."""
+"""Comparison helpers: Spark results against the DuckDB SQL of a query, as bags."""
 
 from __future__ import annotations
 

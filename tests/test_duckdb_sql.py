@@ -1,4 +1,4 @@
-"""Every query that has reference SQL gives the same bag of rows as DuckDB."""
+"""Every query that has DuckDB SQL gives the same bag of rows in both engines."""
 
 from __future__ import annotations
 
@@ -76,7 +76,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, medium_tables, name, job, sql):
+def test_matches_duckdb_sql(spark, medium_tables, name, job, sql):
     assert_same(job(spark, medium_tables), medium_tables, sql)
 
 
@@ -88,6 +88,6 @@ ODD_CASES = [c for c in CASES if c[0] in {
 
 
 @pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
-def test_matches_reference_sql_on_odd_tables(spark, data_dir, name, job, sql):
+def test_matches_duckdb_sql_on_odd_tables(spark, data_dir, name, job, sql):
     odd = f"{data_dir}/odd"
     assert_same(job(spark, odd), odd, sql)

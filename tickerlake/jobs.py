@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake import tables
-from tickerlake.plans import filings, panel, prices
+from tickerlake import schemas, tables
+from tickerlake.plans import analytics, filings, models, panel, pipelines, prices
+from tickerlake.session import lake_root, scratch_dir
+from tickerlake.sources import archives as archive_source
+from tickerlake.sources import lake, listings
 from tickerlake.sources import payloads as payload_source
-
+from tickerlake.streaming import jobs as streams
 
 def _statements(spark: SparkSession, d: str) -> DataFrame:
     return tables.load(spark, d, tables.STATEMENTS)
@@ -209,8 +212,6 @@ def segment_quarter_summary(spark: SparkSession, d: str) -> DataFrame:
 
 # ---- analytics -------------------------------------------------------------
 
-from tickerlake.plans import analytics  # noqa: E402
-
 
 def restatement_changes(spark: SparkSession, d: str) -> DataFrame:
     return analytics.restatement_changes(_statements(spark, d))
@@ -258,10 +259,6 @@ def approx_top_account_labels(spark: SparkSession, d: str) -> DataFrame:
 
 # ---- listing pages and landed archives -------------------------------------
 
-from tickerlake import schemas  # noqa: E402
-from tickerlake.sources import archives as archive_source  # noqa: E402
-from tickerlake.sources import listings  # noqa: E402
-
 
 def _listings(spark: SparkSession, d: str) -> DataFrame:
     return tables.load(spark, d, tables.LISTINGS)
@@ -301,10 +298,6 @@ def filing_csv_parse(spark: SparkSession, d: str) -> DataFrame:
 
 # ---- lake loads and writers ------------------------------------------------
 
-from tickerlake.plans import pipelines  # noqa: E402
-from tickerlake.session import lake_root, scratch_dir  # noqa: E402
-from tickerlake.sources import lake  # noqa: E402
-
 
 def lake_write_distinct(spark: SparkSession, d: str) -> DataFrame:
     """itr_statements written to zone RAW, table ITR/DRE_ALL (stored lower-cased)."""
@@ -365,8 +358,6 @@ def csv_export(spark: SparkSession, d: str) -> DataFrame:
 
 # ---- streams ----------------------------------------------------------------
 
-from tickerlake.streaming import jobs as streams  # noqa: E402
-
 
 def _table_file(d: str, name: str) -> str:
     """Stream source of one input table: its folder, or its single file within
@@ -408,8 +399,6 @@ def payload_arrival_counts(spark: SparkSession, d: str) -> DataFrame:
 
 # ---- models -----------------------------------------------------------------
 
-from tickerlake.plans import models  # noqa: E402
-
 
 def revenue_forecast(spark: SparkSession, d: str) -> DataFrame:
     return models.revenue_forecast(financial_indicators(spark, d))

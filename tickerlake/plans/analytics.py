@@ -232,7 +232,7 @@ def approx_top_account_labels(raw: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("N") >= F.lit(share) * total)
 
 
-# ---- reference SQL (DuckDB over the input tables, as views of their names) ----
+# ---- the same queries in DuckDB SQL, over views named after the input tables ----
 
 def _sql_parts():
     from tickerlake.functions.text import EDGE_SPACE_PATTERN

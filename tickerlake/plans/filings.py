@@ -220,7 +220,7 @@ def company_identities(raw: DataFrame) -> DataFrame:
     return raw.select("CNPJ_CIA", "CD_CVM").distinct()
 
 
-# ---- reference SQL (DuckDB over the input tables, as views of their names) ----
+# ---- the same queries in DuckDB SQL, over views named after the input tables ----
 # Each constant states the query the way its definition reads: ranked windows
 # with explicit null ordering, independent of the aggregation used above.
 

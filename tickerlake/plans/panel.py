@@ -179,7 +179,7 @@ def balance_sheet_identity_check(indicators: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB over the input tables, as views of their names) ----
+# ---- the same queries in DuckDB SQL, over views named after the input tables ----
 
 def _rule_values_sql(rules) -> str:
     rows = []

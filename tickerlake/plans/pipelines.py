@@ -226,7 +226,7 @@ def filings_incremental_merge(spark: SparkSession, table_path: str, seed: DataFr
     return stored.select(*schemas.STATEMENTS.fieldNames())
 
 
-# ---- reference SQL (DuckDB over the input tables, as views of their names) ----
+# ---- the same queries in DuckDB SQL, over views named after the input tables ----
 
 def _raw_zone_cte() -> str:
     from tickerlake.plans import prices

@@ -120,7 +120,7 @@ def price_bar_validation(bars: DataFrame) -> DataFrame:
     return bars.select("path", "STOCK", "date", F.explode(fired).alias("RULE"))
 
 
-# ---- reference SQL (DuckDB over the input tables, as views of their names) ----
+# ---- the same queries in DuckDB SQL, over views named after the input tables ----
 
 _BAR_FIELD_SQL = ",\n         ".join(
     f"bar['{field}'] AS s_{col}" for field, col in

@@ -186,7 +186,7 @@ def read_filings(
     return drop_report_columns(parse_member_lines(lines, schema), report)
 
 
-# ---- reference SQL (DuckDB over the input tables, as views of their names) ----
+# ---- the same queries in DuckDB SQL, over views named after the input tables ----
 
 LANDING_ARCHIVE_SELECT_SQL = """
 SELECT path, modified, CAST(octet_length(content) AS BIGINT) AS length

@@ -150,6 +150,6 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(indexed, "line_no long, line string")
 
 
-# ---- reference SQL (DuckDB over the input tables, as views of their names) ----
+# ---- the same queries in DuckDB SQL, over views named after the input tables ----
 
 LAKE_WRITE_DISTINCT_SQL = "SELECT DISTINCT * FROM itr_statements"

@@ -83,7 +83,7 @@ def listing_latest(pages: DataFrame, kind: str) -> DataFrame:
     return links.where(F.size("links") > 0).select("url", "fetched_at", F.element_at("links", -1).alias("href"))
 
 
-# ---- reference SQL (DuckDB over the input tables, as views of their names) ----
+# ---- the same queries in DuckDB SQL, over views named after the input tables ----
 
 def _sql_text(s: str) -> str:
     return s.replace("'", "''")

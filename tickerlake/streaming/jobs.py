@@ -179,7 +179,7 @@ def current_arrival_counts(spark: SparkSession, changes_path: str) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB over the input tables, as views of their names) ----
+# ---- the same queries in DuckDB SQL, over views named after the input tables ----
 
 def _sql():
     from tickerlake.plans import filings, prices
