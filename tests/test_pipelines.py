@@ -30,11 +30,11 @@ def test_reports_load_resumes_to_the_uninterrupted_result(spark, small_tables, s
     whole = f"{scratch}/whole"
     expected = bag(pipelines.reports_lake_load(spark, whole, *inputs).collect())
     resumed = f"{scratch}/resumed"
-    for writes in (2, 3, 4):
+    for writes in (2, 2, 2):
         pipelines.run_stages(spark, resumed, pipelines.report_stages(spark, resumed, *inputs), stop_after=writes)
-    assert len(lake.ProgressLog(spark, resumed).done()) == 9
+    assert len(lake.ProgressLog(spark, resumed).done()) == 6
     # A write stopped half way leaves files without a progress row; the resume replaces them.
-    inputs[0].limit(5).write.parquet(lake.table_path(resumed, "refined", "itr/bpa"))
+    inputs[0].limit(5).write.parquet(lake.table_path(resumed, "refined", "active_companies"))
     got = bag(pipelines.reports_lake_load(spark, resumed, *inputs).collect())
     assert got == expected
     assert _zone_tables(spark, resumed) == _zone_tables(spark, whole)

@@ -36,6 +36,7 @@ class Stage:
     table: str
     build: Callable[[], DataFrame]
     partition_by: tuple[str, ...] = ()
+    unique: bool = False
 
 
 def run_stages(spark: SparkSession, root: str, stages: list[Stage], stop_after: int | None = None) -> None:
@@ -54,21 +55,25 @@ def run_stages(spark: SparkSession, root: str, stages: list[Stage], stop_after:
         if stop_after is not None and written >= stop_after:
             return
         stored = lake.write_table(st.build(), root, st.zone, st.table, overwrite=True,
-                                  partition_by=list(st.partition_by) or None)
+                                  partition_by=list(st.partition_by) or None, unique=st.unique)
         log.record(st.zone, st.table, stored.count())
         written += 1
 
 
 def raw_with_archives(given: DataFrame, archives: DataFrame, kind: str, reports: list[str], schema) -> DataFrame:
     """The given raw table unioned with the rows of its reports in every landed
-    archive of its kind (all download batches)."""
-    parts = [given.select(*schema.fieldNames())]
-    for r in reports:
-        parts.append(archive_source.read_filings(archives, kind, r, schema).select(*schema.fieldNames()))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    archive of its kind (all download batches), all reports read in one pass."""
+    cols = schema.fieldNames()
+    landed = archive_source.read_filings(archives, kind, reports, schema).select(*cols)
+    return given.select(*cols).unionByName(landed)
+
+
+def read_statements(spark: SparkSession, root: str, zone: str, statement: str | None = None) -> DataFrame:
+    """A zone's statement table, or one statement's partition of it."""
+    t = lake.read_table(spark, root, zone, "itr")
+    if statement is not None:
+        t = t.where(F.col("statement") == statement)
+    return t.select(*schemas.ACCOUNT_COLUMNS)
 
 
 def report_stages(spark: SparkSession, root: str, statements: DataFrame, securities: DataFrame,
@@ -84,27 +89,24 @@ def report_stages(spark: SparkSession, root: str, statements: DataFrame, securit
         stages.append(Stage("raw", f"{kind}/{table}",
                             lambda g=given[(kind, table)], k=k, r=reports, s=schema:
                             raw_with_archives(g, archives, k, r, s)))
-    for s in STATEMENTS:
-        stages.append(Stage("trusted", f"itr/{s}", lambda s=s: filings.trusted_accounts(
-            rd("raw", "itr/statements")).where(F.col("statement") == s)))
+    # One trusted and one refined statement table, each partitioned by statement
+    # (trusted/itr/statement=bpa, ...): one pass over the raw rows writes all three.
+    stages.append(Stage("trusted", "itr", lambda: filings.trusted_accounts(rd("raw", "itr/statements")),
+                        partition_by=("statement",), unique=True))
     stages.append(Stage("trusted", "fca/valor_mobiliario",
-                        lambda: filings.trusted_tickers(rd("raw", "fca/valor_mobiliario"))))
+                        lambda: filings.trusted_tickers(rd("raw", "fca/valor_mobiliario")), unique=True))
     stages.append(Stage("trusted", "fre/capital_social",
-                        lambda: filings.trusted_shares(rd("raw", "fre/capital_social"))))
+                        lambda: filings.trusted_shares(rd("raw", "fre/capital_social")), unique=True))
     stages.append(Stage("refined", "active_companies", lambda: filings.active_companies(
-        rd("trusted", "itr/bpa"), rd("trusted", "fca/valor_mobiliario"))))
-    for s in STATEMENTS:
-        stages.append(Stage("refined", f"itr/{s}", lambda s=s: filings.refined_accounts(
-            rd("trusted", f"itr/{s}"), rd("refined", "active_companies"))))
+        read_statements(spark, root, "trusted", "bpa"), rd("trusted", "fca/valor_mobiliario")), unique=True))
+    stages.append(Stage("refined", "itr", lambda: filings.refined_accounts(
+        read_statements(spark, root, "trusted"), rd("refined", "active_companies")),
+        partition_by=("statement",), unique=True))
     return stages
 
 
 def refined_statements(spark: SparkSession, root: str) -> DataFrame:
-    parts = [lake.read_table(spark, root, "refined", f"itr/{s}") for s in STATEMENTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*schemas.ACCOUNT_COLUMNS)
+    return read_statements(spark, root, "refined")
 
 
 def reports_lake_load(spark: SparkSession, root: str, statements: DataFrame, securities: DataFrame,
@@ -265,9 +267,7 @@ def panel_from_lake(spark: SparkSession, root: str) -> DataFrame:
     read once from storage rather than recomputed from raw filings."""
     from tickerlake.plans import panel
 
-    accounts = lake.read_table(spark, root, "trusted", "itr/bpa")
-    for s in STATEMENTS[1:]:
-        accounts = accounts.unionByName(lake.read_table(spark, root, "trusted", f"itr/{s}"))
+    accounts = read_statements(spark, root, "trusted")
     shares = lake.read_table(spark, root, "trusted", "fre/capital_social")
     active = lake.read_table(spark, root, "refined", "active_companies")
     bars = lake.read_table(spark, root, "trusted", "prices")

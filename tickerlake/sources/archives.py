@@ -88,15 +88,21 @@ def _lines_fn(reports: Sequence[str], need_consolidated: bool, every_member: boo
             contents = batch.column("content")
             for i, path in enumerate(paths):
                 with zipfile.ZipFile(io.BytesIO(contents[i].as_py())) as zf:
-                    chosen = [
-                        m for m in zf.infolist()
-                        if not m.is_dir()
-                        and any(r in m.filename.upper() for r in wanted)
-                        and (not need_consolidated or "_con_" in m.filename)
-                    ]
-                    if not chosen:
-                        raise ValueError(f"archive {path} has no member for {'/'.join(wanted)}")
-                    for m in (chosen if every_member else chosen[:1]):
+                    members = [m for m in zf.infolist() if not m.is_dir()
+                               and (not need_consolidated or "_con_" in m.filename)]
+                    if every_member:
+                        chosen = [m for m in members if any(r in m.filename.upper() for r in wanted)]
+                        if not chosen:
+                            raise ValueError(f"archive {path} has no member for {'/'.join(wanted)}")
+                    else:
+                        chosen = []
+                        for r in wanted:
+                            first = next((m for m in members if r in m.filename.upper()), None)
+                            if first is None:
+                                raise ValueError(f"archive {path} has no member for {r}")
+                            if first not in chosen:
+                                chosen.append(first)
+                    for m in chosen:
                         with zf.open(m) as fh:
                             header = None
                             for no, raw in enumerate(fh):
@@ -132,9 +138,10 @@ def member_lines(
     and the member's header fields, split at ';' outside '"' quotes (a doubled
     quote standing for one), empty fields as null.
 
-    By default the first member, in archive order, whose upper-cased name
-    contains the report (and '_con_' for statement kinds) is chosen; an archive
-    without one is an error.  ``every_member`` takes all matching members.
+    By default, for each report, the first member in archive order whose
+    upper-cased name contains it (and '_con_' for statement kinds) is chosen, so
+    several reports share one pass over each archive; an archive without such a
+    member is an error.  ``every_member`` takes all matching members.
     """
     reports = [reports] if isinstance(reports, str) else list(reports)
     fn = _lines_fn(reports, kind.lower() in STATEMENT_KINDS and not every_member, every_member, batch_lines,
@@ -178,12 +185,16 @@ def drop_report_columns(df: DataFrame, report: str) -> DataFrame:
 
 
 def read_filings(
-    archives: DataFrame, kind: str, report: str, schema: T.StructType, year: str | int = "all"
+    archives: DataFrame, kind: str, report: str | Sequence[str], schema: T.StructType, year: str | int = "all"
 ) -> DataFrame:
-    """One report's CSV members of the selected archives as raw typed rows,
-    all members unioned, repeats kept."""
-    lines = member_lines(select_archives(archives, kind, year), report, kind, split_fields=True)
-    return drop_report_columns(parse_member_lines(lines, schema), report)
+    """The CSV members of one report (or several, read in one pass) of the
+    selected archives as raw typed rows, all members unioned, repeats kept."""
+    reports = [report] if isinstance(report, str) else list(report)
+    lines = member_lines(select_archives(archives, kind, year), reports, kind, split_fields=True)
+    out = parse_member_lines(lines, schema)
+    for r in reports:
+        out = drop_report_columns(out, r)
+    return out
 
 
 # ---- the same queries in DuckDB SQL, over views named after the input tables ----

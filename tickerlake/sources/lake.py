@@ -29,10 +29,15 @@ def table_path(root: str, zone: str, table: str) -> str:
 
 
 def write_table(df: DataFrame, root: str, zone: str, table: str, overwrite: bool = False,
-                partition_by: list[str] | None = None) -> DataFrame:
-    """Write the distinct rows of ``df`` as Parquet and return the stored rows."""
+                partition_by: list[str] | None = None, unique: bool = False) -> DataFrame:
+    """Write the distinct rows of ``df`` as Parquet and return the stored rows.
+
+    ``unique`` declares rows already distinct by construction (one row per key),
+    which skips the deduplicating shuffle.
+    """
     path = table_path(root, zone, table)
-    w = df.distinct().write.mode("overwrite" if overwrite else "errorifexists")
+    rows = df if unique else df.distinct()
+    w = rows.write.mode("overwrite" if overwrite else "errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
