@@ -37,149 +37,184 @@ def _payloads(spark: SparkSession, d: str) -> DataFrame:
 # ---- filings -------------------------------------------------------------
 
 def trusted_accounts(spark: SparkSession, d: str) -> DataFrame:
+    """Latest filed value per statement, company, date and account of the consolidated statements, in currency units."""
     return filings.trusted_accounts(_statements(spark, d))
 
 
 def trusted_tickers(spark: SparkSession, d: str) -> DataFrame:
+    """Listed share tickers each company still trades on the exchange, from its latest record per security type."""
     return filings.trusted_tickers(_securities(spark, d))
 
 
 def trusted_shares(spark: SparkSession, d: str) -> DataFrame:
+    """Each company's last paid-in share counts per calendar quarter."""
     return filings.trusted_shares(_capital(spark, d))
 
 
 def active_companies(spark: SparkSession, d: str) -> DataFrame:
+    """Companies filing consolidated balance sheets, paired with their traded tickers."""
     return filings.active_companies(trusted_accounts(spark, d), trusted_tickers(spark, d))
 
 
 def company_ticker_fanout(spark: SparkSession, d: str) -> DataFrame:
+    """Each company identity of the balance sheets repeated once per ticker."""
     return filings.company_ticker_fanout(trusted_accounts(spark, d), trusted_tickers(spark, d))
 
 
 def refined_accounts(spark: SparkSession, d: str) -> DataFrame:
+    """Trusted statement rows of actively traded companies."""
     return filings.refined_accounts(trusted_accounts(spark, d), active_companies(spark, d))
 
 
 def scale_currency(spark: SparkSession, d: str) -> DataFrame:
+    """Every raw statement row with values filed in thousands converted to units."""
     return filings.scale_statement_values(_statements(spark, d))
 
 
 def equity_security_filter(spark: SparkSession, d: str) -> DataFrame:
+    """Securities filings describing shares or units traded on the exchange."""
     return filings.equity_security_filter(_securities(spark, d))
 
 
 def still_listed_filter(spark: SparkSession, d: str) -> DataFrame:
+    """Securities rows still traded and listed, with a five- or six-character ticker."""
     return filings.still_listed_filter(_securities(spark, d))
 
 
 def latest_security(spark: SparkSession, d: str) -> DataFrame:
+    """Each company's most recent equity securities record per security type."""
     return filings.latest_security(filings.equity_security_filter(_securities(spark, d)))
 
 
 def latest_capital_in_quarter(spark: SparkSession, d: str) -> DataFrame:
+    """Each company's last share-capital record in every calendar quarter."""
     return filings.latest_capital_in_quarter(_capital(spark, d))
 
 
 def latest_period_start(spark: SparkSession, d: str) -> DataFrame:
+    """Income-statement rows whose period starts latest per company, date and account."""
     return filings.latest_period_start(_statements(spark, d))
 
 
 def latest_version(spark: SparkSession, d: str) -> DataFrame:
+    """Balance-sheet rows of the latest filing version per company, date and account."""
     return filings.latest_version(_statements(spark, d))
 
 
 def distinct_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct (CNPJ_CIA, CD_CVM) identities of the raw statements."""
     return filings.company_identities(_statements(spark, d))
 
 
 def year_quarter(spark: SparkSession, d: str) -> DataFrame:
+    """Trusted statements with the calendar year and quarter of their reference date."""
     return filings.with_year_quarter(trusted_accounts(spark, d))
 
 
 # ---- indicators and panel ------------------------------------------------
 
 def tag_accounts_by_code(spark: SparkSession, d: str) -> DataFrame:
+    """Trusted lines labelled with an indicator by exact account code."""
     return panel.tag_accounts_by_code(trusted_accounts(spark, d))
 
 
 def tag_accounts_by_label(spark: SparkSession, d: str) -> DataFrame:
+    """Trusted lines labelled with an indicator by normalised description."""
     return panel.tag_accounts_by_label(trusted_accounts(spark, d))
 
 
 def pivot_indicators(spark: SparkSession, d: str) -> DataFrame:
+    """Code- and label-tagged lines pivoted to one column per indicator."""
     acc = trusted_accounts(spark, d)
     return panel.pivot_indicators(panel.tag_accounts_by_code(acc).unionByName(panel.tag_accounts_by_label(acc)))
 
 
 def financial_indicators(spark: SparkSession, d: str) -> DataFrame:
+    """Seven indicators per company and reference date from the trusted lines."""
     return panel.financial_indicators(trusted_accounts(spark, d))
 
 
 def left_join_shares(spark: SparkSession, d: str) -> DataFrame:
+    """Indicators with the share count filed in the same calendar quarter, before filling."""
     return panel.left_join_shares(financial_indicators(spark, d), trusted_shares(spark, d))
 
 
 def forward_fill_shares(spark: SparkSession, d: str) -> DataFrame:
+    """Share counts carried forward over later quarters without one."""
     return panel.forward_fill_shares(left_join_shares(spark, d))
 
 
 def backward_fill_shares(spark: SparkSession, d: str) -> DataFrame:
+    """Leading quarters without a count filled from the first later count."""
     return panel.backward_fill_shares(forward_fill_shares(spark, d))
 
 
 def indicators_with_shares(spark: SparkSession, d: str) -> DataFrame:
+    """Indicators with the quarter's share count carried forward, then backward."""
     return panel.indicators_with_shares(financial_indicators(spark, d), trusted_shares(spark, d))
 
 
 def balance_sheet_identity_check(spark: SparkSession, d: str) -> DataFrame:
+    """Company quarters whose total assets differ from the liabilities-side total."""
     return panel.balance_sheet_identity_check(financial_indicators(spark, d))
 
 
 def indicator_growth(spark: SparkSession, d: str) -> DataFrame:
+    """Year-over-year growth of revenue and net income."""
     return panel.indicator_growth(financial_indicators(spark, d))
 
 
 # ---- prices --------------------------------------------------------------
 
 def price_payload_flatten(spark: SparkSession, d: str) -> DataFrame:
+    """Every well-formed landed payload flattened to one typed row per trading date."""
     return payload_source.flatten_payloads(_payloads(spark, d))
 
 
 def min_year_filter(spark: SparkSession, d: str) -> DataFrame:
+    """Flattened bars dated from 2010 on."""
     return prices.min_year_filter(price_payload_flatten(spark, d))
 
 
 def next_quarter(spark: SparkSession, d: str) -> DataFrame:
+    """Each flattened bar labelled with the quarter after its own."""
     return prices.label_next_quarter(price_payload_flatten(spark, d)).select(
         "path", "STOCK", "date", "YEAR", "QUARTER"
     )
 
 
 def price_bar_validation(spark: SparkSession, d: str) -> DataFrame:
+    """One row per flattened bar and broken price rule."""
     return prices.price_bar_validation(price_payload_flatten(spark, d))
 
 
 def trusted_prices(spark: SparkSession, d: str) -> DataFrame:
+    """Bars from 2010 on of every active ticker, from its newest well-formed payload."""
     return prices.trusted_prices(_payloads(spark, d), active_companies(spark, d))
 
 
 def price_history_upsert(spark: SparkSession, d: str) -> DataFrame:
+    """One merged daily history per ticker, the newest fetch winning per date."""
     return prices.price_history_upsert(_payloads(spark, d))
 
 
 def quarterly_median_price(spark: SparkSession, d: str) -> DataFrame:
+    """Median adjusted close per ticker and labelled (following) quarter."""
     return prices.quarterly_median_price(trusted_prices(spark, d))
 
 
 def approx_quarterly_price_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate quartiles of adjusted close per ticker and labelled quarter."""
     return prices.approx_quarterly_price_quantiles(price_history_upsert(spark, d))
 
 
 def daily_returns(spark: SparkSession, d: str) -> DataFrame:
+    """Daily adjusted-close return per ticker over the merged history."""
     return prices.daily_returns(price_history_upsert(spark, d))
 
 
 def corporate_action_events(spark: SparkSession, d: str) -> DataFrame:
+    """Dividend and split days per ticker from the merged history."""
     return prices.corporate_action_events(price_history_upsert(spark, d))
 
 
@@ -199,14 +234,17 @@ def company_panel(spark: SparkSession, d: str) -> DataFrame:
 
 
 def join_quarter_prices(spark: SparkSession, d: str) -> DataFrame:
+    """Company-ticker indicator rows with the labelled quarter's median price."""
     return panel.join_quarter_prices(*_panel_parts(spark, d))
 
 
 def valuation_ratios(spark: SparkSession, d: str) -> DataFrame:
+    """Market value, price-to-book, earnings yield and current ratio per panel row."""
     return panel.valuation_ratios(company_panel(spark, d))
 
 
 def segment_quarter_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Companies, tickers, revenue and median price per segment and labelled quarter."""
     return panel.segment_quarter_summary(company_panel(spark, d))
 
 
@@ -214,46 +252,57 @@ def segment_quarter_summary(spark: SparkSession, d: str) -> DataFrame:
 
 
 def restatement_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Consolidated lines whose value changed from one filed version to the next."""
     return analytics.restatement_changes(_statements(spark, d))
 
 
 def filing_gaps(spark: SparkSession, d: str) -> DataFrame:
+    """Quarter ends missing inside each company's run of consolidated filings."""
     return analytics.filing_gaps(_statements(spark, d))
 
 
 def ticker_history(spark: SparkSession, d: str) -> DataFrame:
+    """Trading code of each company's security type as validity intervals."""
     return analytics.ticker_history(_securities(spark, d))
 
 
 def share_count_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Changes of paid-in share count between consecutive quarterly records."""
     return analytics.share_count_changes(trusted_shares(spark, d))
 
 
 def account_label_variants(spark: SparkSession, d: str) -> DataFrame:
+    """How consistently each account code is labelled across consolidated filings."""
     return analytics.account_label_variants(_statements(spark, d))
 
 
 def pivot_count(spark: SparkSession, d: str) -> DataFrame:
+    """Income-statement line counts per company, year and account code (long form)."""
     return analytics.pivot_count(_statements(spark, d))
 
 
 def normalize_label(spark: SparkSession, d: str) -> DataFrame:
+    """Each distinct account description with its normalised form."""
     return analytics.normalized_labels(_statements(spark, d))
 
 
 def account_tree_rollup(spark: SparkSession, d: str) -> DataFrame:
+    """Leaf values rolled up the account-code tree beside each filed parent value."""
     return analytics.account_tree_rollup(trusted_accounts(spark, d))
 
 
 def company_identity_components(spark: SparkSession, d: str) -> DataFrame:
+    """Issuers as connected components of tax ids, regulator codes and ticker roots."""
     return analytics.company_identity_components(_statements(spark, d), _securities(spark, d))
 
 
 def approx_distinct_accounts(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct account codes filed per company."""
     return analytics.approx_distinct_accounts(_statements(spark, d))
 
 
 def approx_top_account_labels(spark: SparkSession, d: str) -> DataFrame:
+    """Normalised account labels making up at least one percent of the rows."""
     return analytics.approx_top_account_labels(_statements(spark, d))
 
 
@@ -269,30 +318,37 @@ def _archives(spark: SparkSession, d: str) -> DataFrame:
 
 
 def listing_links(spark: SparkSession, d: str, kind: str = "itr") -> DataFrame:
+    """Archive links of one document kind on each crawled listing page, in page order."""
     return listings.listing_links(_listings(spark, d), kind)
 
 
 def listing_manifest(spark: SparkSession, d: str, kind: str = "itr", year: str = "2024") -> DataFrame:
+    """Download list (link, full URL, file name) of one document kind and year."""
     return listings.listing_manifest(_listings(spark, d), kind, year)
 
 
 def listing_latest(spark: SparkSession, d: str, kind: str = "itr") -> DataFrame:
+    """The last link of one document kind on each listing page."""
     return listings.listing_latest(_listings(spark, d), kind)
 
 
 def landing_archive_select(spark: SparkSession, d: str, kind: str = "fre", year: str = "2025") -> DataFrame:
+    """Landed archives of one kind and year, with their byte length."""
     return archive_source.landing_archive_select(_archives(spark, d), kind, year)
 
 
 def archive_member_extract(spark: SparkSession, d: str, kind: str = "itr", report: str = "DRE") -> DataFrame:
+    """Text lines of one report's member in each landed archive."""
     return archive_source.archive_member_extract(_archives(spark, d), kind, report)
 
 
 def read_filings(spark: SparkSession, d: str, kind: str = "itr", report: str = "DRE") -> DataFrame:
+    """One report's CSV members of the landed archives as raw typed statement rows."""
     return archive_source.read_filings(_archives(spark, d), kind, report, schemas.STATEMENTS)
 
 
 def filing_csv_parse(spark: SparkSession, d: str) -> DataFrame:
+    """Landed share-capital members parsed into typed rows by header name."""
     return archive_source.read_filings(_archives(spark, d), "fre", "CAPITAL_SOCIAL", schemas.CAPITAL)
 
 
@@ -305,6 +361,7 @@ def lake_write_distinct(spark: SparkSession, d: str) -> DataFrame:
 
 
 def reports_lake_load(spark: SparkSession, d: str) -> DataFrame:
+    """Filings loaded into the raw, trusted and refined zones; returns the refined statements."""
     return pipelines.reports_lake_load(
         spark, lake_root(spark), _statements(spark, d), _securities(spark, d), _capital(spark, d),
         _archives(spark, d),
@@ -317,6 +374,7 @@ def reports_lake_restart(spark: SparkSession, d: str) -> DataFrame:
 
 
 def prices_lake_load(spark: SparkSession, d: str) -> DataFrame:
+    """Payloads of active tickers loaded into the raw and trusted price zones."""
     root = lake_root(spark)
     pipelines.reports_lake_load(spark, root, _statements(spark, d), _securities(spark, d),
                                 _capital(spark, d), _archives(spark, d))
@@ -330,24 +388,29 @@ def _raw_price_zone(spark: SparkSession, d: str) -> str:
 
 
 def prices_partition_overwrite(spark: SparkSession, d: str) -> DataFrame:
+    """The raw per-ticker zone after applying every landed payload in fetch order."""
     return pipelines.read_raw_prices(spark, _raw_price_zone(spark, d))
 
 
 def prices_read_ticker(spark: SparkSession, d: str, ticker: str = "agog3") -> DataFrame:
+    """One ticker's raw bars, whatever the case of the requested symbol."""
     return pipelines.read_raw_prices(spark, _raw_price_zone(spark, d), ticker)
 
 
 def union_tickers(spark: SparkSession, d: str) -> DataFrame:
+    """Raw bars of the active companies' tickers, a ticker listed twice counted twice."""
     raw = pipelines.read_raw_prices(spark, _raw_price_zone(spark, d))
     return pipelines.union_tickers(raw, active_companies(spark, d))
 
 
 def filings_incremental_merge(spark: SparkSession, d: str) -> DataFrame:
+    """Landed itr archives merged into the raw statement table, newest archive winning."""
     path = lake.table_path(lake_root(spark), "raw", "itr/statements_merged")
     return pipelines.filings_incremental_merge(spark, path, _statements(spark, d), _archives(spark, d))
 
 
 def csv_export(spark: SparkSession, d: str) -> DataFrame:
+    """The indicators exported as one plain-notation CSV file; returns its numbered lines."""
     from pyspark.sql import functions as F
 
     path = f"{scratch_dir(spark, 'csv-export')}/financial_indicators"
@@ -379,6 +442,7 @@ def statement_stream_latest(spark: SparkSession, d: str) -> DataFrame:
 
 
 def price_payload_stream(spark: SparkSession, d: str) -> DataFrame:
+    """The merged price history kept by a stream over the landed payload files."""
     base = scratch_dir(spark, "payload-stream")
     streams.price_payload_stream(spark, _table_file(d, tables.PAYLOADS), f"{base}/changes",
                                  f"{base}/quarantine", f"{base}/ckpt")
@@ -386,12 +450,14 @@ def price_payload_stream(spark: SparkSession, d: str) -> DataFrame:
 
 
 def archive_stream_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """Landed archives ingested by a stream and merged into the raw statements."""
     base = scratch_dir(spark, "archive-stream")
     streams.archive_stream_ingest(spark, _table_file(d, tables.ARCHIVES), f"{base}/changes", f"{base}/ckpt")
     return streams.merged_statements(spark, _statements(spark, d), f"{base}/changes")
 
 
 def payload_arrival_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Payloads, tickers and series-less notices per fetch day, as a windowed stream."""
     base = scratch_dir(spark, "arrival-counts")
     streams.payload_arrival_counts(spark, _table_file(d, tables.PAYLOADS), f"{base}/changes", f"{base}/ckpt")
     return streams.current_arrival_counts(spark, f"{base}/changes")
@@ -401,28 +467,34 @@ def payload_arrival_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def revenue_forecast(spark: SparkSession, d: str) -> DataFrame:
+    """Each company's revenue at its last filed quarter, forecast from earlier quarters."""
     return models.revenue_forecast(financial_indicators(spark, d))
 
 
 def company_clusters(spark: SparkSession, d: str) -> DataFrame:
+    """Peer clusters of companies by the shape of their filings."""
     return models.company_clusters(financial_indicators(spark, d))
 
 
 def filing_anomaly_scores(spark: SparkSession, d: str) -> DataFrame:
+    """How unusual each filing is against the company's history and its peers."""
     return models.filing_anomaly_scores(financial_indicators(spark, d))
 
 
 def price_direction_model(spark: SparkSession, d: str) -> DataFrame:
+    """Whether the labelled-quarter median price rises, predicted from the prior quarter."""
     return models.price_direction_model(company_panel(spark, d))
 
 
 # ---- added views over the panel ------------------------------------------------
 
 def quarterly_price_returns(spark: SparkSession, d: str) -> DataFrame:
+    """Change of each ticker's labelled-quarter median price."""
     return panel.quarterly_price_returns(quarterly_median_price(spark, d))
 
 
 def panel_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Per active ticker, quarters with statements, with prices and in the panel."""
     active, with_shares, medians = _panel_parts(spark, d)
     return panel.panel_coverage(active, with_shares, medians, panel.company_panel(active, with_shares, medians))
 
