@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake import schemas, tables
 from tickerlake.plans import analytics, filings, models, panel, pipelines, prices
-from tickerlake.session import lake_root, scratch_dir
+from tickerlake.session import lake_root, reliable_checkpoint, scratch_dir
 from tickerlake.sources import archives as archive_source
 from tickerlake.sources import lake, listings
 from tickerlake.sources import payloads as payload_source
@@ -244,8 +244,12 @@ def valuation_ratios(spark: SparkSession, d: str) -> DataFrame:
 
 
 def segment_quarter_summary(spark: SparkSession, d: str) -> DataFrame:
-    """Companies, tickers, revenue and median price per segment and labelled quarter."""
-    return panel.segment_quarter_summary(company_panel(spark, d))
+    """Companies, tickers, revenue and median price per segment and labelled quarter.
+
+    The panel feeds two aggregations; it is checkpointed once (it is small next
+    to the filings and payloads it comes from) instead of being rebuilt per branch.
+    """
+    return panel.segment_quarter_summary(reliable_checkpoint(company_panel(spark, d)))
 
 
 # ---- analytics -------------------------------------------------------------
@@ -494,8 +498,11 @@ def quarterly_price_returns(spark: SparkSession, d: str) -> DataFrame:
 
 
 def panel_coverage(spark: SparkSession, d: str) -> DataFrame:
-    """Per active ticker, quarters with statements, with prices and in the panel."""
-    active, with_shares, medians = _panel_parts(spark, d)
+    """Per active ticker, quarters with statements, with prices and in the panel.
+
+    Its three inputs each feed two branches, so each is checkpointed once.
+    """
+    active, with_shares, medians = (reliable_checkpoint(x) for x in _panel_parts(spark, d))
     return panel.panel_coverage(active, with_shares, medians, panel.company_panel(active, with_shares, medians))
 
 
