@@ -72,6 +72,7 @@ CASES = [
     ("payload_arrival_counts", jobs.payload_arrival_counts, streams.PAYLOAD_ARRIVAL_COUNTS_SQL),
     ("quarterly_price_returns", jobs.quarterly_price_returns, panel.QUARTERLY_PRICE_RETURNS_SQL),
     ("panel_coverage", jobs.panel_coverage, panel.PANEL_COVERAGE_SQL),
+    ("dividend_yield", jobs.dividend_yield, prices.DIVIDEND_YIELD_SQL),
 ]
 
 

@@ -140,3 +140,20 @@ def test_sort_rows_puts_nulls_first(spark):
 
     df = spark.createDataFrame([(2,), (None,), (1,)], "k int")
     assert [r.k for r in sort_rows(df, "k").collect()] == [None, 1, 2]
+
+
+@pytest.mark.parametrize("name", ["trusted_accounts", "financial_indicators", "indicators_with_shares",
+                                  "price_history_upsert", "restatement_changes"])
+def test_results_do_not_depend_on_partition_count(spark, small_tables, name):
+    from tests.helpers import bag
+    from tickerlake import jobs
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = bag(getattr(jobs, name)(spark, small_tables).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = bag(getattr(jobs, name)(spark, small_tables).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many

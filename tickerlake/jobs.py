@@ -513,3 +513,8 @@ def lake_company_panel(spark: SparkSession, d: str) -> DataFrame:
                                 _capital(spark, d), _archives(spark, d))
     pipelines.prices_lake_load(spark, root, _payloads(spark, d))
     return pipelines.panel_from_lake(spark, root)
+
+
+def dividend_yield(spark: SparkSession, d: str) -> DataFrame:
+    """Trailing four-quarter dividends over the quarter's median close, per ticker."""
+    return prices.dividend_yield(price_history_upsert(spark, d))

@@ -229,3 +229,41 @@ quarterly_median_price AS (
 TRUSTED_PRICES_CTE = _trusted_prices_cte()
 TRUSTED_PRICES_SQL = "WITH " + TRUSTED_PRICES_CTE + "\nSELECT * FROM trusted_prices"
 QUARTERLY_MEDIAN_PRICE_SQL = "WITH " + TRUSTED_PRICES_CTE + "\nSELECT * FROM quarterly_median_price"
+
+
+def dividend_yield(history: DataFrame) -> DataFrame:
+    """Trailing dividend yield per ticker and calendar quarter of the bars.
+
+    DIVIDENDS sums the quarter's dividend amounts; TTM_DIVIDENDS sums those of
+    the quarter and the three calendar quarters before it that have bars;
+    MEDIAN_CLOSE is the quarter's exact median adjusted close; DIVIDEND_YIELD is
+    TTM_DIVIDENDS / MEDIAN_CLOSE (null when the median is null or zero).  The
+    window runs over one ticker's quarters, a group bounded by the calendar.
+    """
+    y, q = F.year("date"), F.quarter("date")
+    per_q = history.groupBy("STOCK", y.alias("YEAR"), q.alias("QUARTER")).agg(
+        F.sum(F.coalesce("dividend_amount", F.lit(0.0))).alias("DIVIDENDS"),
+        F.median("adjusted_close").alias("MEDIAN_CLOSE"),
+    )
+    idx = F.col("YEAR") * 4 + F.col("QUARTER") - 1
+    w = Window.partitionBy("STOCK").orderBy(idx).rangeBetween(-3, 0)
+    ttm = F.sum("DIVIDENDS").over(w)
+    return per_q.select(
+        "STOCK", "YEAR", "QUARTER", "DIVIDENDS", ttm.alias("TTM_DIVIDENDS"), "MEDIAN_CLOSE",
+        F.when(F.col("MEDIAN_CLOSE") != 0, ttm / F.col("MEDIAN_CLOSE")).alias("DIVIDEND_YIELD"),
+    )
+
+
+DIVIDEND_YIELD_SQL = "WITH " + PRICE_HISTORY_CTE + """,
+per_q AS (
+  SELECT STOCK, CAST(year(date) AS INTEGER) AS YEAR, CAST(quarter(date) AS INTEGER) AS QUARTER,
+         sum(coalesce(dividend_amount, 0.0)) AS DIVIDENDS, median(adjusted_close) AS MEDIAN_CLOSE
+  FROM price_history GROUP BY 1, 2, 3
+)
+SELECT STOCK, YEAR, QUARTER, DIVIDENDS,
+       sum(DIVIDENDS) OVER (PARTITION BY STOCK ORDER BY YEAR * 4 + QUARTER - 1
+                            RANGE BETWEEN 3 PRECEDING AND CURRENT ROW) AS TTM_DIVIDENDS,
+       MEDIAN_CLOSE,
+       CASE WHEN MEDIAN_CLOSE <> 0 THEN sum(DIVIDENDS) OVER (PARTITION BY STOCK ORDER BY YEAR * 4 + QUARTER - 1
+                            RANGE BETWEEN 3 PRECEDING AND CURRENT ROW) / MEDIAN_CLOSE END AS DIVIDEND_YIELD
+FROM per_q"""
