@@ -28,9 +28,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         msgs = und.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
         new = labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label"))
         new = reliable_checkpoint(new)
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") < F.col("o.label")).limit(1)
+        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") < F.col("o.label"))
         labels = new
-        if changed.count() == 0:
+        if changed.isEmpty():
             break
     else:
         raise RuntimeError(f"connected_components did not converge in {max_rounds} rounds")
