@@ -134,24 +134,10 @@ def prices_lake_load(spark: SparkSession, root: str, payloads: DataFrame) -> Dat
 def apply_payloads(spark: SparkSession, raw_path: str, parsed: DataFrame) -> None:
     """Apply parsed payloads to the raw per-ticker zone: each ticker's newest
     well-formed payload replaces that ticker's partition, other tickers are left
-    alone.  A winning payload without a series empties its ticker: its partition
+    alone.  A winning payload without bars empties its ticker: its partition
     then holds a single marker row with a null date, which readers skip."""
-    bars = payload_source.newest_payload_bars(parsed).select(*schemas.PRICE_COLUMNS)
-    ok = parsed.where(~F.col("malformed") & F.col("STOCK").isNotNull())
-    newest = latest_per_key(ok.select("STOCK", "fetched_at", "path", "has_series"),
-                            ["STOCK"], ["fetched_at", "path"])
-    empties = newest.where(~F.col("has_series")).select(
-        "STOCK", *[F.lit(None).cast(f.dataType).alias(f.name) for f in _bar_fields()]
-    )
-    lake.write_partitions(bars.unionByName(empties), raw_path, ["STOCK"])
-
-
-def _bar_fields():
-    from pyspark.sql import types as T
-
-    return [T.StructField("date", T.DateType())] + [
-        T.StructField(c, T.LongType() if c == "volume" else T.DoubleType()) for c in schemas.BAR_COLUMNS
-    ]
+    rows = payload_source.newest_payload_bars_or_marker(parsed).select(*schemas.PRICE_COLUMNS)
+    lake.write_partitions(rows, raw_path, ["STOCK"])
 
 
 def read_raw_prices(spark: SparkSession, raw_path: str, ticker: str | None = None) -> DataFrame:

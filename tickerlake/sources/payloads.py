@@ -94,8 +94,14 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 
 def explode_bars(parsed: DataFrame, keep: tuple[str, ...] = ("path", "STOCK", "fetched_at")) -> DataFrame:
-    """One typed row per bar of the non-malformed payloads."""
-    rows = parsed.where(~F.col("malformed")).select(*keep, F.explode("series").alias("_date", "_bar"))
+    """One typed row per bar of the non-malformed payloads.
+
+    Malformed payloads explode nothing rather than being filtered out first: a
+    filter on a column derived from the parse would be pushed below the
+    projection and re-run ``from_json`` inside it, parsing every payload again.
+    """
+    series = F.when(~F.col("malformed"), F.col("series"))
+    rows = parsed.select(*keep, F.explode(series).alias("_date", "_bar"))
     measures = [F.col("_bar")[field].try_cast(_field_type(c)).alias(c) for field, c in BAR_FIELDS]
     return rows.select(*keep, F.col("_date").try_cast("date").alias("date"), *measures)
 
@@ -106,20 +112,36 @@ def flatten_payloads(payloads: DataFrame) -> DataFrame:
     return explode_bars(parse_payloads(payloads), ("path", "STOCK")).select("path", "STOCK", "date", *BAR_COLUMNS)
 
 
-def newest_payload_bars(parsed: DataFrame) -> DataFrame:
-    """Bars of each ticker's newest well-formed payload (latest fetched_at, ties
-    greatest path), all dates.
+def newest_payloads(parsed: DataFrame) -> DataFrame:
+    """Each ticker's newest well-formed payload (latest fetched_at, ties
+    greatest path): STOCK, fetched_at, path, series.
 
     The choice is one aggregation carrying the winning payload's series along,
     so each payload is parsed once and only one payload per ticker and map task
-    crosses the shuffle.
+    crosses the shuffle.  Malformed payloads get a null ordering value, which
+    ``max_by`` skips; no filter touches the parse (see ``explode_bars``).
     """
-    ok = parsed.where(~F.col("malformed") & F.col("STOCK").isNotNull())
-    winners = ok.groupBy("STOCK").agg(
-        F.max_by(F.struct("fetched_at", "path", "series"), F.struct("fetched_at", "path")).alias("_w")
-    )
-    rows = winners.select(
-        "STOCK", F.col("_w.path").alias("path"), F.col("_w.fetched_at").alias("fetched_at"),
-        F.col("_w.series").alias("series"), F.lit(False).alias("malformed"),
-    )
+    order = F.when(~F.col("malformed"), F.struct("fetched_at", "path"))
+    winners = parsed.where(F.col("STOCK").isNotNull()).groupBy("STOCK").agg(
+        F.max_by(F.struct("fetched_at", "path", "series"), order).alias("_w")
+    ).where(F.col("_w").isNotNull())
+    return winners.select("STOCK", "_w.fetched_at", "_w.path", "_w.series")
+
+
+def newest_payload_bars(parsed: DataFrame) -> DataFrame:
+    """Bars of each ticker's newest well-formed payload, all dates."""
+    rows = newest_payloads(parsed).withColumn("malformed", F.lit(False))
     return explode_bars(rows, ("STOCK",))
+
+
+def newest_payload_bars_or_marker(parsed: DataFrame) -> DataFrame:
+    """Like ``newest_payload_bars``, but a ticker whose newest payload holds no
+    bars yields one row with a null date and null measures (a marker that the
+    ticker is now empty)."""
+    win = newest_payloads(parsed)
+    entries = F.map_entries("series")
+    bar_type = parsed.schema["series"].dataType.valueType
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast(bar_type).alias("value")))
+    rows = win.select("STOCK", F.explode(F.when(F.size(entries) > 0, entries).otherwise(marker)).alias("_e"))
+    measures = [F.col("_e.value")[field].try_cast(_field_type(c)).alias(c) for field, c in BAR_FIELDS]
+    return rows.select("STOCK", F.col("_e.key").try_cast("date").alias("date"), *measures)
