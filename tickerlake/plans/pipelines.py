@@ -19,6 +19,7 @@ from tickerlake.operators.latest import latest_per_key
 from tickerlake.plans import filings, prices
 from tickerlake.sources import archives as archive_source
 from tickerlake.sources import lake
+from tickerlake.session import reliable_checkpoint
 from tickerlake.sources import payloads as payload_source
 
 STATEMENTS = ("bpa", "bpp", "dre")
@@ -206,7 +207,8 @@ def filings_incremental_merge(spark: SparkSession, table_path: str, seed: DataFr
     bad = F.lit(False)
     for c in REQUIRED_STATEMENT_FIELDS:
         bad = bad | F.col(c).isNull()
-    lines = lines.withColumn("_bad", bad)
+    # The unzipped lines feed two writes; checkpoint them so archives are unzipped once.
+    lines = reliable_checkpoint(lines.withColumn("_bad", bad))
     (lines.where("_bad").select("path", "source_member", "line_no", "line")
      .write.mode("overwrite").parquet(f"{table_path}/_unreadable"))
     merged = merge_statement_lines(current, lines.where(~F.col("_bad")))

@@ -41,7 +41,9 @@ def _decode_udf():
 
         return values.apply(one)
 
-    return decode_hrefs
+    # Declared non-deterministic only so the optimizer never copies the call into
+    # a pushed-down filter, which would run the Python helper twice.
+    return decode_hrefs.asNondeterministic()
 
 
 def page_links(pages: DataFrame) -> DataFrame:
