@@ -151,21 +151,39 @@ def _ancestors(code: str):
 def account_tree_rollup(accounts: DataFrame) -> DataFrame:
     """Leaf values rolled up the dotted account-code tree, beside each filed parent.
 
-    Each code is expanded to its ancestors (bounded by its depth), so the work is
-    a few equi-joins and one aggregation combined map-side; no pairs of codes
-    are ever formed.
+    A linear plan over one read of the accounts, with two aggregations combined
+    map-side and no joins or pairs of codes:
+
+    1. each filed code is exploded to itself and to its ancestors (bounded by its
+       depth); grouping by (filing, code) counts each code's filed descendants,
+       so a filed code without any is a leaf;
+    2. each filed code is exploded to itself and, if a leaf, to its ancestors;
+       grouping by (filing, code) sums leaf values under every filed code.
     """
     k = ["statement", "CNPJ", "DT_REFER"]
     acc = accounts.select(*k, "CD_CONTA", "VL_CONTA")
-    anc = acc.select(*k, F.explode(_ancestors("CD_CONTA")).alias("ANC"), "VL_CONTA")
-    parents = anc.select(*k, F.col("ANC").alias("CD_CONTA")).distinct()
-    leaves = acc.join(parents, [*k, "CD_CONTA"], "left_anti")
-    rolled = (
-        leaves.select(*k, F.explode(_ancestors("CD_CONTA")).alias("CD_CONTA"), "VL_CONTA")
-        .groupBy(*k, "CD_CONTA")
-        .agg(F.sum("VL_CONTA").alias("LEAF_SUM"), F.count(F.lit(1)).alias("N_LEAVES"))
+    first = acc.select(*k, "VL_CONTA", F.explode(F.concat(
+        F.array(F.struct(F.col("CD_CONTA").alias("code"), F.lit(True).alias("own"))),
+        F.transform(_ancestors("CD_CONTA"), lambda a: F.struct(a.alias("code"), F.lit(False).alias("own"))),
+    )).alias("_e"))
+    nodes = first.groupBy(*k, F.col("_e.code").alias("CD_CONTA")).agg(
+        F.max(F.col("_e.own").cast("int")).alias("filed"),
+        F.max(F.when(F.col("_e.own"), F.col("VL_CONTA"))).alias("VL_CONTA"),
+        F.count(F.when(~F.col("_e.own"), F.lit(1))).alias("descendants"),
+    ).where(F.col("filed") == 1)
+    leaf = F.col("descendants") == 0
+    second = nodes.select(*k, "VL_CONTA", F.explode(F.concat(
+        F.array(F.struct(F.col("CD_CONTA").alias("code"), F.lit(True).alias("own"))),
+        F.when(leaf, F.transform(_ancestors("CD_CONTA"), lambda a: F.struct(a.alias("code"), F.lit(False).alias("own"))))
+        .otherwise(F.array().cast("array<struct<code:string,own:boolean>>")),
+    )).alias("_e"))
+    rolled = second.groupBy(*k, F.col("_e.code").alias("CD_CONTA")).agg(
+        F.max(F.col("_e.own").cast("int")).alias("filed"),
+        F.max(F.when(F.col("_e.own"), F.col("VL_CONTA"))).alias("VL_CONTA"),
+        F.sum(F.when(~F.col("_e.own"), F.col("VL_CONTA"))).alias("LEAF_SUM"),
+        F.count(F.when(~F.col("_e.own"), F.lit(1))).alias("N_LEAVES"),
     )
-    return acc.join(rolled, [*k, "CD_CONTA"], "inner").select(
+    return rolled.where((F.col("filed") == 1) & (F.col("N_LEAVES") > 0)).select(
         *k, "CD_CONTA", "VL_CONTA", "LEAF_SUM", "N_LEAVES",
         F.size(F.split(F.col("CD_CONTA"), r"\.", -1)).alias("DEPTH"),
     )
