@@ -39,19 +39,22 @@ QUARTERLY_FILING_MONTHS = (3, 6, 9)
 
 def filing_gaps(raw: DataFrame) -> DataFrame:
     """Quarter ends (31 March, 30 June, 30 September) strictly inside each
-    company's span of consolidated filings for which it filed nothing."""
+    company's span of consolidated filings for which it filed nothing.
+
+    One aggregation per company gathers its distinct reference dates (combined
+    map-side; bounded by the calendar days of its span); the expected quarter
+    ends and the difference are array functions on that one row.
+    """
     con = raw.where(F.col("source_member").contains("_con_") & F.col("DT_REFER").isNotNull())
-    filed = con.select("CNPJ_CIA", "DT_REFER").distinct()
-    span = filed.groupBy("CNPJ_CIA").agg(F.min("DT_REFER").alias("lo"), F.max("DT_REFER").alias("hi"))
+    per = con.groupBy("CNPJ_CIA").agg(
+        F.collect_set("DT_REFER").alias("filed"), F.min("DT_REFER").alias("lo"), F.max("DT_REFER").alias("hi")
+    )
     months = F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("INTERVAL 1 MONTH"))
-    ends = span.select("CNPJ_CIA", "lo", "hi", F.explode(months).alias("m")).select(
-        "CNPJ_CIA", "lo", "hi", F.last_day("m").alias("DT_REFER")
+    ends = F.filter(
+        F.transform(months, lambda m: F.last_day(m)),
+        lambda d: F.month(d).isin(*QUARTERLY_FILING_MONTHS) & (d > F.col("lo")) & (d < F.col("hi")),
     )
-    expected = ends.where(
-        F.month("DT_REFER").isin(*QUARTERLY_FILING_MONTHS) & (F.col("DT_REFER") > F.col("lo"))
-        & (F.col("DT_REFER") < F.col("hi"))
-    ).select("CNPJ_CIA", "DT_REFER")
-    return expected.join(filed, ["CNPJ_CIA", "DT_REFER"], "left_anti")
+    return per.select("CNPJ_CIA", F.explode(F.array_except(ends, F.col("filed"))).alias("DT_REFER"))
 
 
 def ticker_history(securities: DataFrame) -> DataFrame:

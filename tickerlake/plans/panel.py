@@ -153,21 +153,21 @@ def segment_quarter_summary(panel: DataFrame) -> DataFrame:
 
 def indicator_growth(indicators: DataFrame) -> DataFrame:
     """Year-over-year revenue and net income growth against the same month and
-    day one year earlier, as an equi-join on shifted date parts."""
-    cur = indicators.select(
-        *INDICATOR_KEY, "RECEITA", "LUCRO",
-        F.year("DT_REFER").alias("_y"), F.month("DT_REFER").alias("_m"), F.dayofmonth("DT_REFER").alias("_d"),
-    )
-    prior = indicators.select(
-        "CNPJ", "CD_CVM",
-        (F.year("DT_REFER") + 1).alias("_y"), F.month("DT_REFER").alias("_m"), F.dayofmonth("DT_REFER").alias("_d"),
-        F.col("RECEITA").alias("_prev_receita"), F.col("LUCRO").alias("_prev_lucro"),
-    )
-    j = cur.join(prior, ["CNPJ", "CD_CVM", "_y", "_m", "_d"], "left")
-    return j.select(
+    day one year earlier.
+
+    A window per company and (month, day), ordered by year with a frame of
+    exactly the previous year: one read and one shuffle, and each window group
+    holds one row per year.
+    """
+    from pyspark.sql import Window
+
+    w = (Window.partitionBy("CNPJ", "CD_CVM", F.month("DT_REFER"), F.dayofmonth("DT_REFER"))
+         .orderBy(F.year("DT_REFER")).rangeBetween(-1, -1))
+    prev_r, prev_l = F.first("RECEITA").over(w), F.first("LUCRO").over(w)
+    return indicators.select(
         *INDICATOR_KEY,
-        (_ratio(F.col("RECEITA"), F.col("_prev_receita")) - 1).alias("RECEITA_YOY"),
-        (_ratio(F.col("LUCRO"), F.col("_prev_lucro")) - 1).alias("LUCRO_YOY"),
+        (_ratio(F.col("RECEITA"), prev_r) - 1).alias("RECEITA_YOY"),
+        (_ratio(F.col("LUCRO"), prev_l) - 1).alias("LUCRO_YOY"),
     )
 
 
