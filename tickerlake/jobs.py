@@ -221,8 +221,14 @@ def corporate_action_events(spark: SparkSession, d: str) -> DataFrame:
 # ---- the panel -------------------------------------------------------------
 
 def _panel_parts(spark: SparkSession, d: str):
+    """Active companies, indicators with shares and quarterly medians.
+
+    The active companies (a small table) feed both the ticker side and the
+    price side; they are checkpointed once so the raw filings are not
+    aggregated for them twice.
+    """
     acc = trusted_accounts(spark, d)
-    active = filings.active_companies(acc, trusted_tickers(spark, d))
+    active = reliable_checkpoint(filings.active_companies(acc, trusted_tickers(spark, d)))
     with_shares = panel.indicators_with_shares(panel.financial_indicators(acc), trusted_shares(spark, d))
     medians = prices.quarterly_median_price(prices.trusted_prices(_payloads(spark, d), active))
     return active, with_shares, medians
