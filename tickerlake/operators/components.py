@@ -1,10 +1,10 @@
-"""Connected components of an undirected graph by iterated min-label propagation.
+"""Connected components of an undirected graph by alternating stars.
 
-Each round sends every node's label across its edges and keeps the smallest
-label seen (an aggregation combined map-side, so hub nodes are safe).  Rounds
-stop when no label changes; the number of rounds follows the graph's diameter.
-Every round is written to the shared checkpoint folder, which cuts lineage and
-lets a lost executor recompute only the current round.
+Each round links every node's larger neighbours, then its smaller ones, to the
+smallest node it knows.  This contracts long chains quickly: rounds grow with the
+logarithm of a component's size, not with its diameter, and the number of edges
+never grows.  Every round is written to the shared checkpoint folder, which cuts
+lineage and lets a lost executor recompute only the current round.
 """
 
 from __future__ import annotations
@@ -15,23 +15,33 @@ from pyspark.sql import functions as F
 from tickerlake.session import reliable_checkpoint
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node id in its component.
 
-    ``nodes`` has a string column ``node``; ``edges`` has ``src`` and ``dst``.
-    Isolated nodes are their own component.
+    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``, in any order
+    and any number of times.  Isolated nodes are their own component.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = reliable_checkpoint(und.where(F.col("src") != F.col("dst")).distinct())
-    labels = reliable_checkpoint(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        msgs = und.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label"))
-        new = reliable_checkpoint(new)
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") < F.col("o.label"))
-        labels = new
-        if changed.isEmpty():
+    high, low = F.greatest("src", "dst"), F.least("src", "dst")
+    stars = reliable_checkpoint(edges.where(F.col("src") != F.col("dst")).select(high.alias("node"), low.alias("to")).distinct())
+    state = _state(stars)
+    while state[0]:
+        both = stars.unionByName(stars.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        roots = both.groupBy("node").agg(F.min("to").alias("root"))
+        large = both.join(roots, "node").where(F.col("to") > F.col("node")).select(
+            F.col("to").alias("node"), F.least("node", "root").alias("to")
+        ).distinct()
+        large = reliable_checkpoint(large)
+        roots = large.groupBy("node").agg(F.min("to").alias("root"))
+        small = large.join(roots, "node").where(F.col("to") != F.col("root")).select(F.col("to").alias("node"), F.col("root").alias("to"))
+        stars = reliable_checkpoint(small.unionByName(roots.select("node", F.col("root").alias("to"))).distinct())
+        before, state = state, _state(stars)
+        if state == before:
             break
-    else:
-        raise RuntimeError(f"connected_components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    return nodes.select("node").distinct().join(stars, "node", "left").select(
+        "node", F.coalesce("to", "node").alias("component")
+    )
+
+
+def _state(stars: DataFrame) -> tuple:
+    """Number and hash of the edges, which stay the same once every component is one star."""
+    return tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first())
