@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.batches import REQUEST, Batch, each, ranges, requests, store_totals, token_batches, totals
@@ -95,6 +95,21 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return summed.where(100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).select("src", "dst")
 
 
+def _named(rows: DataFrame, side: str) -> DataFrame:
+    return rows.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "gram"))
+
+
+def _may_match(percent: int) -> Column:
+    """Whether what follows a shared n-gram in both sets is enough, if it is the first one they share."""
+    enough = percent * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+    left = F.least(F.col("n_shingles_a") - F.col("place_a"), F.col("n_shingles_b") - F.col("place_b"))
+    return (100 + percent) * left >= enough
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    return rows.select(F.least("doc_id_a", "doc_id_b").alias("src"), F.greatest("doc_id_a", "doc_id_b").alias("dst")).distinct()
+
+
 def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90, folder: str | None = None) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` hundredths.
 
@@ -127,23 +142,23 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90, folder
 
     classes = sets.where("n_shingles > 0").groupBy("high", "low").agg(F.min("doc_id").alias("class"))
     kept = sets.where("first is not null").join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
-    index = reliable_checkpoint(kept.select("doc_id", "n_shingles", "own", F.explode("first").alias("gram")))
+    index = reliable_checkpoint(
+        kept.select("doc_id", "n_shingles", "own", F.posexplode("first").alias("at", "gram"))
+        .select("doc_id", "n_shingles", (F.col("own") + F.col("at")).alias("place"), "gram")
+    )
 
-    typical = index.groupBy("gram").agg(F.min(F.struct("own", "doc_id")).alias("t"), F.count("*").alias("n")).where("n > 1")
-    stars = index.join(typical.select("gram", F.col("t.doc_id").alias("src")), "gram").where("doc_id != src")
-    pairs = stars.select(F.least("src", "doc_id").alias("src"), F.greatest("src", "doc_id").alias("dst")).distinct()
-    links = reliable_checkpoint(_similar(pairs, sets, percent))
+    # The most typical document of a gram has the fewest rarer ones before it.
+    typical = index.groupBy("gram").agg(F.min(F.struct("place", "doc_id", "n_shingles")).alias("t"), F.count("*").alias("n")).where("n > 1")
+    typical = typical.select("gram", *(F.col(f"t.{c}").alias(f"{c}_b") for c in ("place", "doc_id", "n_shingles")))
+    stars = _named(index, "a").join(typical, "gram").where((F.col("doc_id_a") != F.col("doc_id_b")) & _may_match(percent))
+    links = reliable_checkpoint(_similar(_pairs(stars), sets, percent))
     joined = reliable_checkpoint(connected_components(index.select(F.col("doc_id").alias("node")), links))
 
     placed = index.join(joined.withColumnRenamed("node", "doc_id"), "doc_id")
     mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_rows = reliable_checkpoint(placed.join(mixed.select("gram"), "gram", "left_semi"))
-    one, other = (open_rows.select("gram", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n_shingles", "component"))) for x in "ab")
-    apart = one.join(other, "gram").where(
-        (F.col("component_a") < F.col("component_b"))
-        & (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-    )
-    pairs = apart.select(F.least("doc_id_a", "doc_id_b").alias("src"), F.greatest("doc_id_a", "doc_id_b").alias("dst")).distinct()
+    apart = _named(open_rows, "a").join(_named(open_rows, "b"), "gram").where((F.col("component_a") < F.col("component_b")) & _may_match(percent))
+    pairs = _pairs(apart)
     more = reliable_checkpoint(_similar(pairs.join(links, ["src", "dst"], "left_anti"), sets, percent))
     if not more.isEmpty():
         joined = connected_components(joined.select("node"), links.unionByName(more))
