@@ -16,7 +16,7 @@ from tickerlake.operators.components import connected_components
 from tickerlake.operators.fill import fill_both_ways, forward_fill
 from tickerlake.operators.latest import latest_per_key
 from tickerlake.operators.pivot import pivot_exact
-from tickerlake.plans.analytics import account_tree_rollup
+from tickerlake.plans.analytics import account_coverage, account_tree_rollup
 from tickerlake.plans.prices import quarterly_median_price
 
 ROW = st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 3)),
@@ -124,15 +124,20 @@ def test_account_tree_rollup_sums_leaves_only(spark):
     assert got == {"1": (72.0, 4, 1), "1.01": (25.0, 2, 2)}
 
 
-def test_account_coverage_counts_per_year_with_nulls_for_absent_codes(spark):
-    from tickerlake.plans.analytics import account_coverage
-
+def test_account_coverage_counts_per_year_with_empty_cells_for_absent_codes(spark):
     rows = [("m_DRE_con_", "C", dt.date(2020, 3, 31), "3.01"), ("m_DRE_con_", "C", dt.date(2020, 6, 30), "3.01"),
-            ("m_DRE_con_", "C", dt.date(2021, 3, 31), "3.02"), ("m_BPA_con_", "C", dt.date(2021, 3, 31), "1"),
+            ("m_DRE_con_", "C", dt.date(2020, 6, 30), "3.01"), ("m_DRE_ind_", "C", dt.date(2020, 6, 30), "3.03"),
+            ("m_DRE_con_", "C", dt.date(2021, 3, 31), "3,02"), ("m_BPA_con_", "C", dt.date(2021, 3, 31), "1"),
             ("m_DRE_con_", "D", dt.date(2021, 3, 31), "3.01")]
     df = spark.createDataFrame(rows, "source_member string, CNPJ_CIA string, DT_REFER date, CD_CONTA string")
-    got = [tuple(r) for r in account_coverage(df, "C").collect()]
-    assert got == [(2020, 2, None), (2021, None, 1)]
+    assert [tuple(r) for r in account_coverage(df, "C").collect()] == [(0, 'YEAR,"3,02",3.01'), (1, "2020,,2"), (2, "2021,1,")]
+    assert [tuple(r) for r in account_coverage(df, "none").collect()] == [(0, "YEAR")]
+
+
+def test_a_long_chain_is_one_component(spark):
+    edges = spark.range(1000).selectExpr("id AS src", "id + 1 AS dst")
+    got = connected_components(spark.range(1002).withColumnRenamed("id", "node"), edges).collect()
+    assert {r.node: r.component for r in got} == {i: 0 if i <= 1000 else i for i in range(1002)}
 
 
 def test_sort_rows_puts_nulls_first(spark):

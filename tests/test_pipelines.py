@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.helpers import bag
 from tickerlake import jobs, tables
@@ -101,3 +102,16 @@ def test_price_stream_equals_upsert(spark, small_tables, scratch):
     streams.price_payload_stream(spark, f"{scratch}/landing", f"{scratch}/changes", f"{scratch}/q",
                                  f"{scratch}/ckpt", max_files=1)
     assert bag(streams.current_price_history(spark, f"{scratch}/changes").collect()) == expected
+
+
+def test_a_filled_lake_takes_new_archives_only_when_asked(spark, small_tables, scratch):
+    statements, securities, capital, archives = _inputs(spark, small_tables)
+    root, fresh = f"{scratch}/root", f"{scratch}/fresh"
+    pipelines.reports_lake_load(spark, root, statements, securities, capital, archives.limit(0))
+    before = _zone_tables(spark, root)
+    with pytest.raises(FileExistsError):
+        pipelines.reports_lake_load(spark, root, statements, securities, capital, archives)
+    assert _zone_tables(spark, root) == before
+    pipelines.reports_lake_load(spark, root, statements, securities, capital, archives, overwrite=True)
+    pipelines.reports_lake_load(spark, fresh, statements, securities, capital, archives)
+    assert _zone_tables(spark, root) == _zone_tables(spark, fresh) != before

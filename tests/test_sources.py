@@ -165,3 +165,35 @@ def test_csv_export_plain_numbers_and_quoting(spark, scratch):
     lake.export_csv(df, path, [F.col("n").asc_nulls_first()])
     lines = [(r.line_no, r.line) for r in lake.numbered_lines(spark, path).orderBy("line_no").collect()]
     assert lines == [(0, "label,value,d,n"), (1, ",0.5,,"), (2, '"a,b",113840000000.0,2024-03-31,7')]
+
+
+def test_links_of_odd_tags(spark):
+    page = ('<!-- <a href="gone"> --><a title="see href=wrong" href="a&amp;b">x</a><a class="x"href=\'c\'><abbr href="no">'
+            f'<a data-x="{"y" * 100_000}" HREF=d><a name="none">')
+    assert listings.hrefs(page) == ["a&b", "c", "d", None]
+
+
+def test_malformed_payloads_never_pass_as_notices(spark):
+    bar = ", ".join(f'"{field}": "1"' for field, _ in schemas.BAR_FIELDS)
+    good = f'{{"{schemas.SERIES_KEY}": {{"2020-01-02": {{{bar}}}}}}}'
+    # Made-up payloads, most of them damaged on purpose.
+    texts = {"good": good, "cut": good[:-9], "text bar": f'{{"{schemas.SERIES_KEY}": {{"2020-01-02": "x"}}}}', "nan": good.replace('"1"', '"NaN"', 1),
+             "year": good.replace("2020-01-02", "2020"), "notice": '{"Note": "try again"}'}
+    rows = spark.createDataFrame([(k, None, v) for k, v in texts.items()], "path string, fetched_at timestamp_ntz, payload string")
+    found = {r.path: (r.malformed, r.has_series) for r in payloads.parse_payloads(rows).collect()}
+    assert {k for k, v in found.items() if v[0]} == {"cut", "text bar", "nan", "year"}
+    assert found["good"] == (False, True) and found["notice"] == (False, False)
+
+
+def test_exported_text_is_left_as_it_is(spark, scratch):
+    rows = [(i, t) for i, t in enumerate([" a ", "#x", "", "a,b", 'q"', None])]
+    lake.export_csv(spark.createDataFrame(rows[::-1], "n int, t string").repartition(4), f"{scratch}/csv", ["n"])
+    assert [r.line for r in lake.numbered_lines(spark, f"{scratch}/csv").orderBy("line_no").collect()] == [
+        "n,t", "0, a ", "1,#x", "2,", '3,"a,b"', '4,"q"""', "5,"]
+
+
+def test_odd_cells_do_not_fail_an_archive(spark):
+    # Deliberately odd lines: a carriage return inside a cell, a very long cell, a year in place of a date.
+    text = f"{HEADER}\nA;2025-03-31;1;x\ry;1;1;{'z' * 200_000};1;2025\n"
+    row = archives.read_filings(_archive_df(spark, [("itr_DRE_con_2025.csv", text)]), "itr", "DRE", schemas.STATEMENTS).first()
+    assert (row.DENOM_CIA, len(row.DS_CONTA), row.DT_INI_EXERC) == ("x\ry", 200_000, None)

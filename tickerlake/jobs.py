@@ -429,6 +429,14 @@ def csv_export(spark: SparkSession, d: str) -> DataFrame:
     return lake.numbered_lines(spark, path)
 
 
+def account_coverage(spark: SparkSession, d: str, cnpj: str = "01.999.999/0001-97") -> DataFrame:
+    """One company's income-statement rows per year and account, exported as one CSV file; returns its numbered lines."""
+    path = f"{scratch_dir(spark, 'account-coverage')}/sheet"
+    lines = analytics.account_coverage(_statements(spark, d), cnpj)
+    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(path)
+    return lake.numbered_lines(spark, path)
+
+
 # ---- streams ----------------------------------------------------------------
 
 

@@ -121,18 +121,35 @@ def pivot_count(raw: DataFrame) -> DataFrame:
     )
 
 
-def account_coverage(raw: DataFrame, cnpj: str, codes: list[str] | None = None) -> DataFrame:
-    """One company's income-statement line counts: a row per calendar year, a
-    column per account code (null where a code is absent that year), sorted by
-    year.  ``codes`` fixes the columns; otherwise they are discovered, which
-    Spark caps at spark.sql.pivotMaxValues distinct codes."""
+def account_coverage(raw: DataFrame, cnpj: str) -> DataFrame:
+    """One company's coverage sheet as CSV lines: ``line_no`` (0 for the header) and ``line``.
+
+    A line per calendar year and a column per account code hold how many consolidated
+    income-statement rows the company filed, exact repeats counted once; a cell without
+    rows is empty.  The sheet is built from one row of counts, so it may have any number
+    of columns; its size is bounded by one company's accounts and years.
+    """
     dre = raw.where(
-        (F.col("CNPJ_CIA") == F.lit(cnpj)) & F.col("source_member").contains("_DRE_")
-        & F.col("CD_CONTA").isNotNull()
-    ).select(F.year("DT_REFER").alias("YEAR"), "CD_CONTA")
-    grouped = dre.groupBy("YEAR")
-    wide = (grouped.pivot("CD_CONTA", codes) if codes is not None else grouped.pivot("CD_CONTA")).count()
-    return wide.orderBy(F.col("YEAR").asc_nulls_first())
+        (F.col("CNPJ_CIA") == F.lit(cnpj)) & F.col("source_member").contains("_DRE_") & F.col("source_member").contains("_con_")
+    ).distinct().where(F.col("CD_CONTA").isNotNull() & F.col("DT_REFER").isNotNull())
+    counts = dre.groupBy(F.year("DT_REFER").alias("year"), F.col("CD_CONTA").alias("code")).count()
+    years = counts.groupBy("year").agg(F.map_from_entries(F.collect_list(F.struct("code", "count"))).alias("cells"))
+    sheet = years.agg(
+        F.sort_array(F.collect_list("year")).alias("years"),
+        F.map_from_entries(F.collect_list(F.struct("year", "cells"))).alias("cells"),
+    )
+    codes = F.array_sort(F.array_distinct(F.flatten(F.transform("years", lambda y: F.map_keys(F.col("cells")[y])))))
+    quoted = lambda c: F.when(c.rlike('[,"\\r\\n]'), F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c)
+    line = lambda first, cells: F.array_join(F.concat(F.array(first), cells), ",")
+    lines = F.concat(
+        F.array(line(F.lit("YEAR"), F.transform("codes", quoted))),
+        F.transform("years", lambda y: line(
+            y.cast("string"), F.transform("codes", lambda c: F.coalesce(F.col("cells")[y][c].cast("string"), F.lit("")))
+        )),
+    )
+    return sheet.withColumn("codes", codes).select(F.posexplode(lines).alias("line_no", "line")).withColumn(
+        "line_no", F.col("line_no").cast("long")
+    )
 
 
 def normalized_labels(raw: DataFrame) -> DataFrame:

@@ -61,18 +61,21 @@ def _safe(num: Column, den: Column) -> Column:
     return F.when(den != 0, num / den)
 
 
-def filing_ratios(indicators: DataFrame) -> DataFrame:
-    """Scale-free shape of each filing: liquidity, leverage, equity share,
-    current-asset share and net margin."""
-    return indicators.select(
-        "CNPJ", "CD_CVM", "DT_REFER",
+def _ratios() -> list[Column]:
+    return [
         _safe(F.col("ATIVO_CIRCULANTE"), F.col("PASSIVO_CIRCULANTE")).alias("current_ratio"),
         _safe(F.col("PASSIVO_CIRCULANTE"), F.col("ATIVO_TOTAL")).alias("short_debt_share"),
         _safe(F.col("PATRIMONIO_LIQUIDO"), F.col("ATIVO_TOTAL")).alias("equity_share"),
         _safe(F.col("ATIVO_CIRCULANTE"), F.col("ATIVO_TOTAL")).alias("current_asset_share"),
         _safe(F.col("LUCRO"), F.col("RECEITA")).alias("net_margin"),
         F.when(F.col("ATIVO_TOTAL") > 0, F.log10("ATIVO_TOTAL")).alias("log_assets"),
-    )
+    ]
+
+
+def filing_ratios(indicators: DataFrame) -> DataFrame:
+    """Scale-free shape of each filing: liquidity, leverage, equity share,
+    current-asset share and net margin."""
+    return indicators.select("CNPJ", "CD_CVM", "DT_REFER", *_ratios())
 
 
 RATIO_COLUMNS = ["current_ratio", "short_debt_share", "equity_share", "current_asset_share", "net_margin",
@@ -92,8 +95,6 @@ def company_clusters(indicators: DataFrame, k: int = 4, seed: int = 7) -> DataFr
         *[F.median(c).alias(c) for c in RATIO_COLUMNS], F.count(F.lit(1)).alias("N_FILINGS")))
     fills = per_company.agg(*[F.median(c).alias(c) for c in RATIO_COLUMNS]).first()
     filled = per_company.fillna({c: float(fills[c]) if fills[c] is not None else 0.0 for c in RATIO_COLUMNS})
-    n_companies = filled.count()
-    k = max(1, min(k, n_companies))
     assembler = VectorAssembler(inputCols=RATIO_COLUMNS, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="CLUSTER")
@@ -116,7 +117,7 @@ def filing_anomaly_scores(indicators: DataFrame) -> DataFrame:
     scores are root-mean-squares over the available ratios, and SCORE is the
     larger of the two.
     """
-    ratios = filing_ratios(indicators)
+    ratios = reliable_checkpoint(filing_ratios(indicators))
 
     def stats(keys, tag):
         aggs = []
@@ -153,8 +154,7 @@ def price_direction_model(panel: DataFrame, test_from_year: int | None = None, s
     """
     p = panel.select("STOCK", "CNPJ", "CD_CVM", "DT_REFER", "YEAR", "QUARTER", "PRICE", "TOTAL_STOCKS", "RECEITA",
                      "LUCRO", "ATIVO_TOTAL", "ATIVO_CIRCULANTE", "PASSIVO_CIRCULANTE", "PATRIMONIO_LIQUIDO").distinct()
-    ratios = filing_ratios(p.withColumn("PASSIVO_TOTAL", F.lit(None).cast("double")))
-    rows = p.join(ratios, ["CNPJ", "CD_CVM", "DT_REFER"])
+    rows = p.select("*", *_ratios())
     w = Window.partitionBy("STOCK").orderBy("YEAR", "QUARTER", "CD_CVM")
     prev = {c: F.lag(c).over(w) for c in RATIO_COLUMNS + ["PRICE", "TOTAL_STOCKS", "RECEITA"]}
     feats = rows.select(

@@ -9,7 +9,7 @@ finished tables are skipped, an unfinished one is rewritten whole.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +38,15 @@ class Stage:
     build: Callable[[], DataFrame]
     partition_by: tuple[str, ...] = ()
     unique: bool = False
+    inputs: str = ""
 
 
-def run_stages(spark: SparkSession, root: str, stages: list[Stage], stop_after: int | None = None) -> None:
-    """Write each stage's table unless the progress log says it is done.
+def run_stages(spark: SparkSession, root: str, stages: list[Stage], stop_after: int | None = None,
+               overwrite: bool = False) -> None:
+    """Write each stage's table unless the progress log says it is done with the same inputs.
+
+    A lake filled from other inputs is left alone, with an error, unless ``overwrite``
+    asks to build every such table anew.
 
     A table without a progress row - never written, or written only in part
     before a stop - is rewritten whole.  ``stop_after`` ends the run after that
@@ -49,15 +54,18 @@ def run_stages(spark: SparkSession, root: str, stages: list[Stage], stop_after:
     """
     log = lake.ProgressLog(spark, root)
     done = log.done()
+    names = {(st.zone.lower(), st.table.lower()): st.inputs for st in stages}
+    if not overwrite and (old := sorted(k for k, v in names.items() if done.get(k, v) != v)):
+        raise FileExistsError(f"{root} holds tables built from other inputs ({'/'.join(old[0])}, ...); overwrite replaces them")
     written = 0
     for st in stages:
-        if (st.zone.lower(), st.table.lower()) in done:
+        if done.get((st.zone.lower(), st.table.lower())) == st.inputs:
             continue
         if stop_after is not None and written >= stop_after:
             return
         stored = lake.write_table(st.build(), root, st.zone, st.table, overwrite=True,
                                   partition_by=list(st.partition_by) or None, unique=st.unique)
-        log.record(st.zone, st.table, stored.count())
+        log.record(st.zone, st.table, stored.count(), st.inputs)
         written += 1
 
 
@@ -103,7 +111,8 @@ def report_stages(spark: SparkSession, root: str, statements: DataFrame, securit
     stages.append(Stage("refined", "itr", lambda: filings.refined_accounts(
         read_statements(spark, root, "trusted"), rd("refined", "active_companies")),
         partition_by=("statement",), unique=True))
-    return stages
+    inputs = lake.fingerprint(statements, securities, capital, archives)
+    return [replace(st, inputs=inputs) for st in stages]
 
 
 def refined_statements(spark: SparkSession, root: str) -> DataFrame:
@@ -111,10 +120,11 @@ def refined_statements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reports_lake_load(spark: SparkSession, root: str, statements: DataFrame, securities: DataFrame,
-                      capital: DataFrame, archives: DataFrame) -> DataFrame:
+                      capital: DataFrame, archives: DataFrame, overwrite: bool = False) -> DataFrame:
     """Load raw, trusted and refined zones (resuming a stopped run) and return
-    the refined statements."""
-    run_stages(spark, root, report_stages(spark, root, statements, securities, capital, archives))
+    the refined statements.  New or changed inputs replace a filled lake only
+    with ``overwrite``; the same inputs change nothing."""
+    run_stages(spark, root, report_stages(spark, root, statements, securities, capital, archives), overwrite=overwrite)
     return refined_statements(spark, root)
 
 

@@ -67,6 +67,7 @@ def _lines_fn(reports: Sequence[str], need_consolidated: bool, every_member: boo
 
         import pyarrow as pa
 
+        csv.field_size_limit(2**31 - 1)
         names = ["path", "member", "line_no", "line"] + (["fields", "header"] if split_fields else [])
         types = [pa.string(), pa.string(), pa.int64(), pa.string()] + (
             [pa.list_(pa.string()), pa.list_(pa.string())] if split_fields else [])
@@ -74,8 +75,9 @@ def _lines_fn(reports: Sequence[str], need_consolidated: bool, every_member: boo
         out = {n: [] for n in names}
 
         def split(line):
-            row = next(csv.reader([line], delimiter=";", quotechar='"', doublequote=True), [])
-            return [v if v != "" else None for v in row]
+            # A carriage return inside a line is text; the placeholder cannot come from ISO-8859-1.
+            row = next(csv.reader([line.replace("\r", "\ue000")], delimiter=";", quotechar='"', doublequote=True), [])
+            return [v.replace("\ue000", "\r") if v != "" else None for v in row]
 
         def flush():
             batch = pa.RecordBatch.from_pydict(out, schema=schema)
@@ -169,6 +171,8 @@ def parse_member_lines(lines: DataFrame, schema: T.StructType, keep_line: bool =
             continue
         idx = F.array_position("header", f.name).cast("int")
         cell = F.when((idx > 0) & (idx <= F.size("fields")), F.element_at("fields", idx))
+        if isinstance(f.dataType, T.DateType):  # a year alone is no date
+            cell = F.when(cell.rlike(r"^\s*\d{4}-\d{2}-\d{2}\s*$"), cell)
         cols.append(cell.try_cast(f.dataType).alias(f.name))
     extra = [F.col("path"), F.col("line_no"), F.col("line")] if keep_line else []
     return data.select(*cols, *extra)

@@ -61,26 +61,35 @@ def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """The number and a hash of the rows of each table, whatever their order."""
+    found = (t.agg(F.count("*"), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).first() for t in tables)
+    return " ".join(f"{n}:{h or 0}" for n, h in found)
+
+
 class ProgressLog:
     """Completed writes of one lake root, one appended row per table."""
 
     SCHEMA = T.StructType([
         T.StructField("zone", T.StringType()), T.StructField("table", T.StringType()),
         T.StructField("rows", T.LongType()), T.StructField("finished_at", T.TimestampNTZType()),
+        T.StructField("inputs", T.StringType()),
     ])
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/_progress"
 
-    def done(self) -> set[tuple[str, str]]:
+    def done(self) -> dict[tuple[str, str], str]:
+        """The finished tables, each with the fingerprint of the inputs it was last built from."""
         log = _try_read(self.spark, self.path)
         if log is None:
-            return set()
-        return {(r["zone"], r["table"]) for r in log.select("zone", "table").distinct().collect()}
+            return {}
+        last = log.groupBy("zone", "table").agg(F.max_by("inputs", "finished_at").alias("inputs"))
+        return {(r["zone"], r["table"]): r["inputs"] for r in last.collect()}
 
-    def record(self, zone: str, table: str, rows: int) -> None:
-        row = [(zone.lower(), table.lower(), int(rows), _dt.datetime.now())]
+    def record(self, zone: str, table: str, rows: int, inputs: str = "") -> None:
+        row = [(zone.lower(), table.lower(), int(rows), _dt.datetime.now(), inputs)]
         self.spark.createDataFrame(row, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
@@ -132,17 +141,19 @@ def export_csv(df: DataFrame, path: str, order_by: list | None = None, single_fi
     nulls, and quotes only where a field holds a comma, quote or line break.
 
     ``single_file`` writes one part file (a one-task write, as a single file
-    must be); rows keep ``order_by`` order, since coalescing a sorted result
-    concatenates its ranges in order.
+    must be), sorted inside that task; else the sorted rows go to many files.
     """
     out = plain_text_columns(df)
-    if order_by:
-        out = out.orderBy(*order_by)
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
+        out = out.sortWithinPartitions(*order_by) if order_by else out
+    elif order_by:
+        out = out.orderBy(*order_by)
     (out.write.mode("errorifexists")
      .option("header", "true").option("sep", ",").option("quote", '"').option("escape", '"')
-     .option("nullValue", "").option("emptyValue", '""').option("encoding", "UTF-8")
+     .option("nullValue", "").option("emptyValue", "").option("comment", "\u0001")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("encoding", "UTF-8")
      .option("dateFormat", "yyyy-MM-dd").option("lineSep", "\n")
      .csv(path))
 

@@ -1,58 +1,49 @@
 """Crawled directory listings: the archive links of one document kind.
 
-Start tags are found with a quote-aware pattern, so a '>' inside an attribute
-value does not end a tag; href values may be double-quoted, single-quoted or
-bare, in any letter case.  Character entities are decoded by a vectorised
-helper over each page's short list of link values.  Links stay in arrays per
+Comments are skipped and the attributes of each start tag are read in order, so a
+'>' inside a value does not end a tag and only an attribute named href counts.
+Links stay in arrays per
 page until the end, so page order and positions need no window or shuffle.
 """
 
+import html
+import re
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.text import file_name
 
-# One <a ...> start tag, attributes scanned quote-aware.
-A_START_TAG = r"""(?is)<a(?:\s(?:"[^"]*"|'[^']*'|[^'">])*)?>"""
-# The href attribute value inside one start tag, with its quotes if any.
-HREF_VALUE = r"""(?is)\shref\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]*)"""
+# A comment, or one <a ...> start tag; possessive, so a long tag costs no more than its length.
+A_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<a(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S | re.I)
+# One attribute inside a start tag: its name and its value, with the quotes if any.
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]*))?""")
 
 
-def _decode_udf():
-    from pyspark.sql.functions import pandas_udf
+def hrefs(page: str | None) -> list[str | None] | None:
+    """Every <a> element's decoded href in page order, None where it has none."""
+    if page is None:
+        return None
+    found = []
+    for tag in A_TAG.finditer(page):
+        if tag[1] is not None:
+            value = next((m[2] or "" for m in ATTRIBUTE.finditer(tag[1]) if m[1].lower() == "href"), None)
+            found.append(value if value is None else html.unescape(value.strip("\"'") if value[:1] in ("'", '"') else value))
+    return found
 
-    @pandas_udf("array<string>")
-    def decode_hrefs(values: pd.Series) -> pd.Series:
-        import html
 
-        def one(arr):
-            if arr is None:
-                return None
-            out = []
-            for v in arr:
-                if v is None:
-                    out.append(None)
-                    continue
-                if len(v) >= 2 and v[0] == v[-1] and v[0] in "\"'":
-                    v = v[1:-1]
-                out.append(html.unescape(v))
-            return out
+def page_links(pages: DataFrame) -> DataFrame:
+    """(url, fetched_at, hrefs): every <a> element's decoded href, in page order
+    (null where an element has no href)."""
 
-        return values.apply(one)
+    @F.pandas_udf("array<string>")
+    def extract(column: pd.Series) -> pd.Series:
+        return column.map(hrefs)
 
     # Declared non-deterministic only so the optimizer never copies the call into
     # a pushed-down filter, which would run the Python helper twice.
-    return decode_hrefs.asNondeterministic()
-
-
-def page_links(pages: DataFrame) -> DataFrame:
-    """(url, fetched_at, hrefs): every <a> element's decoded href, in page order
-    (null where an element has no href)."""
-    tags = F.regexp_extract_all(F.col("html"), F.lit(A_START_TAG), 0)
-    raw = F.transform(tags, lambda t: F.when(F.regexp_like(t, F.lit(HREF_VALUE)),
-                                             F.regexp_extract(t, HREF_VALUE, 1)))
-    return pages.select("url", "fetched_at", _decode_udf()(raw).alias("hrefs"))
+    return pages.select("url", "fetched_at", extract.asNondeterministic()("html").alias("hrefs"))
 
 
 def _kind_links(pages: DataFrame, kind: str) -> DataFrame:
@@ -87,6 +78,11 @@ def listing_latest(pages: DataFrame, kind: str) -> DataFrame:
 
 # ---- the same queries in DuckDB SQL, over views named after the input tables ----
 
+# Patterns of the SQL, enough for pages without comments or odd attributes.
+A_START_TAG = r"""(?is)<a(?:\s(?:"[^"]*"|'[^']*'|[^'">])*)?>"""
+HREF_VALUE = r"""(?is)\shref\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]*)"""
+
+
 def _sql_text(s: str) -> str:
     return s.replace("'", "''")
 

@@ -1,8 +1,8 @@
 """Landed daily-price payloads: JSON text keyed by trading date.
 
 Each payload is parsed once, JVM-side, with ``from_json`` into a map of bars.
-A payload in which any bar lacks a field or holds a non-numeric value is
-malformed: it yields no bars and goes to quarantine with its path and reason.
+A payload that is no valid JSON, or in which any bar is no object, lacks a field or
+holds anything but finite numbers, is malformed: it yields no bars and goes to quarantine with its path and reason.
 A payload without a series (a rate-limit notice, say) is not malformed; it
 simply yields no bars.
 """
@@ -17,8 +17,11 @@ from tickerlake.functions.text import ticker_from_path
 from tickerlake.schemas import BAR_COLUMNS, BAR_FIELDS, SERIES_KEY
 
 SERIES_SCHEMA = T.StructType([
-    T.StructField(SERIES_KEY, T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType())), True)
+    T.StructField(SERIES_KEY, T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType())), True),
+    T.StructField("_corrupt_record", T.StringType(), True),
 ])
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 VOLUME_FIELD = "6. volume"
 
 
@@ -55,7 +58,7 @@ def _non_numeric(bar: Column) -> Column:
     cond = None
     for field, column in BAR_FIELDS:
         v = bar[field]
-        c = v.isNotNull() & v.try_cast(_field_type(column)).isNull()
+        c = v.isNotNull() & (~v.rlike(NUMBER) | v.try_cast(_field_type(column)).isNull())
         cond = c if cond is None else cond | c
     return cond
 
@@ -63,14 +66,16 @@ def _non_numeric(bar: Column) -> Column:
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Payload-level rows: path, STOCK, fetched_at, has_series, malformed,
     reason and ``series`` (the parsed map of date -> bar fields)."""
-    series = F.from_json(F.col("payload"), SERIES_SCHEMA)[SERIES_KEY]
-    parsed = payloads.select("path", "fetched_at", ticker_from_path("path").alias("STOCK"), series.alias("series"))
+    parsed = payloads.select(
+        "path", "fetched_at", ticker_from_path("path").alias("STOCK"), F.from_json(F.col("payload"), SERIES_SCHEMA).alias("_json")
+    ).select("path", "fetched_at", "STOCK", F.col("_json")[SERIES_KEY].alias("series"),
+             F.col("_json._corrupt_record").isNotNull().alias("_corrupt"))
     bars = F.map_values("series")
     missing = F.exists(bars, _missing)
     non_numeric = F.exists(bars, _non_numeric)
-    bad_date = F.exists(F.map_keys("series"), lambda k: k.try_cast("date").isNull())
+    bad_date = F.exists(F.map_keys("series"), lambda k: ~k.rlike(ISO_DATE) | k.try_cast("date").isNull())
     return parsed.select(
-        "path", "STOCK", "fetched_at", "series",
+        "path", "STOCK", "fetched_at", "series", "_corrupt",
         F.col("series").isNotNull().alias("has_series"),
     ).withColumns({
         "_missing": F.coalesce(missing, F.lit(False)),
@@ -78,9 +83,10 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         "_bad_date": F.coalesce(bad_date, F.lit(False)),
     }).select(
         "path", "STOCK", "fetched_at", "has_series", "series",
-        (F.col("_missing") | F.col("_non_numeric") | F.col("_bad_date")).alias("malformed"),
+        (F.col("_corrupt") | F.col("_missing") | F.col("_non_numeric") | F.col("_bad_date")).alias("malformed"),
         F.concat_ws(
             "; ",
+            F.when(F.col("_corrupt"), F.lit("not a JSON object of bars")),
             F.when(F.col("_missing"), F.lit("bar with a missing field")),
             F.when(F.col("_non_numeric"), F.lit("bar with a non-numeric value")),
             F.when(F.col("_bad_date"), F.lit("date key that is not an ISO date")),
