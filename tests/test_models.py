@@ -7,6 +7,7 @@ import statistics
 
 from tests.test_operators import _union_find
 from tickerlake import jobs, tables
+from tickerlake.plans.models import company_clusters, price_direction_model
 
 
 def test_quartiles_within_rank_tolerance(spark, medium_tables):
@@ -95,3 +96,12 @@ def test_clusters_scores_and_direction_are_well_formed(spark, data_dir):
     pred = jobs.price_direction_model(spark, d).collect()
     test = [r for r in pred if r.SPLIT == "test"]
     assert test and all(0.0 <= r.P_UP <= 1.0 for r in pred)
+
+
+def test_one_company_is_one_cluster_and_two_tickers_give_no_repeats(spark, small_tables):
+    indicators = jobs.financial_indicators(spark, small_tables)
+    company = indicators.first().CNPJ
+    found = company_clusters(indicators.where(indicators.CNPJ == company)).collect()
+    assert [(r.CNPJ, r.CLUSTER, r.DISTANCE) for r in found] == [(company, 0, 0.0)]
+    rows = price_direction_model(jobs.company_panel(spark, small_tables)).select("STOCK", "YEAR", "QUARTER")
+    assert rows.count() == rows.distinct().count()

@@ -95,6 +95,8 @@ def company_clusters(indicators: DataFrame, k: int = 4, seed: int = 7) -> DataFr
         *[F.median(c).alias(c) for c in RATIO_COLUMNS], F.count(F.lit(1)).alias("N_FILINGS")))
     fills = per_company.agg(*[F.median(c).alias(c) for c in RATIO_COLUMNS]).first()
     filled = per_company.fillna({c: float(fills[c]) if fills[c] is not None else 0.0 for c in RATIO_COLUMNS})
+    if filled.select(*RATIO_COLUMNS).distinct().limit(2).count() < 2:  # one shape, which k-means cannot take
+        return filled.select("CNPJ", "CD_CVM", F.lit(0).alias("CLUSTER"), "N_FILINGS", *RATIO_COLUMNS, F.lit(0.0).alias("DISTANCE"))
     assembler = VectorAssembler(inputCols=RATIO_COLUMNS, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="CLUSTER")
