@@ -20,7 +20,6 @@ SERIES_SCHEMA = T.StructType([
     T.StructField(SERIES_KEY, T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType())), True),
     T.StructField("_corrupt_record", T.StringType(), True),
 ])
-NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 VOLUME_FIELD = "6. volume"
 
@@ -58,7 +57,8 @@ def _non_numeric(bar: Column) -> Column:
     cond = None
     for field, column in BAR_FIELDS:
         v = bar[field]
-        c = v.isNotNull() & (~v.rlike(NUMBER) | v.try_cast(_field_type(column)).isNull())
+        n = v.try_cast(_field_type(column))
+        c = v.isNotNull() & ~F.coalesce(F.abs(n) < float("inf"), F.lit(False))  # NaN is above every number
         cond = c if cond is None else cond | c
     return cond
 
