@@ -6,7 +6,7 @@ import pytest
 
 from tests.helpers import assert_same
 from tickerlake import jobs
-from tickerlake.plans import analytics, filings, panel, pipelines, prices
+from tickerlake.plans import analytics, filings, investing, panel, pipelines, prices, profiles
 from tickerlake.sources import archives, lake, listings
 from tickerlake.streaming import jobs as streams
 
@@ -73,6 +73,11 @@ CASES = [
     ("quarterly_price_returns", jobs.quarterly_price_returns, panel.QUARTERLY_PRICE_RETURNS_SQL),
     ("panel_coverage", jobs.panel_coverage, panel.PANEL_COVERAGE_SQL),
     ("dividend_yield", jobs.dividend_yield, prices.DIVIDEND_YIELD_SQL),
+    ("recovered_indicators", jobs.recovered_indicators, panel.RECOVERED_INDICATORS_SQL),
+    ("company_profiles", jobs.company_profiles, profiles.COMPANY_PROFILES_SQL),
+    ("readjusted_prices", jobs.readjusted_prices, investing.READJUSTED_PRICES_SQL),
+    ("ticker_risk_profile", jobs.ticker_risk_profile, investing.TICKER_RISK_PROFILE_SQL),
+    ("value_backtest", jobs.value_backtest, investing.VALUE_BACKTEST_SQL),
 ]
 
 
@@ -85,6 +90,7 @@ ODD_CASES = [c for c in CASES if c[0] in {
     "trusted_accounts", "trusted_tickers", "trusted_shares", "financial_indicators",
     "indicators_with_shares", "price_history_upsert", "company_panel", "restatement_changes",
     "ticker_history", "account_label_variants", "account_tree_rollup", "filing_gaps",
+    "recovered_indicators", "company_profiles", "ticker_risk_profile", "value_backtest",
 }]
 
 

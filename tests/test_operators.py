@@ -162,3 +162,16 @@ def test_results_do_not_depend_on_partition_count(spark, small_tables, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_ranks_inside_a_group_that_spans_many_ranges(spark):
+    from pyspark.sql import functions as F
+
+    from tickerlake.operators.rank import rank_within
+
+    rows = spark.range(5000).select(F.when(F.col("id") % 3 > 0, "hot").otherwise("cold").alias("g"), (F.col("id") * 7919 % 5000).alias("v"))
+    found = rank_within(rows.repartition(8), ["g"], [F.desc("v")]).collect()
+    for g in ("hot", "cold"):
+        group = sorted((r for r in found if r.g == g), key=lambda r: -r.v)
+        assert [r.RANK for r in group] == list(range(1, len(group) + 1))
+        assert {r.SIZE for r in group} == {len(group)}

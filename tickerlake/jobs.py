@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake import schemas, tables
-from tickerlake.plans import analytics, filings, models, panel, pipelines, prices
+from tickerlake.plans import analytics, filings, investing, models, panel, pipelines, prices, profiles
 from tickerlake.session import lake_root, reliable_checkpoint, scratch_dir
 from tickerlake.sources import archives as archive_source
 from tickerlake.sources import lake, listings
@@ -532,3 +532,37 @@ def lake_company_panel(spark: SparkSession, d: str) -> DataFrame:
 def dividend_yield(spark: SparkSession, d: str) -> DataFrame:
     """Trailing four-quarter dividends over the quarter's median close, per ticker."""
     return prices.dividend_yield(price_history_upsert(spark, d))
+
+
+def recovered_indicators(spark: SparkSession, d: str) -> DataFrame:
+    """The indicators, with net income and equity filled in where a company words the line differently."""
+    accounts = reliable_checkpoint(trusted_accounts(spark, d))
+    return panel.recovered_indicators(panel.financial_indicators(accounts), accounts)
+
+
+def company_profiles(spark: SparkSession, d: str) -> DataFrame:
+    """One JSON document per active company: name, tickers, quarterly figures and latest closes."""
+    accounts = trusted_accounts(spark, d)
+    active = reliable_checkpoint(filings.active_companies(accounts, trusted_tickers(spark, d)))
+    with_shares = panel.indicators_with_shares(panel.financial_indicators(accounts), trusted_shares(spark, d))
+    found = profiles.company_profiles(_statements(spark, d), active, with_shares, prices.trusted_prices(_payloads(spark, d), active))
+    return profiles.publish(found, f"{scratch_dir(spark, 'company-profiles')}/profiles")
+
+
+# ---- holding shares ----------------------------------------------------------
+
+def readjusted_prices(spark: SparkSession, d: str) -> DataFrame:
+    """Closes of the merged history made comparable across dividends, splits and fetches."""
+    return investing.readjusted_prices(prices.price_history_upsert(_payloads(spark, d)))
+
+
+def ticker_risk_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Yearly volatility, beta against the whole market and deepest fall of each ticker."""
+    return investing.ticker_risk_profile(readjusted_prices(spark, d))
+
+
+def value_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """Growth of shares held for a quarter, grouped by earnings yield at purchase."""
+    accounts = trusted_accounts(spark, d)
+    active = reliable_checkpoint(filings.active_companies(accounts, trusted_tickers(spark, d)))
+    return investing.value_backtest(panel.financial_indicators(accounts), active, trusted_shares(spark, d), readjusted_prices(spark, d))

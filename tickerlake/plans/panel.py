@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.calendar import year_quarter
-from tickerlake.functions.text import normalize_label
+from tickerlake.functions.text import EDGE_SPACE_PATTERN, normalize_label
 from tickerlake.operators.fill import backward_fill, fill_both_ways, forward_fill
 from tickerlake.operators.pivot import pivot_exact
 from tickerlake.operators.tagging import Rule, tag_rows
@@ -69,6 +69,36 @@ def financial_indicators(accounts: DataFrame, rules=INDICATOR_RULES, on_conflict
     return pivot_indicators(tagged, on_conflict=on_conflict)
 
 
+# How a label that the rules miss must begin, after normalisation; accents may be
+# composed or follow their letter, and no further accent may change the last letter.
+RECOVERY_LABELS = {
+    "LUCRO": ("dre", r"^lucro(?!\p{M})"),
+    "PATRIMONIO_LIQUIDO": ("bpp", r"^patrim(?:\x{F4}|o\x{302})nio l(?:\x{ED}|i\x{301})quido(?!\p{M})"),
+}
+
+
+def recovered_indicators(indicators: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Indicators with net income and equity filled where a company words the line its own way.
+
+    A line counts when its code carries the indicator at any company and its label
+    begins alike; a cell is filled only if such lines agree on one value.  RECOVERED
+    names the filled cells.
+    """
+    codes = tag_accounts_by_label(accounts).select("CONTA", "CD_CONTA").distinct()
+    label = normalize_label("DS_CONTA")
+    tag = F.coalesce(*[F.when((F.col("statement") == statement) & label.rlike(start), F.lit(name))
+                       for name, (statement, start) in RECOVERY_LABELS.items()])
+    lines = accounts.withColumn("CONTA", tag).where(F.col("CONTA").isNotNull()).join(codes, ["CONTA", "CD_CONTA"], "left_semi")
+    cells = [F.when(F.min(v) == F.max(v), F.min(v)).alias(f"_{name}")
+             for name in RECOVERY_LABELS for v in [F.when(F.col("CONTA") == name, F.col("VL_CONTA"))]]
+    joined = indicators.join(lines.groupBy(*INDICATOR_KEY).agg(*cells), INDICATOR_KEY, "left")
+    filled = F.array_compact(F.array(*[
+        F.when(F.col(name).isNull() & F.col(f"_{name}").isNotNull(), F.lit(name)) for name in RECOVERY_LABELS]))
+    return joined.select(*INDICATOR_KEY, *[
+        F.coalesce(name, f"_{name}").alias(name) if name in RECOVERY_LABELS else F.col(name) for name in INDICATORS
+    ], filled.alias("RECOVERED"))
+
+
 def _quarter_columns(df: DataFrame) -> DataFrame:
     y, q = year_quarter("DT_REFER")
     return df.withColumn("QUARTER", q).withColumn("YEAR", y)
@@ -190,8 +220,6 @@ def _rule_values_sql(rules) -> str:
 
 
 def _tagged_cte(name: str, rules) -> str:
-    from tickerlake.functions.text import EDGE_SPACE_PATTERN as P
-
     return f"""
 {name} AS (
   SELECT DISTINCT a.*, r.CONTA
@@ -201,7 +229,7 @@ def _tagged_cte(name: str, rules) -> str:
   ) r(CONTA, rule_statement, rule_column, rule_value)
     ON a.statement = r.rule_statement
    AND lower(regexp_replace(CASE WHEN r.rule_column = 'CD_CONTA' THEN a.CD_CONTA ELSE a.DS_CONTA END,
-                            '{P}', '', 'g')) = r.rule_value
+                            '{EDGE_SPACE_PATTERN}', '', 'g')) = r.rule_value
 )"""
 
 
@@ -259,6 +287,28 @@ FORWARD_FILL_SHARES_SQL = "WITH " + SHARES_CHAIN_CTE + f"\nSELECT {_SHARE_COLS}
 BACKWARD_FILL_SHARES_SQL = "WITH " + SHARES_CHAIN_CTE + f"\nSELECT {_SHARE_COLS} FROM indicators_with_shares"
 INDICATORS_WITH_SHARES_SQL = BACKWARD_FILL_SHARES_SQL
 
+RECOVERED_INDICATORS_SQL = "WITH " + FINANCIAL_INDICATORS_CTE + f""",
+candidates AS (
+  SELECT DISTINCT t.CONTA, a.DT_REFER, a.CNPJ, a.CD_CVM, a.VL_CONTA
+  FROM trusted_accounts a JOIN tagged t ON a.CD_CONTA = t.CD_CONTA
+   AND ((t.CONTA = 'LUCRO' AND a.statement = 'dre'
+         AND starts_with(lower(regexp_replace(nfc_normalize(a.DS_CONTA), '{EDGE_SPACE_PATTERN}', '', 'g')), 'lucro'))
+     OR (t.CONTA = 'PATRIMONIO_LIQUIDO' AND a.statement = 'bpp'
+         AND starts_with(lower(regexp_replace(nfc_normalize(a.DS_CONTA), '{EDGE_SPACE_PATTERN}', '', 'g')), 'patrimônio líquido')))
+  WHERE a.VL_CONTA IS NOT NULL
+),
+single AS (
+  SELECT CONTA, DT_REFER, CNPJ, CD_CVM, max(VL_CONTA) AS v FROM candidates
+  GROUP BY ALL HAVING count(*) = 1
+)
+SELECT f.* REPLACE (coalesce(LUCRO, l.v) AS LUCRO, coalesce(PATRIMONIO_LIQUIDO, e.v) AS PATRIMONIO_LIQUIDO),
+       list_filter([CASE WHEN LUCRO IS NULL AND l.v IS NOT NULL THEN 'LUCRO' END,
+                    CASE WHEN PATRIMONIO_LIQUIDO IS NULL AND e.v IS NOT NULL THEN 'PATRIMONIO_LIQUIDO' END],
+                   lambda x: x IS NOT NULL) AS RECOVERED
+FROM financial_indicators f
+LEFT JOIN single l ON l.CONTA = 'LUCRO' AND (l.DT_REFER, l.CNPJ, l.CD_CVM) = (f.DT_REFER, f.CNPJ, f.CD_CVM)
+LEFT JOIN single e ON e.CONTA = 'PATRIMONIO_LIQUIDO' AND (e.DT_REFER, e.CNPJ, e.CD_CVM) = (f.DT_REFER, f.CNPJ, f.CD_CVM)"""
+
 BALANCE_SHEET_IDENTITY_CHECK_SQL = "WITH " + FINANCIAL_INDICATORS_CTE + """
 SELECT CNPJ, CD_CVM, DT_REFER, ATIVO_TOTAL, PASSIVO_TOTAL, ATIVO_TOTAL - PASSIVO_TOTAL AS DIFF
 FROM financial_indicators
