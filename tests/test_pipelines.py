@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import io
+import json
 import os
+import zipfile
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import bag
-from tickerlake import jobs, tables
+from tickerlake import jobs, schemas, tables
 from tickerlake.plans import filings, pipelines
 from tickerlake.sources import lake
+from tickerlake.sources import payloads as payload_source
 from tickerlake.streaming import jobs as streams
 
 
@@ -55,7 +60,7 @@ def test_incremental_merge_is_idempotent(spark, small_tables, scratch):
     batches = sorted(r.path.split("/")[-2] for r in arch.select("path").collect())
     for b in sorted(set(batches)):
         pipelines.filings_incremental_merge(spark, one_by_one, st, arch.where(arch.path.contains(f"/{b}/")))
-    merged = lake.VersionedTable(spark, one_by_one).read().select(*st.columns)
+    merged = pipelines.statement_table(spark, one_by_one).read().select(*st.columns)
     assert bag(merged.collect()) == first
 
 
@@ -115,3 +120,79 @@ def test_a_filled_lake_takes_new_archives_only_when_asked(spark, small_tables, s
     pipelines.reports_lake_load(spark, root, statements, securities, capital, archives, overwrite=True)
     pipelines.reports_lake_load(spark, fresh, statements, securities, capital, archives)
     assert _zone_tables(spark, root) == _zone_tables(spark, fresh) != before
+
+
+def _archive(day: int, value: str, *more: str):
+    """A landed statement archive made up for the test: one line with ``value``, then ``more`` lines."""
+    text = "\n".join(["CNPJ_CIA;DT_REFER;CD_CVM;CD_CONTA;VL_CONTA", f"C1;2025-03-31;1;3.01;{value}", *more])
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as z:
+        for report in ("BPA", "BPP", "DRE"):
+            z.writestr(f"itr_cia_aberta_{report}_con_2025.csv", text if report == "DRE" else text.splitlines()[0])
+    return f"landing/{day}/itr_cia_aberta_2025.zip", dt.datetime(2025, 5, day), packed.getvalue()
+
+
+def _seed(spark):
+    row = dict.fromkeys(schemas.STATEMENTS.fieldNames()) | {
+        "source_member": "itr_cia_aberta_DRE_con_2025.csv", "CNPJ_CIA": "C1", "DT_REFER": dt.date(2025, 3, 31), "CD_CVM": 1,
+        "CD_CONTA": "3.01", "VL_CONTA": 1.0}
+    old = row | {"source_member": "itr_cia_aberta_DRE_con_2024.csv"}
+    return spark.createDataFrame([tuple(row.values()), tuple(old.values())], schemas.STATEMENTS)
+
+
+def _archives(spark, *rows):
+    return spark.createDataFrame(list(rows), streams.ARCHIVE_SCHEMA)
+
+
+def test_the_latest_archive_wins_and_unreadable_lines_stay(spark, scratch):
+    first, second = _archive(2, "20", "C1;no date;1;3.02;5"), _archive(1, "10", "C1;2025-03-31;x;3.03;5")
+    for archive in (first, second, first):
+        merged = pipelines.filings_incremental_merge(spark, f"{scratch}/t", _seed(spark), _archives(spark, archive))
+    assert sorted((r.source_member[-8:-4], r.VL_CONTA) for r in merged.collect()) == [("2024", 1.0), ("2025", 20.0)]
+    table = pipelines.statement_table(spark, f"{scratch}/t")
+    unreadable = table.aside("unreadable", pipelines.UNREADABLE_LINE).collect()
+    assert sorted(r.line for r in unreadable) == ["C1;2025-03-31;x;3.03;5", "C1;no date;1;3.02;5"]
+
+
+def test_a_merge_that_stopped_half_way_is_not_seen(spark, scratch):
+    table = pipelines.statement_table(spark, f"{scratch}/t")
+    before = bag(pipelines.filings_incremental_merge(spark, f"{scratch}/t", _seed(spark), _archives(spark, _archive(1, "10"))).collect())
+
+    def fail(current, incoming):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        table.merge(table.read(), table.read().select("source_member"), fail, {})
+    table.read().limit(1).write.parquet(f"{scratch}/t/unreadable/merge=2")
+    assert bag(table.read().select(*schemas.STATEMENTS.fieldNames()).collect()) == before
+    assert table.aside("unreadable", pipelines.UNREADABLE_LINE).count() == 0
+
+
+def test_archives_arriving_as_a_stream_give_the_batch_result(spark, scratch):
+    landed = [_archive(1, "10"), _archive(3, "30", "C2;;1;3.01;5"), _archive(2, "20", "C2;2025-03-31;1;3.01;7")]
+    expected = pipelines.filings_incremental_merge(spark, f"{scratch}/batch", _seed(spark), _archives(spark, *landed))
+    for n, archive in enumerate(landed):  # each start goes on from the checkpoint
+        _archives(spark, archive).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        streams.archive_stream_ingest(spark, f"{scratch}/landing", f"{scratch}/stream", f"{scratch}/ckpt", _seed(spark))
+    table = pipelines.statement_table(spark, f"{scratch}/stream")
+    assert bag(table.read().select(*expected.columns).collect()) == bag(expected.collect())
+    assert [r.line for r in table.aside("unreadable", pipelines.UNREADABLE_LINE).collect()] == ["C2;;1;3.01;5"]
+
+
+def _payload(ticker: str, day: int, *closes: str):
+    bars = {f"2024-01-{n:02d}": {f: c for f, _ in schemas.BAR_FIELDS} for n, c in enumerate(closes, 1)}
+    return f"landing/{day}/stock_price_{ticker}.json", dt.datetime(2024, 2, day), json.dumps({schemas.SERIES_KEY: bars})
+
+
+def test_a_new_payload_rewrites_only_its_ticker(spark, scratch):
+    first = [_payload("aaaa3", 2, "1", "2"), _payload("BBBB4", 2, "5"), _payload("BBBB4", 3, "6", "n/a")]
+    late = [_payload("AAAA3", 1, "7", "8", "9")]
+    table = pipelines.price_table(spark, f"{scratch}/t")
+    pipelines.price_history_upsert(spark, f"{scratch}/t", spark.createDataFrame(first, streams.PAYLOAD_SCHEMA))
+    assert table.state() == (1, {"AAAA3": 0, "BBBB4": 0})
+    both = spark.createDataFrame(first + late, streams.PAYLOAD_SCHEMA)
+    got = pipelines.price_history_upsert(spark, f"{scratch}/t", both)
+    assert table.state() == (2, {"AAAA3": 1, "BBBB4": 0})
+    assert sorted((r.STOCK, r.date.day, r.close) for r in got.collect()) == [
+        ("AAAA3", 1, 1.0), ("AAAA3", 2, 2.0), ("AAAA3", 3, 9.0), ("BBBB4", 1, 5.0)]
+    assert [r.path for r in table.aside("quarantine", payload_source.QUARANTINE).collect()] == [first[2][0]]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake import schemas, tables
 from tickerlake.plans import analytics, filings, investing, models, panel, pipelines, prices, profiles
-from tickerlake.session import lake_root, reliable_checkpoint, scratch_dir
+from tickerlake.session import lake_root, reliable_checkpoint, scratch_dir, stream_dir
 from tickerlake.sources import archives as archive_source
 from tickerlake.sources import lake, listings
 from tickerlake.sources import payloads as payload_source
@@ -194,8 +194,8 @@ def trusted_prices(spark: SparkSession, d: str) -> DataFrame:
 
 
 def price_history_upsert(spark: SparkSession, d: str) -> DataFrame:
-    """One merged daily history per ticker, the newest fetch winning per date."""
-    return prices.price_history_upsert(_payloads(spark, d))
+    """The stored daily history per ticker, brought up to date; the newest fetch wins per date."""
+    return pipelines.price_history_upsert(spark, lake.table_path(lake_root(spark), "raw", "price_history"), _payloads(spark, d))
 
 
 def quarterly_median_price(spark: SparkSession, d: str) -> DataFrame:
@@ -205,17 +205,17 @@ def quarterly_median_price(spark: SparkSession, d: str) -> DataFrame:
 
 def approx_quarterly_price_quantiles(spark: SparkSession, d: str) -> DataFrame:
     """Approximate quartiles of adjusted close per ticker and labelled quarter."""
-    return prices.approx_quarterly_price_quantiles(price_history_upsert(spark, d))
+    return prices.approx_quarterly_price_quantiles(prices.merged_history(_payloads(spark, d)))
 
 
 def daily_returns(spark: SparkSession, d: str) -> DataFrame:
     """Daily adjusted-close return per ticker over the merged history."""
-    return prices.daily_returns(price_history_upsert(spark, d))
+    return prices.daily_returns(prices.merged_history(_payloads(spark, d)))
 
 
 def corporate_action_events(spark: SparkSession, d: str) -> DataFrame:
     """Dividend and split days per ticker from the merged history."""
-    return prices.corporate_action_events(price_history_upsert(spark, d))
+    return prices.corporate_action_events(prices.merged_history(_payloads(spark, d)))
 
 
 # ---- the panel -------------------------------------------------------------
@@ -454,14 +454,14 @@ def _table_file(d: str, name: str) -> str:
 def statement_stream_latest(spark: SparkSession, d: str) -> DataFrame:
     """Run the statement stream over the landed raw statements and return the
     current trusted table."""
-    base = scratch_dir(spark, "statement-stream")
+    base = stream_dir(spark, "statement-stream")
     streams.statement_stream_latest(spark, _table_file(d, tables.STATEMENTS), f"{base}/changes", f"{base}/ckpt")
     return streams.current_trusted_statements(spark, f"{base}/changes")
 
 
 def price_payload_stream(spark: SparkSession, d: str) -> DataFrame:
     """The merged price history kept by a stream over the landed payload files."""
-    base = scratch_dir(spark, "payload-stream")
+    base = stream_dir(spark, "payload-stream")
     streams.price_payload_stream(spark, _table_file(d, tables.PAYLOADS), f"{base}/changes",
                                  f"{base}/quarantine", f"{base}/ckpt")
     return streams.current_price_history(spark, f"{base}/changes")
@@ -469,14 +469,15 @@ def price_payload_stream(spark: SparkSession, d: str) -> DataFrame:
 
 def archive_stream_ingest(spark: SparkSession, d: str) -> DataFrame:
     """Landed archives ingested by a stream and merged into the raw statements."""
-    base = scratch_dir(spark, "archive-stream")
-    streams.archive_stream_ingest(spark, _table_file(d, tables.ARCHIVES), f"{base}/changes", f"{base}/ckpt")
-    return streams.merged_statements(spark, _statements(spark, d), f"{base}/changes")
+    base = stream_dir(spark, "archive-stream")
+    streams.archive_stream_ingest(spark, _table_file(d, tables.ARCHIVES), f"{base}/table", f"{base}/ckpt",
+                                  _statements(spark, d))
+    return pipelines.statement_table(spark, f"{base}/table").read().select(*schemas.STATEMENTS.fieldNames())
 
 
 def payload_arrival_counts(spark: SparkSession, d: str) -> DataFrame:
     """Payloads, tickers and series-less notices per fetch day, as a windowed stream."""
-    base = scratch_dir(spark, "arrival-counts")
+    base = stream_dir(spark, "arrival-counts")
     streams.payload_arrival_counts(spark, _table_file(d, tables.PAYLOADS), f"{base}/changes", f"{base}/ckpt")
     return streams.current_arrival_counts(spark, f"{base}/changes")
 
@@ -531,7 +532,7 @@ def lake_company_panel(spark: SparkSession, d: str) -> DataFrame:
 
 def dividend_yield(spark: SparkSession, d: str) -> DataFrame:
     """Trailing four-quarter dividends over the quarter's median close, per ticker."""
-    return prices.dividend_yield(price_history_upsert(spark, d))
+    return prices.dividend_yield(prices.merged_history(_payloads(spark, d)))
 
 
 def recovered_indicators(spark: SparkSession, d: str) -> DataFrame:
@@ -553,7 +554,7 @@ def company_profiles(spark: SparkSession, d: str) -> DataFrame:
 
 def readjusted_prices(spark: SparkSession, d: str) -> DataFrame:
     """Closes of the merged history made comparable across dividends, splits and fetches."""
-    return investing.readjusted_prices(prices.price_history_upsert(_payloads(spark, d)))
+    return investing.readjusted_prices(prices.merged_history(_payloads(spark, d)))
 
 
 def ticker_risk_profile(spark: SparkSession, d: str) -> DataFrame:

@@ -13,8 +13,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerlake import schemas
+from tickerlake.functions.text import ticker_from_path
 from tickerlake.operators.latest import latest_per_key
 from tickerlake.plans import filings, prices
 from tickerlake.sources import archives as archive_source
@@ -173,57 +175,78 @@ LINE_IDENTITY = ["source_member", "CNPJ_CIA", "DT_REFER", "VERSAO", "ORDEM_EXERC
 REQUIRED_STATEMENT_FIELDS = ["CNPJ_CIA", "DT_REFER", "CD_CONTA", "CD_CVM"]
 
 
+# Where a merged statement line comes from; null for lines of the table it started from.
+LINE_SOURCE = T.StructType([T.StructField("_path", T.StringType()), T.StructField("_modified", T.TimestampNTZType())])
+ARCHIVE_KEY = T.StructType([T.StructField("path", T.StringType()), T.StructField("modified", T.TimestampNTZType())])
+UNREADABLE_LINE = T.StructType([*ARCHIVE_KEY.fields, T.StructField("source_member", T.StringType()),
+                                T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())])
+PAYLOAD_KEY = T.StructType([T.StructField("path", T.StringType()), T.StructField("fetched_at", T.TimestampNTZType())])
+
+
 def archive_statement_lines(archives: DataFrame) -> DataFrame:
     """Typed rows of every BPA, BPP and DRE member (consolidated and individual)
     of every itr archive, with the archive's modified time and path."""
     itr = archive_source.select_archives(archives, "itr")
     lines = archive_source.member_lines(itr, ["_BPA_", "_BPP_", "_DRE_"], "itr", every_member=True,
-                                        split_fields=True)
-    parsed = archive_source.parse_member_lines(lines, schemas.STATEMENTS, keep_line=True)
-    meta = itr.select("path", "modified")
-    return parsed.join(meta, "path")
+                                        columns=schemas.STATEMENTS.fieldNames())
+    return archive_source.parse_member_lines(lines, schemas.STATEMENTS, keep_line=True)
 
 
 def merge_statement_lines(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """One row per filed-line identity: an archive line beats the table's, and
-    among archives the latest modified (then greatest path) wins.
+    among archives the latest modified (then greatest path) wins."""
+    rest = [c for c in schemas.STATEMENTS.fieldNames() if c not in LINE_IDENTITY]
+    return latest_per_key(current.unionByName(incoming), LINE_IDENTITY, ["_modified", "_path"], rest)
 
-    ``current`` may carry ``_src_modified``/``_src_path`` from earlier merges;
-    rows without them rank below any archive line.
-    """
-    cols = schemas.STATEMENTS.fieldNames()
-    if "_src_modified" not in current.columns:
-        current = current.withColumn("_src_modified", F.lit(None).cast("timestamp_ntz")) \
-                         .withColumn("_src_path", F.lit(None).cast("string"))
-    cur = current.select(*cols, "_src_modified", "_src_path")
-    inc = incoming.select(*cols, F.col("modified").alias("_src_modified"), F.col("path").alias("_src_path"))
-    rest = [c for c in cols if c not in LINE_IDENTITY]
-    return latest_per_key(cur.unionByName(inc), LINE_IDENTITY, ["_src_modified", "_src_path"], rest)
+
+def statement_table(spark: SparkSession, path: str) -> lake.MergedTable:
+    """The merged statements at ``path``; lines that could not be read are set aside as ``unreadable``."""
+    return lake.MergedTable(spark, path, T.StructType([*schemas.STATEMENTS.fields, *LINE_SOURCE.fields]), "source_member")
 
 
 def filings_incremental_merge(spark: SparkSession, table_path: str, seed: DataFrame,
                               archives: DataFrame) -> DataFrame:
     """Merge landed itr archives into the raw statement table at ``table_path``.
 
-    The table starts from ``seed`` the first time.  Lines whose identity fields
-    do not parse are set aside in ``<table_path>/_unreadable`` with their text.
-    Rerunning with the same archives changes nothing.
+    The table starts from ``seed`` the first time.  Archives merged before are
+    skipped, and only the members that new ones hold are rewritten.  Lines whose
+    identity fields do not parse are set aside with their text.
     """
-    table = lake.VersionedTable(spark, table_path)
-    current = table.read()
-    if current is None:
-        current = seed
-    lines = archive_statement_lines(archives)
-    bad = F.lit(False)
+    table = statement_table(spark, table_path)
+    new = archives.join(table.aside("archives", ARCHIVE_KEY), ARCHIVE_KEY.fieldNames(), "left_anti")
+    readable = F.lit(True)
     for c in REQUIRED_STATEMENT_FIELDS:
-        bad = bad | F.col(c).isNull()
-    # The unzipped lines feed two writes; checkpoint them so archives are unzipped once.
-    lines = reliable_checkpoint(lines.withColumn("_bad", bad))
-    (lines.where("_bad").select("path", "source_member", "line_no", "line")
-     .write.mode("overwrite").parquet(f"{table_path}/_unreadable"))
-    merged = merge_statement_lines(current, lines.where(~F.col("_bad")))
-    stored = table.commit(merged)
-    return stored.select(*schemas.STATEMENTS.fieldNames())
+        readable = readable & F.col(c).isNotNull()
+    # The unzipped lines feed several writes; checkpoint them so archives are unzipped once.
+    lines = reliable_checkpoint(archive_statement_lines(new).withColumn("_readable", readable))
+    cols = schemas.STATEMENTS.fieldNames()
+    incoming = lines.where("_readable").select(*cols, F.col("path").alias("_path"), F.col("modified").alias("_modified"))
+    if table.state()[0] == 0:
+        incoming = incoming.unionByName(seed.select(*cols), allowMissingColumns=True)
+    table.merge(incoming, incoming.select("source_member"), merge_statement_lines, {
+        "unreadable": lines.where("NOT _readable").select(*UNREADABLE_LINE.fieldNames()),
+        "archives": new.select(*ARCHIVE_KEY.fieldNames()),
+    })
+    return table.read().select(*cols)
+
+
+def price_table(spark: SparkSession, path: str) -> lake.MergedTable:
+    """The merged daily history at ``path``; malformed payloads are set aside as ``quarantine``."""
+    return lake.MergedTable(spark, path, schemas.PRICE_HISTORY, "STOCK")
+
+
+def price_history_upsert(spark: SparkSession, table_path: str, payloads: DataFrame) -> DataFrame:
+    """Merge landed payloads into the stored daily history at ``table_path``.
+
+    Payloads merged before are skipped, and only the tickers of new ones are rewritten.
+    """
+    table = price_table(spark, table_path)
+    new = payloads.join(table.aside("payloads", PAYLOAD_KEY), PAYLOAD_KEY.fieldNames(), "left_anti")
+    parsed = payload_source.parse_payloads(new)
+    table.merge(prices.payload_history(parsed), new.select(ticker_from_path("path")), prices.merge_history, {
+        "quarantine": payload_source.quarantine(parsed), "payloads": new.select(*PAYLOAD_KEY.fieldNames()),
+    })
+    return table.read().select(*schemas.PRICE_COLUMNS, "fetched_at")
 
 
 # ---- the same queries in DuckDB SQL, over views named after the input tables ----

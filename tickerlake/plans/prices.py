@@ -42,20 +42,25 @@ def trusted_prices(payloads: DataFrame, active: DataFrame, min_year: int = MIN_Y
     return min_year_filter(newest_payload_bars(parsed), min_year).select(*PRICE_COLUMNS)
 
 
-def raw_price_zone(payloads: DataFrame) -> DataFrame:
-    """What the raw per-ticker zone holds after applying payloads in fetch
-    order: each ticker's newest well-formed payload, all dates."""
-    return newest_payload_bars(parse_payloads(payloads)).select(*PRICE_COLUMNS)
+def payload_history(parsed: DataFrame) -> DataFrame:
+    """Every bar of the well-formed payloads whose path names a ticker, with the payload it is from."""
+    bars = explode_bars(parsed).where(F.col("STOCK").isNotNull())
+    return bars.select(*PRICE_COLUMNS, "fetched_at", "path")
 
 
-def price_history_upsert(payloads: DataFrame) -> DataFrame:
+def _newest_bars(bars: DataFrame) -> DataFrame:
+    return latest_per_key(bars, ["STOCK", "date"], ["fetched_at", "path"], carry=BAR_COLUMNS)
+
+
+def merge_history(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """One bar per ticker and date, from the payload fetched last (ties greatest path)."""
+    return _newest_bars(current.unionByName(incoming))
+
+
+def merged_history(payloads: DataFrame) -> DataFrame:
     """One row per (STOCK, date) over all well-formed payloads, from the payload
     with the latest fetched_at holding that date (ties greatest path)."""
-    bars = explode_bars(parse_payloads(payloads)).where(F.col("STOCK").isNotNull())
-    kept = latest_per_key(
-        bars, ["STOCK", "date"], ["fetched_at", "path"], carry=["fetched_at", "path", *BAR_COLUMNS]
-    )
-    return kept.select(*PRICE_COLUMNS, "fetched_at")
+    return _newest_bars(payload_history(parse_payloads(payloads))).select(*PRICE_COLUMNS, "fetched_at")
 
 
 def label_next_quarter(bars: DataFrame) -> DataFrame:

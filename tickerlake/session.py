@@ -63,6 +63,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/tickerlake-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stream_dir(spark: SparkSession, name: str) -> str:
+    """Where a stream keeps its tables and checkpoint.
+
+    Under the configured lake root, so that a stream started again goes on where it
+    stopped; without one, a fresh folder.
+    """
+    root = spark.conf.get(LAKE_ROOT_CONF, None)
+    return f"{root.rstrip('/')}/streams/{name}" if root else scratch_dir(spark, name)
+
+
 def reliable_checkpoint(df):
     """Cut lineage by writing ``df`` to the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)

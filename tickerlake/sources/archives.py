@@ -3,9 +3,8 @@
 Unzipping is the one step Spark cannot express, so it runs in ``mapInArrow``:
 each archive's chosen members are streamed line by line and emitted in Arrow
 batches of bounded size.  The same pass splits each line into fields with the
-C ``csv`` module (cheaper there than a per-row JVM CSV parser); matching fields
-to columns by header name and typing cells are JVM-side array lookups and
-casts.  The worker function is built in a closure so it ships by value.
+C ``csv`` module (cheaper there than a per-row JVM CSV parser) and sends on the
+fields of the wanted columns, matched by header name; cells are typed JVM-side.  The worker function is built in a closure so it ships by value.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ LINE_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType()),
 ])
 FIELD_SCHEMA = T.StructType(LINE_SCHEMA.fields + [
-    T.StructField("fields", T.ArrayType(T.StringType())), T.StructField("header", T.ArrayType(T.StringType())),
+    T.StructField("modified", T.TimestampNTZType()), T.StructField("fields", T.ArrayType(T.StringType())),
 ])
 # Document kinds whose statement members come consolidated and individual.
 STATEMENT_KINDS = ("itr", "dfp")
@@ -57,20 +56,21 @@ def landing_archive_select(archives: DataFrame, kind: str, year: str | int = "al
 
 
 def _lines_fn(reports: Sequence[str], need_consolidated: bool, every_member: bool, batch_lines: int,
-              split_fields: bool):
+              columns: Sequence[str] | None, keep_line: bool):
     wanted = [r.upper() for r in reports]
 
     def run(batches):
         import csv
         import io
+        import sys
         import zipfile
 
         import pyarrow as pa
 
         csv.field_size_limit(2**31 - 1)
-        names = ["path", "member", "line_no", "line"] + (["fields", "header"] if split_fields else [])
+        names = ["path", "member", "line_no", "line"] + (["modified", "fields"] if columns else [])
         types = [pa.string(), pa.string(), pa.int64(), pa.string()] + (
-            [pa.list_(pa.string()), pa.list_(pa.string())] if split_fields else [])
+            [pa.timestamp("us"), pa.list_(pa.string())] if columns else [])
         schema = pa.schema(list(zip(names, types)))
         out = {n: [] for n in names}
 
@@ -88,6 +88,7 @@ def _lines_fn(reports: Sequence[str], need_consolidated: bool, every_member: boo
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
+            modified = batch.column("modified").to_pylist() if columns else None
             for i, path in enumerate(paths):
                 with zipfile.ZipFile(io.BytesIO(contents[i].as_py())) as zf:
                     members = [m for m in zf.infolist() if not m.is_dir()
@@ -106,7 +107,7 @@ def _lines_fn(reports: Sequence[str], need_consolidated: bool, every_member: boo
                                 chosen.append(first)
                     for m in chosen:
                         with zf.open(m) as fh:
-                            header = None
+                            places = None
                             for no, raw in enumerate(fh):
                                 line = raw.decode("iso-8859-1")
                                 if line.endswith("\n"):
@@ -116,13 +117,13 @@ def _lines_fn(reports: Sequence[str], need_consolidated: bool, every_member: boo
                                 out["path"].append(path)
                                 out["member"].append(m.filename)
                                 out["line_no"].append(no)
-                                out["line"].append(line)
-                                if split_fields:
+                                out["line"].append(line if keep_line else None)
+                                if columns:
                                     fields = split(line)
                                     if no == 0:
-                                        header = fields
-                                    out["fields"].append(fields)
-                                    out["header"].append(header)
+                                        places = [fields.index(c) if c in fields else sys.maxsize for c in columns]
+                                    out["modified"].append(modified[i])
+                                    out["fields"].append([fields[p] if p < len(fields) else None for p in places])
                                 if len(out["line"]) >= batch_lines:
                                     yield flush()
         if out["line"]:
@@ -133,12 +134,12 @@ def _lines_fn(reports: Sequence[str], need_consolidated: bool, every_member: boo
 
 def member_lines(
     archives: DataFrame, reports: str | Sequence[str], kind: str,
-    every_member: bool = False, batch_lines: int = 8192, split_fields: bool = False,
+    every_member: bool = False, batch_lines: int = 8192, columns: Sequence[str] | None = None, keep_line: bool = True,
 ) -> DataFrame:
     """Text lines of the chosen member(s) of each archive: path, member, line_no
-    (0 for the header) and line; with ``split_fields`` also the line's fields
-    and the member's header fields, split at ';' outside '"' quotes (a doubled
-    quote standing for one), empty fields as null.
+    (0 for the header) and line; with ``columns`` also the archive's modified time
+    and the fields under those header names, split at ';' outside '"' quotes (a
+    doubled quote standing for one), empty and missing fields as null.
 
     By default, for each report, the first member in archive order whose
     upper-cased name contains it (and '_con_' for statement kinds) is chosen, so
@@ -147,8 +148,10 @@ def member_lines(
     """
     reports = [reports] if isinstance(reports, str) else list(reports)
     fn = _lines_fn(reports, kind.lower() in STATEMENT_KINDS and not every_member, every_member, batch_lines,
-                   split_fields)
-    return archives.select("path", "content").mapInArrow(fn, FIELD_SCHEMA if split_fields else LINE_SCHEMA)
+                   columns, keep_line)
+    if columns:
+        return archives.select("path", "modified", "content").mapInArrow(fn, FIELD_SCHEMA)
+    return archives.select("path", "content").mapInArrow(fn, LINE_SCHEMA)
 
 
 def archive_member_extract(archives: DataFrame, kind: str, report: str) -> DataFrame:
@@ -156,8 +159,7 @@ def archive_member_extract(archives: DataFrame, kind: str, report: str) -> DataF
 
 
 def parse_member_lines(lines: DataFrame, schema: T.StructType, keep_line: bool = False) -> DataFrame:
-    """Typed rows from split member lines, fields matched to ``schema`` by
-    header name.
+    """Typed rows from member lines whose fields stand in the order of ``schema``.
 
     A column missing from a member's header is null; an empty or unparsable cell
     is null; surplus fields are dropped and short lines padded with nulls.
@@ -165,16 +167,15 @@ def parse_member_lines(lines: DataFrame, schema: T.StructType, keep_line: bool =
     """
     data = lines.where(F.col("line_no") > 0)
     cols = []
-    for f in schema.fields:
+    for place, f in enumerate(schema.fields):
         if f.name == "source_member":
             cols.append(F.col("member").alias("source_member"))
             continue
-        idx = F.array_position("header", f.name).cast("int")
-        cell = F.when((idx > 0) & (idx <= F.size("fields")), F.element_at("fields", idx))
+        cell = F.col("fields")[place]
         if isinstance(f.dataType, T.DateType):  # a year alone is no date
             cell = F.when(cell.rlike(r"^\s*\d{4}-\d{2}-\d{2}\s*$"), cell)
         cols.append(cell.try_cast(f.dataType).alias(f.name))
-    extra = [F.col("path"), F.col("line_no"), F.col("line")] if keep_line else []
+    extra = [F.col(c) for c in ("path", "modified", "line_no", "line")] if keep_line else []
     return data.select(*cols, *extra)
 
 
@@ -194,7 +195,7 @@ def read_filings(
     """The CSV members of one report (or several, read in one pass) of the
     selected archives as raw typed rows, all members unioned, repeats kept."""
     reports = [report] if isinstance(report, str) else list(report)
-    lines = member_lines(select_archives(archives, kind, year), reports, kind, split_fields=True)
+    lines = member_lines(select_archives(archives, kind, year), reports, kind, columns=schema.fieldNames(), keep_line=False)
     out = parse_member_lines(lines, schema)
     for r in reports:
         out = drop_report_columns(out, r)

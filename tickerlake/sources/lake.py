@@ -8,15 +8,15 @@
 * ``ProgressLog`` records each completed table write as an appended row, so a
   restarted load skips finished tables and rewrites only unfinished ones; a
   table without a progress row is never read as complete.
-* ``VersionedTable`` rewrites a table "in place" by writing a new version and
-  appending its number to a log; readers take the highest logged version, so a
-  half-written version is never read.
+* ``MergedTable`` rewrites only the partitions that a merge touches, and readers
+  never see a merge before it is complete.
 * ``export_csv`` writes one readable CSV file with plain-notation numbers.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,10 +54,13 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
-def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
+def _try_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The rows under ``path``, or None if it does not exist."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -82,7 +85,7 @@ class ProgressLog:
 
     def done(self) -> dict[tuple[str, str], str]:
         """The finished tables, each with the fingerprint of the inputs it was last built from."""
-        log = _try_read(self.spark, self.path)
+        log = _try_read(self.spark, self.path, self.SCHEMA)
         if log is None:
             return {}
         last = log.groupBy("zone", "table").agg(F.max_by("inputs", "finished_at").alias("inputs"))
@@ -93,32 +96,67 @@ class ProgressLog:
         self.spark.createDataFrame(row, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
-class VersionedTable:
-    """A table rewritten by whole new versions, committed through a log."""
+class MergedTable:
+    """A table kept current by merges that rewrite only the partitions they touch.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.log_path = f"{self.path}/_versions"
+    Every partition has two slots.  A merge writes a touched partition's new rows to
+    its spare slot and then appends itself to a log; readers take the slots last
+    logged, so a merge stopped half way is never seen and is simply run again.  What a
+    reader got from ``read`` holds until the second merge after it.
+
+    A merge can set further rows aside under a name; they count once it is logged.
+    """
+
+    LOG = T.StructType([
+        T.StructField("merge", T.LongType()), T.StructField("partition", T.StringType()), T.StructField("slot", T.IntegerType()),
+    ])
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition: str):
+        self.spark, self.path, self.schema, self.partition = spark, path.rstrip("/"), schema, partition
 
-    def current_version(self) -> int | None:
-        log = _try_read(self.spark, self.log_path)
+    def state(self) -> tuple[int, dict[str, int]]:
+        """The number of finished merges and the current slot of each partition."""
+        log = _try_read(self.spark, f"{self.path}/_merges", self.LOG)
         if log is None:
-            return None
-        return log.agg(F.max("version")).first()[0]
-
-    def read(self) -> DataFrame | None:
-        v = self.current_version()
-        return None if v is None else self.spark.read.parquet(f"{self.path}/v={v}")
-
-    def commit(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version (it may read the current one) and log it."""
-        v = (self.current_version() or 0) + 1
-        target = f"{self.path}/v={v}"
-        df.write.mode("overwrite").parquet(target)
-        self.spark.createDataFrame([(v, _dt.datetime.now())], "version long, committed_at timestamp_ntz") \
-            .coalesce(1).write.mode("append").parquet(self.log_path)
-        return self.spark.read.parquet(target)
+            return 0, {}
+        last = log.groupBy("partition").agg(F.max_by("slot", "merge").alias("slot"), F.max("merge").alias("merge")).collect()
+        return max((r["merge"] for r in last), default=0), {r["partition"]: r["slot"] for r in last if r["partition"] is not None}
+
+    def _read_slots(self, slots: dict[str, int]) -> DataFrame:
+        if not slots:
+            return self.spark.createDataFrame([], self.schema)
+        stored = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("_slot", T.IntegerType())]))
+        current = [(F.col("_slot") == slot) & F.col(self.partition).isin([k for k, v in slots.items() if v == slot]) for slot in (0, 1)]
+        return stored.parquet(f"{self.path}/rows").where(current[0] | current[1]).select(*self.schema.fieldNames())
+
+    def read(self) -> DataFrame:
+        return self._read_slots(self.state()[1])
+
+    def aside(self, name: str, schema: T.StructType) -> DataFrame:
+        """The rows that finished merges set aside under ``name``."""
+        found = _try_read(self.spark, f"{self.path}/{name}", T.StructType([*schema.fields, T.StructField("merge", T.LongType())]))
+        if found is None:
+            return self.spark.createDataFrame([], schema)
+        return found.where(F.col("merge") <= self.state()[0]).select(*schema.fieldNames())
+
+    def merge(self, incoming: DataFrame, touched: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame],
+              aside: dict[str, DataFrame]) -> None:
+        """Store ``combine(current, incoming)`` for the partitions that ``touched`` names.
+
+        ``combine`` may change rows but must not empty a partition.
+        """
+        number, slots = self.state()
+        names = [r[0] for r in touched.distinct().collect() if r[0] is not None]
+        full = [n for n in names if slots.get(n) == 0]
+        if names:
+            rows = combine(self._read_slots({n: slots[n] for n in names if n in slots}), incoming)
+            (rows.withColumn("_slot", F.when(F.col(self.partition).isin(full), 1).otherwise(0)).hint("rebalance", self.partition)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("_slot", self.partition).parquet(f"{self.path}/rows"))
+        for name, rows in aside.items():
+            rows.write.mode("overwrite").parquet(f"{self.path}/{name}/merge={number + 1}")
+        log = [(number + 1, None, None), *((number + 1, n, int(n in set(full))) for n in names)]
+        self.spark.createDataFrame(log, self.LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/_merges")
 
 
 # Plain notation for doubles: at least one and at most ten decimals, no grouping.

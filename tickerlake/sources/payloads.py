@@ -20,6 +20,10 @@ SERIES_SCHEMA = T.StructType([
     T.StructField(SERIES_KEY, T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType())), True),
     T.StructField("_corrupt_record", T.StringType(), True),
 ])
+QUARANTINE = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("STOCK", T.StringType()),
+    T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("reason", T.StringType()),
+])
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 VOLUME_FIELD = "6. volume"
 
@@ -96,7 +100,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Malformed payloads: path, STOCK, fetched_at, reason."""
-    return parsed.where(F.col("malformed")).select("path", "STOCK", "fetched_at", "reason")
+    return parsed.where(F.col("malformed")).select(*QUARANTINE.fieldNames())
 
 
 def explode_bars(parsed: DataFrame, keep: tuple[str, ...] = ("path", "STOCK", "fetched_at")) -> DataFrame:

@@ -55,13 +55,6 @@ def read_stream_files(spark: SparkSession, source: str, schema: T.StructType, ma
     return r.parquet(source)
 
 
-def _changes(spark: SparkSession, changes_path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(changes_path)
-    except Exception:
-        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField(EPOCH, T.IntegerType())]))
-
-
 # ---- trusted statements ----------------------------------------------------
 
 def statement_stream_latest(spark: SparkSession, source: str, changes_path: str, checkpoint: str,
@@ -120,25 +113,19 @@ def current_price_history(spark: SparkSession, changes_path: str) -> DataFrame:
 
 # ---- archive ingest --------------------------------------------------------
 
-def archive_stream_ingest(spark: SparkSession, source: str, changes_path: str, checkpoint: str,
+def archive_stream_ingest(spark: SparkSession, source: str, table_path: str, checkpoint: str, seed: DataFrame,
                           max_files: int | None = None, available_now: bool = True):
-    """Unzip landed itr archives as they arrive and log their statement lines.
+    """Merge landed itr archives into the statement table at ``table_path`` as they arrive.
 
-    The file source's checkpoint makes each landed file one batch's input exactly
-    once across restarts; each batch's lines go to its epoch folder.
+    The table starts from ``seed``.  Each batch goes through the batch merge, which
+    skips archives it has merged before, so a batch replayed after a stop adds nothing.
     """
-    archives = read_stream_files(spark, source, ARCHIVE_SCHEMA, max_files)
-    lines = archives.where(F.col("path").contains("itr"))
+    pipelines.filings_incremental_merge(spark, table_path, seed, spark.createDataFrame([], ARCHIVE_SCHEMA))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        parsed = pipelines.archive_statement_lines(batch)
-        ok = F.lit(True)
-        for c in pipelines.REQUIRED_STATEMENT_FIELDS:
-            ok = ok & F.col(c).isNotNull()
-        parsed.where(ok).drop("line", "line_no").write.mode("overwrite").parquet(
-            f"{changes_path}/{EPOCH}={epoch_id}")
-
-    w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+        pipelines.filings_incremental_merge(batch.sparkSession, table_path, seed, batch)
+
+    w = read_stream_files(spark, source, ARCHIVE_SCHEMA, max_files).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
     q = w.start()
     if available_now:
@@ -146,16 +133,6 @@ def archive_stream_ingest(spark: SparkSession, source: str, changes_path: str, c
     return q
 
 
-def merged_statements(spark: SparkSession, seed: DataFrame, changes_path: str) -> DataFrame:
-    """The raw statement table with every ingested archive line merged in."""
-    try:
-        incoming = spark.read.parquet(changes_path)
-    except Exception:
-        return seed.select(*schemas.STATEMENTS.fieldNames())
-    merged = pipelines.merge_statement_lines(seed, incoming)
-    return merged.select(*schemas.STATEMENTS.fieldNames())
-
-
 # ---- payload arrival counts ------------------------------------------------
 
 def payload_arrival_counts(spark: SparkSession, source: str, changes_path: str, checkpoint: str,
