@@ -117,7 +117,9 @@ def test_a_filled_lake_takes_new_archives_only_when_asked(spark, small_tables, s
     with pytest.raises(FileExistsError):
         pipelines.reports_lake_load(spark, root, statements, securities, capital, archives)
     assert _zone_tables(spark, root) == before
-    pipelines.reports_lake_load(spark, root, statements, securities, capital, archives, overwrite=True)
+    changes = pipelines.reports_lake_reload(spark, root, statements, securities, capital, archives).collect()
+    assert len(changes) == 14 and any(r.ROWS_ADDED for r in changes)
+    assert all(r.ROWS_BEFORE + r.ROWS_ADDED - r.ROWS_REMOVED == r.ROWS_AFTER for r in changes)
     pipelines.reports_lake_load(spark, fresh, statements, securities, capital, archives)
     assert _zone_tables(spark, root) == _zone_tables(spark, fresh) != before
 
@@ -196,3 +198,20 @@ def test_a_new_payload_rewrites_only_its_ticker(spark, scratch):
     assert sorted((r.STOCK, r.date.day, r.close) for r in got.collect()) == [
         ("AAAA3", 1, 1.0), ("AAAA3", 2, 2.0), ("AAAA3", 3, 9.0), ("BBBB4", 1, 5.0)]
     assert [r.path for r in table.aside("quarantine", payload_source.QUARANTINE).collect()] == [first[2][0]]
+
+
+def test_a_landing_folder_gives_the_panel_of_the_same_rows(spark, small_tables, scratch):
+    archives, payloads = (tables.load(spark, small_tables, t) for t in (tables.ARCHIVES, tables.PAYLOADS))
+    for row in [*archives.collect(), *payloads.collect()]:
+        path, landed_at, content = row
+        os.makedirs(os.path.dirname(f"{scratch}/landing/{path}"), exist_ok=True)
+        with open(f"{scratch}/landing/{path}", "wb") as f:
+            f.write(content if isinstance(content, (bytes, bytearray)) else content.encode())
+        seconds = landed_at.replace(tzinfo=dt.timezone.utc).timestamp()
+        os.utime(f"{scratch}/landing/{path}", (seconds, seconds))
+    nothing = [spark.createDataFrame([], s) for s in (schemas.STATEMENTS, schemas.SECURITIES, schemas.CAPITAL)]
+    pipelines.reports_lake_load(spark, f"{scratch}/a", *nothing, archives)
+    pipelines.prices_lake_load(spark, f"{scratch}/a", payloads)
+    expected = bag(pipelines.panel_from_lake(spark, f"{scratch}/a").collect())
+    assert expected
+    assert bag(pipelines.landing_to_panel(spark, f"{scratch}/b", f"{scratch}/landing").collect()) == expected

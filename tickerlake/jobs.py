@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake import schemas, tables
+from tickerlake.functions.text import ticker_from_path
 from tickerlake.plans import analytics, filings, investing, models, panel, pipelines, prices, profiles
 from tickerlake.session import lake_root, reliable_checkpoint, scratch_dir, stream_dir
 from tickerlake.sources import archives as archive_source
@@ -166,31 +167,39 @@ def indicator_growth(spark: SparkSession, d: str) -> DataFrame:
 
 # ---- prices --------------------------------------------------------------
 
+def _parsed(spark: SparkSession, payloads: DataFrame) -> DataFrame:
+    """Parsed payloads, after the malformed ones are listed in the lake's quarantine."""
+    parsed = reliable_checkpoint(payload_source.parse_payloads(payloads))
+    lake.write_table(payload_source.quarantine(parsed), lake_root(spark), "quarantine", "price_payloads", overwrite=True, unique=True)
+    return parsed
+
+
 def price_payload_flatten(spark: SparkSession, d: str) -> DataFrame:
     """Every well-formed landed payload flattened to one typed row per trading date."""
-    return payload_source.flatten_payloads(_payloads(spark, d))
+    return payload_source.flatten_parsed(_parsed(spark, _payloads(spark, d)))
 
 
 def min_year_filter(spark: SparkSession, d: str) -> DataFrame:
     """Flattened bars dated from 2010 on."""
-    return prices.min_year_filter(price_payload_flatten(spark, d))
+    return prices.min_year_filter(payload_source.flatten_payloads(_payloads(spark, d)))
 
 
 def next_quarter(spark: SparkSession, d: str) -> DataFrame:
     """Each flattened bar labelled with the quarter after its own."""
-    return prices.label_next_quarter(price_payload_flatten(spark, d)).select(
+    return prices.label_next_quarter(payload_source.flatten_payloads(_payloads(spark, d))).select(
         "path", "STOCK", "date", "YEAR", "QUARTER"
     )
 
 
 def price_bar_validation(spark: SparkSession, d: str) -> DataFrame:
     """One row per flattened bar and broken price rule."""
-    return prices.price_bar_validation(price_payload_flatten(spark, d))
+    return prices.price_bar_validation(payload_source.flatten_payloads(_payloads(spark, d)))
 
 
 def trusted_prices(spark: SparkSession, d: str) -> DataFrame:
     """Bars from 2010 on of every active ticker, from its newest well-formed payload."""
-    return prices.trusted_prices(_payloads(spark, d), active_companies(spark, d))
+    tickers = prices.listed_tickers(active_companies(spark, d))
+    return prices.trusted_bars(_parsed(spark, prices.restrict_payloads(_payloads(spark, d), tickers)))
 
 
 def price_history_upsert(spark: SparkSession, d: str) -> DataFrame:
@@ -200,7 +209,7 @@ def price_history_upsert(spark: SparkSession, d: str) -> DataFrame:
 
 def quarterly_median_price(spark: SparkSession, d: str) -> DataFrame:
     """Median adjusted close per ticker and labelled (following) quarter."""
-    return prices.quarterly_median_price(trusted_prices(spark, d))
+    return prices.quarterly_median_price(prices.trusted_prices(_payloads(spark, d), active_companies(spark, d)))
 
 
 def approx_quarterly_price_quantiles(spark: SparkSession, d: str) -> DataFrame:
@@ -391,26 +400,28 @@ def prices_lake_load(spark: SparkSession, d: str) -> DataFrame:
     return pipelines.prices_lake_load(spark, root, _payloads(spark, d))
 
 
-def _raw_price_zone(spark: SparkSession, d: str) -> str:
+def _raw_price_zone(spark: SparkSession, payloads: DataFrame) -> str:
     path = f"{scratch_dir(spark, 'raw-prices')}"
-    pipelines.apply_payloads(spark, path, payload_source.parse_payloads(_payloads(spark, d)))
+    pipelines.apply_payloads(spark, path, _parsed(spark, payloads))
     return path
 
 
 def prices_partition_overwrite(spark: SparkSession, d: str) -> DataFrame:
     """The raw per-ticker zone after applying every landed payload in fetch order."""
-    return pipelines.read_raw_prices(spark, _raw_price_zone(spark, d))
+    return pipelines.read_raw_prices(spark, _raw_price_zone(spark, _payloads(spark, d)))
 
 
 def prices_read_ticker(spark: SparkSession, d: str, ticker: str = "agog3") -> DataFrame:
     """One ticker's raw bars, whatever the case of the requested symbol."""
-    return pipelines.read_raw_prices(spark, _raw_price_zone(spark, d), ticker)
+    own = _payloads(spark, d).where(ticker_from_path("path") == ticker.upper())
+    return pipelines.read_raw_prices(spark, _raw_price_zone(spark, own), ticker)
 
 
 def union_tickers(spark: SparkSession, d: str) -> DataFrame:
     """Raw bars of the active companies' tickers, a ticker listed twice counted twice."""
-    raw = pipelines.read_raw_prices(spark, _raw_price_zone(spark, d))
-    return pipelines.union_tickers(raw, active_companies(spark, d))
+    active = reliable_checkpoint(active_companies(spark, d))
+    listed = prices.restrict_payloads(_payloads(spark, d), prices.listed_tickers(active))
+    return pipelines.union_tickers(pipelines.read_raw_prices(spark, _raw_price_zone(spark, listed)), active)
 
 
 def filings_incremental_merge(spark: SparkSession, d: str) -> DataFrame:

@@ -10,18 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake import schemas
-from tickerlake.functions.text import ticker_from_path
+from tickerlake.functions.text import statement_of_member, ticker_from_path
 from tickerlake.operators.latest import latest_per_key
 from tickerlake.plans import filings, prices
 from tickerlake.sources import archives as archive_source
 from tickerlake.sources import lake
-from tickerlake.session import reliable_checkpoint
+from tickerlake.session import reliable_checkpoint, scratch_dir
 from tickerlake.sources import payloads as payload_source
 
 STATEMENTS = ("bpa", "bpp", "dre")
@@ -130,13 +131,58 @@ def reports_lake_load(spark: SparkSession, root: str, statements: DataFrame, sec
     return refined_statements(spark, root)
 
 
+def _report_tables(spark: SparkSession, root: str) -> dict[tuple[str, str], DataFrame]:
+    """The tables of the filings load, with the statement tables still in one piece."""
+    raw = lake.read_table(spark, root, "raw", "itr/statements")
+    found = {("raw", "itr"): raw.withColumn("statement", statement_of_member("source_member"))}
+    found |= {(zone, "itr"): lake.read_table(spark, root, zone, "itr") for zone in ("trusted", "refined")}
+    others = [(z, t) for z in ("raw", "trusted") for t in ("fca/valor_mobiliario", "fre/capital_social")]
+    return found | {(z, t): lake.read_table(spark, root, z, t) for z, t in [*others, ("refined", "active_companies")]}
+
+
+def _row_changes(before: DataFrame, after: DataFrame, zone: str, table: str) -> DataFrame:
+    """Rows before and after, added and removed, per table; repeats count."""
+    sides = before.withColumns({"_b": F.lit(1), "_a": F.lit(0)}).unionByName(after.withColumns({"_b": F.lit(0), "_a": F.lit(1)}))
+    rows = sides.groupBy(*before.columns).agg(F.sum("_b").alias("_b"), F.sum("_a").alias("_a"))
+    name = F.concat(F.lit("itr/"), F.col("statement")) if table == "itr" else F.lit(table)
+    more = F.col("_a") - F.col("_b")
+    return rows.groupBy(F.lit(zone).alias("ZONE"), name.alias("TABLE_NAME")).agg(
+        F.sum("_b").alias("ROWS_BEFORE"), F.sum("_a").alias("ROWS_AFTER"),
+        F.sum(F.greatest(more, F.lit(0))).alias("ROWS_ADDED"), F.sum(F.greatest(-more, F.lit(0))).alias("ROWS_REMOVED"))
+
+
+def reports_lake_reload(spark: SparkSession, root: str, statements: DataFrame, securities: DataFrame,
+                        capital: DataFrame, archives: DataFrame) -> DataFrame:
+    """Rebuild a filled lake from new inputs and count, per table, the rows that came and went."""
+    kept = scratch_dir(spark, "before-reload")
+    before = {}
+    for (zone, table), rows in _report_tables(spark, root).items():
+        rows.write.parquet(f"{kept}/{zone}/{table}")
+        before[zone, table] = spark.read.schema(rows.schema).parquet(f"{kept}/{zone}/{table}")
+    reports_lake_load(spark, root, statements, securities, capital, archives, overwrite=True)
+    after = _report_tables(spark, root)
+    changes = reduce(DataFrame.unionByName, [_row_changes(before[k], after[k], *k) for k in before])
+    names = [(z, n) for z, t in before for n in ([f"itr/{s}" for s in STATEMENTS] if t == "itr" else [t])]
+    every = spark.createDataFrame(names, "ZONE string, TABLE_NAME string")
+    return every.join(changes, ["ZONE", "TABLE_NAME"], "left").fillna(0)
+
+
+def landing_to_panel(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Build every zone of the lake at ``root`` from the ZIP and JSON files under ``folder``; returns the panel."""
+    given = [spark.createDataFrame([], s) for s in (schemas.STATEMENTS, schemas.SECURITIES, schemas.CAPITAL)]
+    reports_lake_load(spark, root, *given, archive_source.read_landed_archives(spark, folder))
+    prices_lake_load(spark, root, payload_source.read_landed_payloads(spark, folder))
+    return panel_from_lake(spark, root)
+
+
 def prices_lake_load(spark: SparkSession, root: str, payloads: DataFrame) -> DataFrame:
     """Load landed payloads of the active tickers (from the refined zone) into
     the raw per-ticker zone and the trusted price table; quarantine malformed
     payloads.  Returns the trusted prices."""
     active = lake.read_table(spark, root, "refined", "active_companies")
     tickers = prices.listed_tickers(active)
-    parsed = payload_source.parse_payloads(prices.restrict_payloads(payloads, tickers))
+    # Read by the quarantine and by the raw zone.
+    parsed = reliable_checkpoint(payload_source.parse_payloads(prices.restrict_payloads(payloads, tickers)))
     lake.write_table(payload_source.quarantine(parsed), root, "quarantine", "price_payloads", overwrite=True)
     apply_payloads(spark, lake.table_path(root, "raw", "prices"), parsed)
     raw = read_raw_prices(spark, lake.table_path(root, "raw", "prices"))
@@ -156,7 +202,7 @@ def apply_payloads(spark: SparkSession, raw_path: str, parsed: DataFrame) -> Non
 def read_raw_prices(spark: SparkSession, raw_path: str, ticker: str | None = None) -> DataFrame:
     """Raw bars of the per-ticker zone; one upper-cased ticker reads only its
     own partition."""
-    raw = spark.read.parquet(raw_path)
+    raw = spark.read.schema(schemas.PRICES).parquet(raw_path)
     if ticker is not None:
         raw = raw.where(F.col("STOCK") == ticker.upper())
     return raw.where(F.col("date").isNotNull()).select(*schemas.PRICE_COLUMNS)
@@ -242,7 +288,8 @@ def price_history_upsert(spark: SparkSession, table_path: str, payloads: DataFra
     """
     table = price_table(spark, table_path)
     new = payloads.join(table.aside("payloads", PAYLOAD_KEY), PAYLOAD_KEY.fieldNames(), "left_anti")
-    parsed = payload_source.parse_payloads(new)
+    # Read by the merge and by the quarantine.
+    parsed = reliable_checkpoint(payload_source.parse_payloads(new))
     table.merge(prices.payload_history(parsed), new.select(ticker_from_path("path")), prices.merge_history, {
         "quarantine": payload_source.quarantine(parsed), "payloads": new.select(*PAYLOAD_KEY.fieldNames()),
     })

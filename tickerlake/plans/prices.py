@@ -37,8 +37,11 @@ def restrict_payloads(payloads: DataFrame, tickers: DataFrame) -> DataFrame:
 def trusted_prices(payloads: DataFrame, active: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     """Daily bars from ``min_year`` on for every active ticker, from the newest
     well-formed payload of each ticker."""
-    tickers = listed_tickers(active)
-    parsed = parse_payloads(restrict_payloads(payloads, tickers))
+    return trusted_bars(parse_payloads(restrict_payloads(payloads, listed_tickers(active))), min_year)
+
+
+def trusted_bars(parsed: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
+    """Bars from ``min_year`` on of each ticker's newest well-formed payload."""
     return min_year_filter(newest_payload_bars(parsed), min_year).select(*PRICE_COLUMNS)
 
 

@@ -49,8 +49,8 @@ BAR_FIELDS = [
 ]
 BAR_COLUMNS = [c for _, c in BAR_FIELDS]
 PRICE_COLUMNS = ["STOCK", "date"] + BAR_COLUMNS
-PRICE_HISTORY = _schema(("STOCK", S), ("date", D), *((c, L if c == "volume" else F) for c in BAR_COLUMNS),
-                        ("fetched_at", T.TimestampNTZType()), ("path", S))
+PRICES = _schema(("STOCK", S), ("date", D), *((c, L if c == "volume" else F) for c in BAR_COLUMNS))
+PRICE_HISTORY = T.StructType([*PRICES.fields, *_schema(("fetched_at", T.TimestampNTZType()), ("path", S)).fields])
 SERIES_KEY = "Time Series (Daily)"
 
 ACCOUNT_COLUMNS = ["statement", "DT_REFER", "CNPJ", "CD_CVM", "CD_CONTA", "DS_CONTA", "VL_CONTA"]

@@ -119,7 +119,11 @@ def explode_bars(parsed: DataFrame, keep: tuple[str, ...] = ("path", "STOCK", "f
 def flatten_payloads(payloads: DataFrame) -> DataFrame:
     """One row per (path, date) of every well-formed payload:
     path, STOCK, date and the eight bar measures."""
-    return explode_bars(parse_payloads(payloads), ("path", "STOCK")).select("path", "STOCK", "date", *BAR_COLUMNS)
+    return flatten_parsed(parse_payloads(payloads))
+
+
+def flatten_parsed(parsed: DataFrame) -> DataFrame:
+    return explode_bars(parsed, ("path", "STOCK")).select("path", "STOCK", "date", *BAR_COLUMNS)
 
 
 def newest_payloads(parsed: DataFrame) -> DataFrame:
