@@ -25,8 +25,8 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_groups(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return jaccard.drop_similar(docs, width=3, percent=90)
+    """Keep one document of each group of near copies: four fifths of all their five-word runs are shared."""
+    return jaccard.drop_similar(docs, width=5, percent=80)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tickerlake.llm import decontaminate, dedup, jaccard, katz, packing, quality, token_files, words
 from tickerlake.llm.jobs import EXACT_DUPLICATES_SQL
 
@@ -67,6 +68,13 @@ def test_duplicates_match_the_sql(spark, medium_tables):
     assert wanted == {tuple(r) for r in dedup.exact_duplicates(spark.read.parquet(f"{medium_tables}/documents.parquet")).collect()}
 
 
+def test_corpus_drops_texts_with_two_changed_words(spark):
+    one = [f"w{i}" for i in range(100)]
+    other = ["new" if i in (30, 60) else w for i, w in enumerate(one)]
+    docs = spark.createDataFrame([(1, " ".join(one)), (2, " ".join(other)), (3, "else")], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.distinct_groups(spark, docs, "").collect()} == {1, 3}
+
+
 @pytest.mark.parametrize("percent", [90, 60])
 def test_similar_documents(documents, texts, percent):
     sets = []
