@@ -26,6 +26,18 @@ def test_main_text():
     assert html.main_text("<article><a " + "x" * 100_000 + ">long tag</a></article>") == "long tag"
 
 
+def test_names_only_hint_at_what_is_no_article():
+    long = " ".join(["word"] * 60)
+    wrapped = '<div class="layout has-sidebar"><nav><a href=/a>Menu</a></nav>%s<div class="share">Tell your friends</div></div>'
+    assert html.main_text(wrapped % f"<article><h1>Title</h1><p>{long}</p></article>") == f"Title {long}"
+    assert html.main_text(wrapped % f"<main><h1>Title</h1><p>{long}</p></main>") == f"Title {long}"
+    assert html.main_text(wrapped % f"<div><p>{long}</p><p>{long}</p></div>") == f"{long} {long}"
+    assert html.main_text(wrapped % f"<p><a href=/b>{long}</a></p>") == ""
+    # Invented comments, each an article of its own.
+    comments = '<section class="comments"><article class="comment"><p>Nice post</p></article></section>'
+    assert html.main_text(f"<article><p>{long}</p>{comments}</article>") == long
+
+
 def test_extract_text(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "y"), (2, None, None, "y")], "page_id long, url string, html string, text string")
     rows = sorted(map(tuple, html.extract_text(pages).collect()))

@@ -30,7 +30,7 @@ _INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Containers that hold no article text, by tag and by words in their class, id or role.
+#: Containers that hold no article text by their tag, and those that may hold none by words in their class, id or role.
 _ASIDE_TAGS = frozenset("nav footer aside form button dialog menu".split())
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s\"'=_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice|alert|popup|modal|newsletter|"
@@ -40,7 +40,7 @@ _ASIDE_NAMES = re.compile(
 )
 _NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 
-PLAIN, ARTICLE, ASIDE = 0, 1, 2
+PLAIN, ARTICLE, ASIDE, NAMED = 0, 1, 2, 3
 
 
 class Block(NamedTuple):
@@ -110,15 +110,16 @@ def blocks(page: str) -> list[Block]:
 def _place(name: str, attributes: str, outer: int) -> int:
     if outer == ASIDE or name in _ASIDE_TAGS or name == "header" and outer != ARTICLE:
         return ASIDE
-    if name in ("article", "main"):
+    named = bool(attributes) and name not in ("html", "body", "p") and any(map(_ASIDE_NAMES.search, _NAMED.findall(attributes)))
+    # A name is only a hint: a whole page may stand in "has-sidebar".  Each comment under "comments" may be an <article>.
+    if name == "main" or name == "article" and not (named and outer == NAMED):
         return ARTICLE
-    if attributes and name not in ("html", "body", "p") and any(map(_ASIDE_NAMES.search, _NAMED.findall(attributes))):
-        return ASIDE
-    return outer
+    return NAMED if named else outer
 
 
 #: Labelled blocks: words and link density of the block, of the one before and of the one after,
-#: its place (0 plain, 1 in an article, 2 in a menu, form, advert or the like); 1 for article text.
+#: its place (0 plain, 1 in an article, 2 in a menu, form or the like, 3 under a name that hints at
+#: an advert, sidebar or the like); 1 for article text.
 LABELLED = [
     ((9, 0.0, 3, 1.0, 60, 0.0, 1), 1), ((60, 0.0, 9, 0.0, 45, 0.1, 1), 1), ((1, 0.0, 80, 0.0, 30, 0.0, 1), 1),
     ((2, 0.0, 14, 0.0, 6, 0.3, 1), 1), ((25, 0.4, 40, 0.0, 70, 0.0, 1), 1), ((3, 1.0, 50, 0.0, 44, 0.0, 1), 1),
@@ -133,6 +134,11 @@ LABELLED = [
     ((20, 0.0, 8, 0.0, 33, 0.0, 0), 1), ((45, 0.1, 20, 0.0, 5, 0.0, 0), 1), ((90, 0.0, 1, 1.0, 1, 1.0, 0), 1),
     ((30, 0.0, 90, 0.0, 4, 1.0, 0), 1), ((60, 0.2, 3, 0.0, 2, 0.0, 0), 1), ((18, 0.0, 0, 0.0, 0, 0.0, 0), 1),
     ((7, 0.0, 0, 0.0, 25, 0.0, 0), 1), ((24, 0.3, 26, 0.0, 40, 0.0, 0), 1),
+    ((1, 1.0, 1, 1.0, 1, 1.0, 3), 0), ((4, 0.0, 90, 0.0, 70, 0.0, 3), 0), ((13, 0.0, 120, 0.0, 80, 0.0, 3), 0),
+    ((9, 0.0, 2, 1.0, 60, 0.0, 3), 0), ((20, 0.0, 0, 0.0, 2, 1.0, 3), 0), ((20, 0.0, 45, 0.0, 30, 0.0, 3), 0),
+    ((35, 0.8, 5, 0.0, 60, 0.0, 3), 0), ((70, 0.7, 80, 0.0, 3, 1.0, 3), 0), ((140, 0.9, 2, 1.0, 2, 1.0, 3), 0),
+    ((32, 0.0, 3, 0.0, 50, 0.0, 3), 1), ((32, 0.1, 70, 0.0, 2, 1.0, 3), 1), ((45, 0.0, 2, 1.0, 2, 1.0, 3), 1),
+    ((60, 0.2, 90, 0.0, 40, 0.0, 3), 1), ((90, 0.0, 0, 0.0, 0, 0.0, 3), 1), ((150, 0.1, 12, 0.0, 80, 0.0, 3), 1),
 ]
 #: Blocks of any shape are article text once they stand in an article.
 LABELLED += [((*shape, ARTICLE), 1) for (*shape, place), _ in LABELLED if place == PLAIN]
