@@ -88,19 +88,44 @@ def test_similar_documents(documents, texts, percent):
             i = root[i]
         return i
 
+    links = Counter()
     for i, a in enumerate(sets):
         for j in range(i):
             both = len(a & sets[j])
             if both and 100 * both >= percent * (len(a) + len(sets[j]) - both):
+                links.update((i, j))
                 x, y = sorted((find(i), find(j)))
                 root[y] = x
     found = by_id(jaccard.similar_documents(documents, 3, percent))
-    assert {i: (f["n_shingles"], f["component_id"]) for i, f in found.items()} == {
-        i * 3: (len(s), find(i) * 3) for i, s in enumerate(sets)
+    assert {i: (f["n_shingles"], f["component_id"], f["n_links"]) for i, f in found.items()} == {
+        i * 3: (len(s), find(i) * 3, links[i]) for i, s in enumerate(sets)
     }
     assert len({find(i) for i in range(len(texts))}) < len(texts) - 20
 
 
+def test_links_of_a_large_group_are_counted_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 30)
+    pick = np.random.default_rng(2)
+    texts = [[f"w{i}" for i in range(120)] for _ in range(150)]
+    for i, t in enumerate(texts):
+        for at in pick.integers(0, 120, i % 3):
+            t[at] = f"new{pick.integers(0, 3)}"
+    sets = [{tuple(t[i : i + 3]) for i in range(118)} for t in texts]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = by_id(jaccard.similar_documents(docs))
+    for i, a in enumerate(sets):
+        assert found[i]["n_links"] == sum(10 * len(a & b) >= 9 * len(a | b) for b in sets) - 1
+
+
+def test_similar_rows_without_an_id_of_their_own(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = [(None, text), (7, text + " more"), (7, text + " more"), (7, "else"), (None, "own"), (2**60 + 1, "large")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter(tuple(r) for r in jaccard.similar_documents(docs).collect())
+    assert found == {(None, 48, 7, 2): 1, (7, 49, 7, 2): 2, (7, 1, 7, 0): 1, (None, 1, None, 0): 1, (2**60 + 1, 1, 2**60 + 1, 0): 1}
+    assert Counter(map(tuple, jaccard.drop_similar(docs).collect())) == Counter([rows[1], *rows[3:]])
+
+
 def test_contamination(spark, documents, texts):
     long = next(t for t in texts if t and 100 < len(t.split()) < 200)
     items = [(1, " ".join(long.split()[5:40])), (20, "ONE, two"), (3, None), (4, "!?"), (5, " ".join(texts[-1].split()[100:160])), (5, "w1"), (6, "never seen")]

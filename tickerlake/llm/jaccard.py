@@ -8,6 +8,9 @@ into fragments; a pair's overlap is counted in each fragment apart and summed.
 Equal sets are one class, and a group of near copies is first compared with its most
 typical member only.  Pairs that share a first n-gram and are still in different
 components then follow, each of them, so no link that would join components is lost.
+
+Links never leave a component.  To count them, all sets of a component are compared with
+each other, in blocks that are dealt to many tasks.
 """
 
 from __future__ import annotations
@@ -16,16 +19,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.batches import REQUEST, Batch, each, ranges, requests, store_totals, token_batches, totals
+from tickerlake.llm.rows import KEY, with_row_keys
 from tickerlake.llm.words import mix
 from tickerlake.operators.components import connected_components
 from tickerlake.session import reliable_checkpoint, scratch_dir
 
 #: Fragments of the global order: n-grams in at most so many documents, and all others.
 PIVOTS = np.array([2, 4, 16, 256])
+#: Most sets, and n-grams in them, that a block of a component holds, about.
+BLOCK_SETS, BLOCK_GRAMS = 2048, 1_000_000
+#: An n-gram in more sets of two blocks than this is compared as a column of a matrix.
+OFTEN = 64
 
 _SETS = "doc_id long, n_shingles long, high long, low long, own long, first array<long>, shared array<long>, cuts array<int>"
 
@@ -110,19 +119,107 @@ def _pairs(rows: DataFrame) -> DataFrame:
     return rows.select(F.least("doc_id_a", "doc_id_b").alias("src"), F.greatest("doc_id_a", "doc_id_b").alias("dst")).distinct()
 
 
+def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each set on the left shares with each on the right."""
+    sizes, n = [len(s) for s in (*left, *right)], len(left)
+    _, grams, counts = np.unique(np.concatenate([*left, *right]), return_inverse=True, return_counts=True)
+    order = np.argsort(grams, kind="stable")
+    rows, grams = np.repeat(np.arange(len(sizes)), sizes)[order], grams[order]
+    both = np.zeros((n, len(right)), np.float32)
+    often = counts > OFTEN
+    common = often[grams]
+    at, columns = rows[common], (np.cumsum(often) - 1)[grams[common]]
+    for first in range(0, int(often.sum()), 4096):
+        part = slice(*np.searchsorted(columns, [first, first + 4096]))
+        matrix = np.zeros((len(sizes), 4096), np.float32)
+        matrix[at[part], columns[part] - first] = 1
+        both += matrix[:n] @ matrix[n:].T
+    rows, grams = rows[~common], grams[~common]
+    for apart in range(1, OFTEN):
+        i = np.flatnonzero((grams[apart:] == grams[:-apart]) & (rows[:-apart] < n) & (rows[apart:] >= n))
+        np.add.at(both, (rows[i], rows[i + apart] - n), 1)
+    return both
+
+
+def _count_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``class`` and ``linked``, the documents of other classes it is linked with, in components of three classes or more.
+
+    ``members`` has ``class``, ``copies``, ``component`` and ``blocks``, into how many its component is cut.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        block, copies, n = (table.column(c).to_numpy() for c in ("block", "copies", "n_shingles"))
+        flat = table.column("shared").combine_chunks()
+        ends = np.cumsum(pc.list_value_length(flat).to_numpy())
+        grams = np.split(flat.flatten().to_numpy(), ends[:-1])
+        split = int(np.searchsorted(block, block[0], "right"))
+        alone = split == len(block)
+        left, right = (slice(0, split), slice(0 if alone else split, None))
+        both = _shared(grams[left], grams[right]).astype(np.int64)
+        linked = 100 * both >= percent * (n[left, None] + n[None, right] - both)
+        if alone:
+            np.fill_diagonal(linked, False)
+        found = linked @ copies[right]
+        found = found if alone else np.concatenate([found, copies[left] @ linked])
+        return pa.table({"class": table.column("class"), "linked": pa.array(found, pa.int64())})
+
+    block = F.pmod(F.xxhash64("class"), F.col("blocks"))
+    dealt = members.withColumn("block", block).join(sets.select(F.col("doc_id").alias("class"), "n_shingles", "shared"), "class")
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pairs = dealt.groupBy("component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    return pairs.applyInArrow(run, "class long, linked long").groupBy("class").agg(F.sum("linked").alias("linked"))
+
+
 def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90, folder: str | None = None) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` hundredths.
 
     A document's set holds its distinct runs of ``width`` words (between white space,
     ``A``-``Z`` in lower case); with fewer words all of them are one run.  Texts without
     words, null ones too, have an empty set and no links.  Returns one row per input row:
-    ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links
-    lead to, or the document's own.  Empty tables give no rows; other columns are ignored.
-    ``folder`` for intermediate tables must be new and shared by the cluster.
+    ``doc_id``, ``n_shingles``, ``component_id``, the smallest ``doc_id`` that links
+    lead to, or the document's own, and ``n_links``, the number of other rows it is linked
+    with itself.  Rows with a null or repeated ``doc_id`` are documents of their own; a
+    ``component_id`` is null if no document of the group has an id.  Empty tables give no
+    rows; other columns are ignored.  ``folder`` for intermediate tables must be new and
+    shared by the cluster.
+    """
+    rows, numbered = with_row_keys(docs.select("doc_id", "text"), F.col("doc_id").asc_nulls_last())
+    sets, classes = _components(rows, width, percent, folder)
+    classes = reliable_checkpoint(classes)
+    crowds = classes.groupBy("component").agg(
+        F.count("*").alias("classes"), F.sum("copies").alias("all"), F.sum("n_shingles").alias("grams")
+    ).where("classes > 1")
+    members = classes.join(crowds, "component")
+    blocks = F.ceil(F.greatest(F.col("classes") / BLOCK_SETS, F.col("grams") / BLOCK_GRAMS))
+    many = members.where("classes > 2").select("class", "copies", "component", blocks.alias("blocks"))
+    # Two classes that are a component are linked.
+    two = members.where("classes = 2").select("class", (F.col("all") - F.col("copies")).alias("linked"))
+    linked = _count_links(many, sets, percent).unionByName(two)
+    named = classes.join(linked, "class", "left").select(
+        "high", "low", F.col("component").alias("component_id"), (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")
+    )
+    found = sets.select("doc_id", "n_shingles", "high", "low").join(named, ["high", "low"], "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    )
+    if not numbered:
+        return found
+    ids = rows.select(F.col(KEY).alias("key"), F.col("doc_id").cast("long").alias("id"))
+    own, first = (ids.select(F.col("key").alias(c), F.col("id").alias(name)) for c, name in (("doc_id", "own"), ("component_id", "first")))
+    return found.join(own, "doc_id").join(first, "component_id").select(
+        F.col("own").alias("doc_id"), "n_shingles", F.col("first").alias("component_id"), "n_links"
+    )
+
+
+def _components(rows: DataFrame, width: int, percent: int, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The n-gram sets of all rows, which ``doc_id`` names by their keys, and the classes of equal sets.
+
+    Classes have ``high`` and ``low``, the digests of their set, ``class``, their smallest
+    key, ``copies``, ``n_shingles`` and ``component``, the smallest key that links lead to.
     """
-    spark = docs.sparkSession
+    spark = rows.sparkSession
     folder = folder or scratch_dir(spark, "jaccard")
-    stored = token_batches(docs.select("doc_id", "text", F.lit(False).alias("flag")), f"{folder}/tokens")
+    stored = token_batches(rows.select(F.col(KEY).alias("doc_id"), "text", F.lit(False).alias("flag")), f"{folder}/tokens")
     parts = ranges(stored)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +237,9 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90, folder
     stored.mapInArrow(describe, _SETS).write.parquet(f"{folder}/sets")
     sets = spark.read.schema(_SETS).parquet(f"{folder}/sets")
 
-    classes = sets.where("n_shingles > 0").groupBy("high", "low").agg(F.min("doc_id").alias("class"))
+    classes = sets.where("n_shingles > 0").groupBy("high", "low").agg(
+        F.min("doc_id").alias("class"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles")
+    )
     kept = sets.where("first is not null").join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
     index = reliable_checkpoint(
         kept.select("doc_id", "n_shingles", "own", F.posexplode("first").alias("at", "gram"))
@@ -164,13 +263,15 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90, folder
         joined = connected_components(joined.select("node"), links.unionByName(more))
 
     moved = joined.where("node != component").select(F.col("node").alias("class"), "component")
-    named = classes.join(moved, "class", "left").select("high", "low", F.coalesce("component", "class").alias("component_id"))
-    return sets.select("doc_id", "n_shingles", "high", "low").join(named, ["high", "low"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    return sets, classes.join(moved, "class", "left").withColumn("component", F.coalesce("component", "class"))
 
 
 def drop_similar(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
-    """The documents without all but one of each linked group, columns as they were."""
-    kept = similar_documents(docs, width, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents without all but one of each linked group, columns as they were.
+
+    The one with the smallest ``doc_id`` stays; one with a null ``doc_id`` only if no other has any.
+    """
+    rows, _ = with_row_keys(docs, F.col("doc_id").asc_nulls_last())
+    sets, classes = _components(rows, width, percent)
+    dropped = sets.select("doc_id", "high", "low").join(classes, ["high", "low"]).where("doc_id != component")
+    return rows.join(dropped.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").drop(KEY)
