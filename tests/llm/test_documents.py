@@ -56,6 +56,13 @@ def test_exact_duplicates(documents, texts):
     assert kept.columns == documents.columns and kept.count() == len(groups)
 
 
+def test_one_row_of_each_text_stays_whatever_its_id(spark):
+    rows = [(None, "own"), (None, "own"), (None, "a"), (5, "a"), (5, "a"), (3, "a"), (5, "b"), (2**60 + 1, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter(map(tuple, dedup.drop_exact_duplicates(docs).collect()))
+    assert kept == Counter([(None, "own"), (5, "a"), (5, "b"), (2**60 + 1, None)])
+
+
 def test_texts_that_share_a_digest_stay_apart(spark):
     rows = spark.createDataFrame([(1, "d", "a"), (2, "d", "b"), (3, "d", "a")], "doc_id long, digest string, text string")
     assert {tuple(r) for r in dedup.combine_copies(rows).collect()} == {("d", "a", 3, 2), ("d", "b", 2, 1)}
@@ -256,6 +263,14 @@ def test_packing(documents, texts):
     assert len(bins) <= 1.05 * sum(r["length"] for r in rows) / 256 + 3
 
 
+def test_packing_takes_rows_without_an_id_of_their_own(spark):
+    rows = [(None, "one"), (None, "two words"), (2**60 + 1, "three"), (4, "same"), (4, "same")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = packing.pack_documents(docs, TOKENIZER, 256).collect()
+    assert Counter((r["doc_id"], r["ids_crc32"]) for r in found) == Counter((i, _crc(_ids(t, 0))) for i, t in rows)
+    assert len({(r["sequence_id"], r["offset"]) for r in found}) == len(rows)
+
+
 def test_packing_keeps_every_capacity():
     lengths = np.random.default_rng(1).integers(1, 100, 500)
     for capacity in ([100, 3, 1e4], [100, 100, 4000.0]):

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.rows import KEY, with_row_keys
+
 
 def combine_copies(rows: DataFrame, salts: int = 32) -> DataFrame:
     """Largest ``doc_id`` and number of rows of each (``digest``, ``text``), salted groups first."""
@@ -25,7 +27,8 @@ def exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
     Equal texts are those identical character for character; null counts as empty.
     Of equal texts the row with the largest ``doc_id`` stays.  Returns one row per
     input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
-    Empty tables give no rows; other columns are ignored.
+    Empty tables give no rows; other columns are ignored.  A null ``doc_id`` is never the
+    largest, and its ``kept`` is null; rows that repeat the kept ``doc_id`` are all ``kept``.
 
     Rows find their group again by SHA-256 alone, so whole texts move twice at most;
     a join on the digest lets Spark split the rows of a very common text.
@@ -40,6 +43,11 @@ def exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
-    """The documents without all but one copy of each text, columns as they were."""
-    kept = exact_duplicates(docs, salts).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents without all but one copy of each text, columns as they were.
+
+    One row with the largest ``doc_id`` stays, also if others repeat it; one with a null
+    ``doc_id`` stays only if no copy has any.
+    """
+    rows, _ = with_row_keys(docs, F.col("doc_id").asc_nulls_first())
+    kept = exact_duplicates(rows.select(F.col(KEY).alias("doc_id"), "text"), salts).where("kept")
+    return rows.join(kept.select(F.col("doc_id").alias(KEY)), KEY, "left_semi").drop(KEY)

@@ -54,12 +54,13 @@ def pieces(docs: DataFrame, tokenizer: str, end: int, length: int) -> DataFrame:
     """Tokenise every document, append ``end`` and cut those over ``length`` tokens.
 
     Whole pieces lie at the end of a document, so only its first piece may be shorter.
-    Returns ``doc_id``, ``piece``, ``start``, ``length`` and the crc32 of the ids.
+    Returns ``doc_id``, ``piece``, ``start``, ``length`` and the crc32 of the ids.  A null
+    ``doc_id`` stays null, and every repeated row has pieces of its own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids_of = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            ids_of = batch.column("doc_id").to_pylist()
             for at, ids, bounds in encode_column(batch.column("text"), tokenizer, end):
                 data = memoryview(np.ascontiguousarray(ids, "<u4").tobytes())
                 rows = []
@@ -67,7 +68,7 @@ def pieces(docs: DataFrame, tokenizer: str, end: int, length: int) -> DataFrame:
                     a, b = int(bounds[i]), int(bounds[i + 1])
                     cuts = [a, *range(b - (b - a - 1) // length * length, b + 1, length)]
                     rows += [
-                        (int(ids_of[at + i]), n, x - a, y - x, zlib.crc32(data[4 * x : 4 * y]))
+                        (ids_of[at + i], n, x - a, y - x, zlib.crc32(data[4 * x : 4 * y]))
                         for n, (x, y) in enumerate(zip(cuts, cuts[1:]))
                     ]
                 names = ["doc_id", "piece", "start", "length", "ids_crc32"]
@@ -87,7 +88,9 @@ def pack_documents(
     texts are that id alone).  Returns one row per piece: ``doc_id``, ``piece``,
     ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``, its place in
     the sequence.  ``most_documents`` and ``most_attention`` limit a sequence further;
-    unset, neither ever binds.  Empty tables give no rows; other columns are ignored.
+    unset, neither ever binds.  Documents with a null ``doc_id`` are packed like all others
+    and keep it; repeated rows are packed each.  Empty tables give no rows; other columns
+    are ignored.
 
     Pieces are dealt by a hash of their document into groups of about ``together``
     documents, which are packed side by side; every group leaves at most a few
@@ -112,5 +115,5 @@ def pack_documents(
             .append_column("offset", pa.array(offsets))
         )
 
-    rows = pieces(docs, tokenizer, end, length).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+    rows = pieces(docs, tokenizer, end, length).withColumn("part", F.pmod(F.xxhash64(F.coalesce("doc_id", "ids_crc32")), F.lit(groups)))
     return rows.groupBy("part").applyInArrow(run, f"{_PIECES}, sequence_id long, offset long")
