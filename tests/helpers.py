@@ -5,11 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
-TABLES = ("itr_statements", "fca_securities", "fre_capital", "price_payloads", "filing_archives", "listing_pages")
-
 
 def _norm(v):
     if v is None:
@@ -38,8 +37,8 @@ def bag(rows) -> Counter:
 def duck(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    for table in Path(tables_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import statistics
 
@@ -105,3 +106,14 @@ def test_one_company_is_one_cluster_and_two_tickers_give_no_repeats(spark, small
     assert [(r.CNPJ, r.CLUSTER, r.DISTANCE) for r in found] == [(company, 0, 0.0)]
     rows = price_direction_model(jobs.company_panel(spark, small_tables)).select("STOCK", "YEAR", "QUARTER")
     assert rows.count() == rows.distinct().count()
+
+
+def test_planted_groups_are_found_whatever_the_number_of_companies(spark):
+    columns = "CNPJ string, CD_CVM long, DT_REFER date, RECEITA double, LUCRO double, ATIVO_TOTAL double, ATIVO_CIRCULANTE double, PASSIVO_CIRCULANTE double, PATRIMONIO_LIQUIDO double"
+    # Three invented kinds of company: indebted, rich in cash, and large with thin margins.
+    kinds = [(100.0, 5.0, 1e3, 400.0, 900.0, 50.0), (100.0, 40.0, 1e3, 900.0, 100.0, 800.0), (1e6, 10.0, 1e7, 5e6, 4e6, 3e6)]
+    for n in (1, 2, 3, 30):
+        rows = [(str(i), i, dt.date(2020, 3, 31), *(v * (1 + i / 1000) for v in kinds[i % 3])) for i in range(n)]
+        found = {r.CNPJ: r.CLUSTER for r in company_clusters(spark.createDataFrame(rows, columns), k=3).collect()}
+        groups = {frozenset(c for c in found if found[c] == cluster) for cluster in found.values()}
+        assert groups == {frozenset(str(i) for i in range(kind, n, 3)) for kind in range(min(n, 3))}

@@ -83,9 +83,9 @@ RATIO_COLUMNS = ["current_ratio", "short_debt_share", "equity_share", "current_a
 
 
 def company_clusters(indicators: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Peer clusters of companies by the median shape of their filings.
+    """At most ``k`` peer clusters of companies by the median shape of their filings.
 
-    Per-company medians are one aggregation; scaling and k-means are Spark ML
+    There are never more clusters than different shapes.  Per-company medians are one aggregation; scaling and k-means are Spark ML
     stages.  Companies lacking a feature take the overall median for it.  The
     per-company table is checkpointed, so fitting reads it instead of
     recomputing it from the filings at every pass.
@@ -95,7 +95,8 @@ def company_clusters(indicators: DataFrame, k: int = 4, seed: int = 7) -> DataFr
         *[F.median(c).alias(c) for c in RATIO_COLUMNS], F.count(F.lit(1)).alias("N_FILINGS")))
     fills = per_company.agg(*[F.median(c).alias(c) for c in RATIO_COLUMNS]).first()
     filled = per_company.fillna({c: float(fills[c]) if fills[c] is not None else 0.0 for c in RATIO_COLUMNS})
-    if filled.select(*RATIO_COLUMNS).distinct().limit(2).count() < 2:  # one shape, which k-means cannot take
+    k = filled.select(*RATIO_COLUMNS).distinct().limit(k).count()
+    if k < 2:  # Spark's k-means takes two clusters at least
         return filled.select("CNPJ", "CD_CVM", F.lit(0).alias("CLUSTER"), "N_FILINGS", *RATIO_COLUMNS, F.lit(0.0).alias("DISTANCE"))
     assembler = VectorAssembler(inputCols=RATIO_COLUMNS, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
