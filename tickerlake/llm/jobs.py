@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import tables
-from tickerlake.llm import decontaminate, dedup, html, jaccard, katz, packing, quality, token_files, warc
+from tickerlake.llm import decontaminate, dedup, html, jaccard, katz, licences, packing, quality, signatures, token_files, warc
 
 #: What ``exact_duplicates`` returns.
 EXACT_DUPLICATES_SQL = files("tickerlake.llm").joinpath("dedup.sql").read_text()
@@ -72,3 +72,13 @@ def token_ids(spark: SparkSession, d: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, d: str) -> DataFrame:
     """Every document's pieces and their places in sequences of 2048 tokens."""
     return packing.pack_documents(tables.load(spark, d, "documents"), tokenizer_file(), length=2048, end=0)
+
+
+def benchmark_search(spark: SparkSession, d: str) -> DataFrame:
+    """The 20 documents that answer each benchmark item best."""
+    return signatures.search(tables.load(spark, d, "documents"), tables.load(spark, d, "benchmark"), top=20)
+
+
+def licence_notices(spark: SparkSession, d: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licences.scan_licences(tables.load(spark, d, "documents"))
