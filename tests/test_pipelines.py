@@ -7,9 +7,11 @@ import io
 import json
 import os
 import zipfile
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bag
 from tickerlake import jobs, schemas, tables
@@ -124,6 +126,40 @@ def test_a_filled_lake_takes_new_archives_only_when_asked(spark, small_tables, s
     assert _zone_tables(spark, root) == _zone_tables(spark, fresh) != before
 
 
+def _stop_inside(stages, zone, table):
+    """The stages, of which one fails after it has written some of its rows."""
+    def build(rows):
+        last = F.when(F.col(rows.columns[0]).isNotNull(), F.raise_error(F.lit("stopped"))).cast("boolean")
+        return rows.unionByName(rows.where(last.isNull()))
+
+    return [replace(st, build=lambda st=st: build(st.build())) if (st.zone, st.table) == (zone, table) else st for st in stages]
+
+
+def test_a_replacement_stopped_inside_a_write_leaves_whole_tables(spark, small_tables, scratch):
+    statements, securities, capital, archives = _inputs(spark, small_tables)
+    old, new = (statements, securities, capital, archives.limit(0)), (statements, securities, capital, archives)
+    pipelines.reports_lake_load(spark, scratch, *old)
+    before, refined = _zone_tables(spark, scratch), pipelines.refined_statements(spark, scratch)
+    with pytest.raises(Exception, match="stopped"):
+        pipelines.run_stages(spark, scratch, _stop_inside(pipelines.report_stages(spark, scratch, *new), "refined", "itr"), overwrite=True)
+    stopped = _zone_tables(spark, scratch)
+    assert stopped.keys() == before.keys() and stopped["refined", "itr"] == before["refined", "itr"]
+    assert stopped["raw", "itr/statements"] != before["raw", "itr/statements"]
+    pipelines.reports_lake_load(spark, scratch, *old, overwrite=True)
+    assert _zone_tables(spark, scratch) == before
+    assert bag(refined.collect()) == bag(pipelines.refined_statements(spark, scratch).collect())
+    assert len(lake.ProgressLog(spark, scratch).replaced()) == 14
+
+
+def test_rejected_payloads_are_recorded_once_and_stay(spark, scratch):
+    bad = [_payload("aaaa3", 2, "1", "n/a"), _payload("BBBB4", 2, "n/a"), _payload("CCCC4", 2, "1")]
+    every = spark.createDataFrame(bad, streams.PAYLOAD_SCHEMA)
+    stored = lambda: sorted(r.path for r in spark.read.parquet(lake.table_path(scratch, "quarantine", "price_payloads")).collect())
+    for rows in (every.where("path LIKE '%aaaa3%'"), every.where("path LIKE '%BBBB4%'"), every, every.limit(0)):
+        pipelines.record_rejected(scratch, payload_source.parse_payloads(rows))
+    assert stored() == sorted(b[0] for b in bad[:2])
+
+
 def _archive(day: int, value: str, *more: str):
     """A landed statement archive made up for the test: one line with ``value``, then ``more`` lines."""
     text = "\n".join(["CNPJ_CIA;DT_REFER;CD_CVM;CD_CONTA;VL_CONTA", f"C1;2025-03-31;1;3.01;{value}", *more])

@@ -42,6 +42,12 @@ def trusted_accounts(spark: SparkSession, d: str) -> DataFrame:
     return filings.trusted_accounts(_statements(spark, d))
 
 
+def statements_as_known(spark: SparkSession, d: str) -> DataFrame:
+    """Every trusted statement line with the time from and until which it was known."""
+    landed = archive_source.read_filings(_archives(spark, d), "itr", ["BPA", "BPP", "DRE"], schemas.STATEMENTS, with_time=True)
+    return filings.statements_as_known(_statements(spark, d), landed)
+
+
 def trusted_tickers(spark: SparkSession, d: str) -> DataFrame:
     """Listed share tickers each company still trades on the exchange, from its latest record per security type."""
     return filings.trusted_tickers(_securities(spark, d))
@@ -170,7 +176,7 @@ def indicator_growth(spark: SparkSession, d: str) -> DataFrame:
 def _parsed(spark: SparkSession, payloads: DataFrame) -> DataFrame:
     """Parsed payloads, after the malformed ones are listed in the lake's quarantine."""
     parsed = reliable_checkpoint(payload_source.parse_payloads(payloads))
-    lake.write_table(payload_source.quarantine(parsed), lake_root(spark), "quarantine", "price_payloads", overwrite=True, unique=True)
+    pipelines.record_rejected(lake_root(spark), parsed)
     return parsed
 
 

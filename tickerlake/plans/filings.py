@@ -7,7 +7,7 @@ shuffle per table and map-side combining, whatever the key skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.calendar import year_quarter
@@ -46,25 +46,25 @@ def scale_statement_values(raw: DataFrame) -> DataFrame:
 TRUSTED_ORDER = ["period_start", "VERSAO"]
 
 
-def account_candidates(raw: DataFrame) -> DataFrame:
-    """Consolidated statement rows reduced to the key, the ordering columns and
-    the values kept by ``trusted_accounts``."""
+def account_candidates(raw: DataFrame, *more: Column) -> DataFrame:
+    """Consolidated statement rows reduced to the key, the ordering columns, the
+    values kept by ``trusted_accounts`` and ``more``."""
     con = consolidated_statements(raw)
     return con.select(
         *STATEMENT_KEY,
         F.when(F.col("statement") == "dre", F.col("DT_INI_EXERC")).alias("period_start"),
-        "VERSAO", *STATEMENT_TIE_BREAK,
+        "VERSAO", *STATEMENT_TIE_BREAK, *more,
     )
 
 
+def has_winner() -> Column:
+    """Whether a line's latest row has a version (and a period start in the income statement)."""
+    return F.col("VERSAO").isNotNull() & ((F.col("statement") != "dre") | F.col("period_start").isNotNull())
+
+
 def finish_trusted_accounts(kept: DataFrame) -> DataFrame:
-    """Drop keys whose winner lacks a version (or a period start in the income
-    statement) and scale values to currency units."""
-    kept = kept.where(
-        F.col("VERSAO").isNotNull()
-        & ((F.col("statement") != "dre") | F.col("period_start").isNotNull())
-    )
-    return kept.select(
+    """Drop lines without a valid latest row and scale values to currency units."""
+    return kept.where(has_winner()).select(
         "statement", "DT_REFER", F.col("CNPJ_CIA").alias("CNPJ"), "CD_CVM", "CD_CONTA", "DS_CONTA",
         scale_currency("VL_CONTA", "ESCALA_MOEDA").alias("VL_CONTA"),
     )
@@ -83,9 +83,34 @@ def trusted_accounts(raw: DataFrame) -> DataFrame:
     return finish_trusted_accounts(kept)
 
 
-def split_by_statement(accounts: DataFrame) -> dict[str, DataFrame]:
-    """The trusted table of each statement."""
-    return {s: accounts.where(F.col("statement") == s) for s in ("bpa", "bpp", "dre")}
+def statements_as_known(statements: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every trusted statement line as it was known on any day.
+
+    ``statements`` was known from the start; the rows of ``landed`` (with the same columns)
+    add to it, each at its time ``modified``.  A line is known from KNOWN_FROM (null: the
+    start) until KNOWN_TO (null: still), when it was restated or dropped.
+
+    The rows that arrive together are first reduced to one winner per line, so each
+    line's history is as short as the number of times that it arrived.
+    """
+    rows = account_candidates(statements, F.lit(None).cast("timestamp_ntz").alias("KNOWN_FROM")).unionByName(
+        account_candidates(landed, F.col("modified").alias("KNOWN_FROM"))
+    )
+    order = [*TRUSTED_ORDER, *STATEMENT_TIE_BREAK]
+    arrived = rows.groupBy(*STATEMENT_KEY, "KNOWN_FROM").agg(F.max(F.struct(*order)).alias("best"))
+    line = Window.partitionBy(*STATEMENT_KEY).orderBy(F.col("KNOWN_FROM").asc_nulls_first())
+    best = arrived.withColumn("best", F.max("best").over(line)).select(*STATEMENT_KEY, "KNOWN_FROM", *[F.col("best")[c].alias(c) for c in order])
+    known = best.withColumn("state", F.when(has_winner(), F.struct("CD_CVM", "DS_CONTA", scale_currency("VL_CONTA", "ESCALA_MOEDA").alias("VL_CONTA"))))
+    changed = known.withColumn("same", (F.row_number().over(line) > 1) & F.col("state").eqNullSafe(F.lag("state").over(line))).where("NOT same")
+    return changed.withColumn("KNOWN_TO", F.lead("KNOWN_FROM").over(line)).where("state IS NOT NULL").select(
+        "statement", "DT_REFER", F.col("CNPJ_CIA").alias("CNPJ"), "state.CD_CVM", "CD_CONTA", "state.DS_CONTA", "state.VL_CONTA", "KNOWN_FROM", "KNOWN_TO"
+    )
+
+
+def known_on(history: DataFrame, day: Column) -> DataFrame:
+    """The trusted lines as they were known at ``day``, a time or a column of ``history`` joined with other rows."""
+    begun = F.col("KNOWN_FROM").isNull() | (F.col("KNOWN_FROM") <= day)
+    return history.where(begun & (F.col("KNOWN_TO").isNull() | (F.col("KNOWN_TO") > day))).drop("KNOWN_FROM", "KNOWN_TO")
 
 
 def latest_period_start(raw: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Zone-by-zone lake loads: filings (raw -> trusted -> refined) and prices.
 
-Each load is a fixed sequence of table writes.  Every stage reads its inputs
-from tables written before it, and every completed write is recorded in the
-root's progress log, so a load stopped at any point resumes where it stopped:
-finished tables are skipped, an unfinished one is rewritten whole.
+Each load is a fixed sequence of tables.  Every stage reads its inputs from tables
+built before it, and every table is built in a folder of its own that the root's
+progress log names once it is complete.  So a load stopped at any point, even while
+it replaces a filled lake, leaves complete tables, and resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from tickerlake.operators.latest import latest_per_key
 from tickerlake.plans import filings, prices
 from tickerlake.sources import archives as archive_source
 from tickerlake.sources import lake
-from tickerlake.session import reliable_checkpoint, scratch_dir
+from tickerlake.session import reliable_checkpoint
 from tickerlake.sources import payloads as payload_source
 
 STATEMENTS = ("bpa", "bpp", "dre")
@@ -46,17 +46,13 @@ class Stage:
 
 def run_stages(spark: SparkSession, root: str, stages: list[Stage], stop_after: int | None = None,
                overwrite: bool = False) -> None:
-    """Write each stage's table unless the progress log says it is done with the same inputs.
+    """Build each stage's table unless the progress log says it is done with the same inputs.
 
     A lake filled from other inputs is left alone, with an error, unless ``overwrite``
-    asks to build every such table anew.
-
-    A table without a progress row - never written, or written only in part
-    before a stop - is rewritten whole.  ``stop_after`` ends the run after that
-    many writes (for rehearsing restarts).
+    asks to build every such table anew.  ``stop_after`` ends the run after that many
+    tables (for rehearsing restarts).
     """
-    log = lake.ProgressLog(spark, root)
-    done = log.done()
+    done = lake.ProgressLog(spark, root).done()
     names = {(st.zone.lower(), st.table.lower()): st.inputs for st in stages}
     if not overwrite and (old := sorted(k for k, v in names.items() if done.get(k, v) != v)):
         raise FileExistsError(f"{root} holds tables built from other inputs ({'/'.join(old[0])}, ...); overwrite replaces them")
@@ -66,9 +62,7 @@ def run_stages(spark: SparkSession, root: str, stages: list[Stage], stop_after:
             continue
         if stop_after is not None and written >= stop_after:
             return
-        stored = lake.write_table(st.build(), root, st.zone, st.table, overwrite=True,
-                                  partition_by=list(st.partition_by) or None, unique=st.unique)
-        log.record(st.zone, st.table, stored.count(), st.inputs)
+        lake.replace_table(st.build(), root, st.zone, st.table, st.inputs, st.partition_by, st.unique)
         written += 1
 
 
@@ -154,11 +148,7 @@ def _row_changes(before: DataFrame, after: DataFrame, zone: str, table: str) ->
 def reports_lake_reload(spark: SparkSession, root: str, statements: DataFrame, securities: DataFrame,
                         capital: DataFrame, archives: DataFrame) -> DataFrame:
     """Rebuild a filled lake from new inputs and count, per table, the rows that came and went."""
-    kept = scratch_dir(spark, "before-reload")
-    before = {}
-    for (zone, table), rows in _report_tables(spark, root).items():
-        rows.write.parquet(f"{kept}/{zone}/{table}")
-        before[zone, table] = spark.read.schema(rows.schema).parquet(f"{kept}/{zone}/{table}")
+    before = _report_tables(spark, root)
     reports_lake_load(spark, root, statements, securities, capital, archives, overwrite=True)
     after = _report_tables(spark, root)
     changes = reduce(DataFrame.unionByName, [_row_changes(before[k], after[k], *k) for k in before])
@@ -183,11 +173,16 @@ def prices_lake_load(spark: SparkSession, root: str, payloads: DataFrame) -> Dat
     tickers = prices.listed_tickers(active)
     # Read by the quarantine and by the raw zone.
     parsed = reliable_checkpoint(payload_source.parse_payloads(prices.restrict_payloads(payloads, tickers)))
-    lake.write_table(payload_source.quarantine(parsed), root, "quarantine", "price_payloads", overwrite=True)
+    record_rejected(root, parsed)
     apply_payloads(spark, lake.table_path(root, "raw", "prices"), parsed)
     raw = read_raw_prices(spark, lake.table_path(root, "raw", "prices"))
     trusted = prices.min_year_filter(raw.join(tickers, "STOCK", "left_semi")).select(*schemas.PRICE_COLUMNS)
-    return lake.write_table(trusted, root, "trusted", "prices", overwrite=True)
+    return lake.replace_table(trusted, root, "trusted", "prices")
+
+
+def record_rejected(root: str, parsed: DataFrame) -> None:
+    """Add the malformed payloads to the lake's lasting record of them."""
+    lake.record_new(payload_source.quarantine(parsed), lake.table_path(root, "quarantine", "price_payloads"), ["path", "fetched_at"])
 
 
 def apply_payloads(spark: SparkSession, raw_path: str, parsed: DataFrame) -> None:

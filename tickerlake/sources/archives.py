@@ -190,13 +190,15 @@ def drop_report_columns(df: DataFrame, report: str) -> DataFrame:
 
 
 def read_filings(
-    archives: DataFrame, kind: str, report: str | Sequence[str], schema: T.StructType, year: str | int = "all"
+    archives: DataFrame, kind: str, report: str | Sequence[str], schema: T.StructType, year: str | int = "all",
+    with_time: bool = False,
 ) -> DataFrame:
     """The CSV members of one report (or several, read in one pass) of the
-    selected archives as raw typed rows, all members unioned, repeats kept."""
+    selected archives as raw typed rows, all members unioned, repeats kept;
+    ``with_time`` adds when each row's archive landed, as ``modified``."""
     reports = [report] if isinstance(report, str) else list(report)
     lines = member_lines(select_archives(archives, kind, year), reports, kind, columns=schema.fieldNames(), keep_line=False)
-    out = parse_member_lines(lines, schema)
+    out = parse_member_lines(lines, schema, keep_line=with_time).drop("path", "line_no", "line")
     for r in reports:
         out = drop_report_columns(out, r)
     return out

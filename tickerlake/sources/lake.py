@@ -5,9 +5,11 @@
   table unless asked.
 * ``write_partitions`` replaces only the partitions present in the data
   (dynamic partition overwrite), used for the per-ticker price zone.
-* ``ProgressLog`` records each completed table write as an appended row, so a
-  restarted load skips finished tables and rewrites only unfinished ones; a
-  table without a progress row is never read as complete.
+* ``replace_table`` builds a table in a fresh folder and then names that folder in
+  the ``ProgressLog``, one appended row per build.  Readers follow the log, so they
+  see the old table or the new one, whenever a build stops; a restarted load skips
+  the tables it has finished.
+* ``record_new`` adds only the rows that a table of records does not hold yet.
 * ``MergedTable`` rewrites only the partitions that a merge touches, and readers
   never see a merge before it is complete.
 * ``export_csv`` writes one readable CSV file with plain-notation numbers.
@@ -16,7 +18,8 @@
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +48,30 @@ def write_table(df: DataFrame, root: str, zone: str, table: str, overwrite: bool
 
 
 def read_table(spark: SparkSession, root: str, zone: str, table: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, zone, table))
+    """The last finished build of a table."""
+    build = ProgressLog(spark, root).builds().get((zone.lower(), table.lower()))
+    return spark.read.parquet(f"{root.rstrip('/')}/{build[0]}" if build else table_path(root, zone, table))
+
+
+def replace_table(df: DataFrame, root: str, zone: str, table: str, inputs: str = "",
+                  partition_by: Sequence[str] = (), unique: bool = False) -> DataFrame:
+    """Write the distinct rows of ``df`` beside the table's earlier builds, make them current and return them.
+
+    What readers took from an earlier build stays valid, since no build is ever changed.
+    """
+    spark, folder = df.sparkSession, f"{zone.lower()}/{table.lower()}/build-{uuid.uuid4().hex[:12]}"
+    path = f"{root.rstrip('/')}/{folder}"
+    (df if unique else df.distinct()).write.partitionBy(*partition_by).parquet(path)
+    stored = spark.read.parquet(path)
+    ProgressLog(spark, root).record(zone, table, stored.count(), inputs, folder)
+    return stored
+
+
+def record_new(records: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Append the records whose ``keys`` the table at ``path`` lacks; all others stay as they are."""
+    known = _try_read(records.sparkSession, path, records.schema)
+    new = records.dropDuplicates(list(keys))
+    (new if known is None else new.join(known, list(keys), "left_anti")).write.mode("append").parquet(path)
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -71,28 +97,38 @@ def fingerprint(*tables: DataFrame) -> str:
 
 
 class ProgressLog:
-    """Completed writes of one lake root, one appended row per table."""
+    """The finished builds of one lake's tables, one appended row each."""
 
     SCHEMA = T.StructType([
         T.StructField("zone", T.StringType()), T.StructField("table", T.StringType()),
         T.StructField("rows", T.LongType()), T.StructField("finished_at", T.TimestampNTZType()),
-        T.StructField("inputs", T.StringType()),
+        T.StructField("inputs", T.StringType()), T.StructField("folder", T.StringType()),
     ])
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/_progress"
 
-    def done(self) -> dict[tuple[str, str], str]:
-        """The finished tables, each with the fingerprint of the inputs it was last built from."""
+    def builds(self) -> dict[tuple[str, str], tuple[str, str]]:
+        """The current folder of each finished table, and the fingerprint of the inputs it was built from."""
         log = _try_read(self.spark, self.path, self.SCHEMA)
         if log is None:
             return {}
-        last = log.groupBy("zone", "table").agg(F.max_by("inputs", "finished_at").alias("inputs"))
-        return {(r["zone"], r["table"]): r["inputs"] for r in last.collect()}
+        last = log.groupBy("zone", "table").agg(F.max_by(F.struct("folder", "inputs"), "finished_at").alias("last")).collect()
+        return {(r["zone"], r["table"]): (r["last"]["folder"] or f"{r['zone']}/{r['table']}", r["last"]["inputs"]) for r in last}
+
+    def done(self) -> dict[tuple[str, str], str]:
+        """The finished tables, each with the fingerprint of its inputs."""
+        return {table: inputs for table, (_, inputs) in self.builds().items()}
+
+    def replaced(self) -> list[str]:
+        """Folders of earlier builds, which may be deleted once nobody reads them."""
+        log = _try_read(self.spark, self.path, self.SCHEMA)
+        current = {folder for folder, _ in self.builds().values()}
+        return [] if log is None else sorted({r[0] for r in log.select("folder").collect()} - current - {None})
 
-    def record(self, zone: str, table: str, rows: int, inputs: str = "") -> None:
-        row = [(zone.lower(), table.lower(), int(rows), _dt.datetime.now(), inputs)]
+    def record(self, zone: str, table: str, rows: int, inputs: str, folder: str) -> None:
+        row = [(zone.lower(), table.lower(), int(rows), _dt.datetime.now(), inputs, folder)]
         self.spark.createDataFrame(row, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
