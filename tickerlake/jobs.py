@@ -9,10 +9,11 @@ with them.  Jobs that write lake zones take their root from
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerlake import schemas, tables
 from tickerlake.functions.text import ticker_from_path
-from tickerlake.plans import analytics, filings, investing, models, panel, pipelines, prices, profiles
+from tickerlake.plans import analytics, balance, filings, investing, models, panel, pipelines, prices, profiles
 from tickerlake.session import lake_root, reliable_checkpoint, scratch_dir, stream_dir
 from tickerlake.sources import archives as archive_source
 from tickerlake.sources import lake, listings
@@ -171,6 +172,16 @@ def indicator_growth(spark: SparkSession, d: str) -> DataFrame:
     return panel.indicator_growth(financial_indicators(spark, d))
 
 
+def filled_balance_sheets(spark: SparkSession, d: str) -> DataFrame:
+    """Amounts that balance sheets leave out although their other accounts determine them."""
+    return balance.filled_balance_sheets(_statements(spark, d))
+
+
+def indicator_label_candidates(spark: SparkSession, d: str) -> DataFrame:
+    """Account descriptions that the indicator rules miss although they resemble an accepted wording."""
+    return panel.indicator_label_candidates(reliable_checkpoint(trusted_accounts(spark, d)))
+
+
 # ---- prices --------------------------------------------------------------
 
 def _parsed(spark: SparkSession, payloads: DataFrame) -> DataFrame:
@@ -208,6 +219,13 @@ def trusted_prices(spark: SparkSession, d: str) -> DataFrame:
     return prices.trusted_bars(_parsed(spark, prices.restrict_payloads(_payloads(spark, d), tickers)))
 
 
+def price_fetch_status(spark: SparkSession, d: str) -> DataFrame:
+    """Which active tickers must be fetched again; malformed payloads of all tickers are recorded."""
+    summary = reliable_checkpoint(prices.fetch_summary(payload_source.parse_payloads(_payloads(spark, d))))
+    pipelines.record_rejected(lake_root(spark), summary)
+    return prices.price_fetch_status(summary, prices.listed_tickers(active_companies(spark, d)))
+
+
 def price_history_upsert(spark: SparkSession, d: str) -> DataFrame:
     """The stored daily history per ticker, brought up to date; the newest fetch wins per date."""
     return pipelines.price_history_upsert(spark, lake.table_path(lake_root(spark), "raw", "price_history"), _payloads(spark, d))
@@ -238,11 +256,11 @@ def corporate_action_events(spark: SparkSession, d: str) -> DataFrame:
 def _panel_parts(spark: SparkSession, d: str):
     """Active companies, indicators with shares and quarterly medians.
 
-    The active companies (a small table) feed both the ticker side and the
-    price side; they are checkpointed once so the raw filings are not
-    aggregated for them twice.
+    The trusted accounts feed the indicators and the active companies, and these
+    the ticker side and the price side; both are checkpointed, so the raw filings
+    are aggregated once.
     """
-    acc = trusted_accounts(spark, d)
+    acc = reliable_checkpoint(trusted_accounts(spark, d))
     active = reliable_checkpoint(filings.active_companies(acc, trusted_tickers(spark, d)))
     with_shares = panel.indicators_with_shares(panel.financial_indicators(acc), trusted_shares(spark, d))
     medians = prices.quarterly_median_price(prices.trusted_prices(_payloads(spark, d), active))
@@ -438,8 +456,6 @@ def filings_incremental_merge(spark: SparkSession, d: str) -> DataFrame:
 
 def csv_export(spark: SparkSession, d: str) -> DataFrame:
     """The indicators exported as one plain-notation CSV file; returns its numbered lines."""
-    from pyspark.sql import functions as F
-
     path = f"{scratch_dir(spark, 'csv-export')}/financial_indicators"
     order = [F.col("DT_REFER").asc_nulls_first(), F.col("CNPJ").asc_nulls_first(), F.col("CD_CVM").asc_nulls_first()]
     lake.export_csv(financial_indicators(spark, d), path, order)
@@ -560,7 +576,7 @@ def recovered_indicators(spark: SparkSession, d: str) -> DataFrame:
 
 def company_profiles(spark: SparkSession, d: str) -> DataFrame:
     """One JSON document per active company: name, tickers, quarterly figures and latest closes."""
-    accounts = trusted_accounts(spark, d)
+    accounts = reliable_checkpoint(trusted_accounts(spark, d))
     active = reliable_checkpoint(filings.active_companies(accounts, trusted_tickers(spark, d)))
     with_shares = panel.indicators_with_shares(panel.financial_indicators(accounts), trusted_shares(spark, d))
     found = profiles.company_profiles(_statements(spark, d), active, with_shares, prices.trusted_prices(_payloads(spark, d), active))
@@ -579,8 +595,23 @@ def ticker_risk_profile(spark: SparkSession, d: str) -> DataFrame:
     return investing.ticker_risk_profile(readjusted_prices(spark, d))
 
 
+def segment_return_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Exact yearly median and value at risk of daily returns per listing segment."""
+    return investing.segment_return_quantiles(readjusted_prices(spark, d), active_companies(spark, d))
+
+
+def value_backtest_as_known(spark: SparkSession, d: str) -> DataFrame:
+    """The same backtest on statements as they were known on the day of purchase, before later restatements."""
+    bought = F.date_add("DT_REFER", investing.FILING_DEADLINE).cast("timestamp_ntz")
+    return _backtest(spark, d, filings.known_on(statements_as_known(spark, d), bought))
+
+
 def value_backtest(spark: SparkSession, d: str) -> DataFrame:
     """Growth of shares held for a quarter, grouped by earnings yield at purchase."""
-    accounts = trusted_accounts(spark, d)
+    return _backtest(spark, d, trusted_accounts(spark, d))
+
+
+def _backtest(spark: SparkSession, d: str, accounts: DataFrame) -> DataFrame:
+    accounts = reliable_checkpoint(accounts)
     active = reliable_checkpoint(filings.active_companies(accounts, trusted_tickers(spark, d)))
     return investing.value_backtest(panel.financial_indicators(accounts), active, trusted_shares(spark, d), readjusted_prices(spark, d))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.rank import rank_within
+from tickerlake.operators.selection import values_at_ranks
 from tickerlake.plans import filings, panel, prices
 from tickerlake.session import reliable_checkpoint
 
@@ -32,6 +33,18 @@ def readjusted_prices(history: DataFrame) -> DataFrame:
     )
 
 
+def segment_return_quantiles(bars: DataFrame, active: DataFrame) -> DataFrame:
+    """Exact yearly median and value at risk of the daily returns of each listing segment's tickers."""
+    before = F.lag("ADJ_CLOSE").over(Window.partitionBy("STOCK").orderBy("date"))
+    returns = bars.where(F.col("ADJ_CLOSE") > 0).select("STOCK", F.year("date").alias("YEAR"), (F.col("ADJ_CLOSE") / before - 1).alias("RET"))
+    segments = active.select(F.upper("STOCK").alias("STOCK"), "SEGMENTO").distinct()
+    found = values_at_ranks(returns.join(segments, "STOCK"), ["SEGMENTO", "YEAR"], "RET", {
+        "_low": lambda n: F.floor((n + 1) / 2), "_high": lambda n: F.floor((n + 2) / 2),
+        "RISK_5": lambda n: F.ceil(n / 20), "RISK_1": lambda n: F.ceil(n / 100),
+    })
+    return found.select("SEGMENTO", "YEAR", F.col("N").alias("N_RETURNS"), ((F.col("_low") + F.col("_high")) / 2).alias("MEDIAN_RETURN"), "RISK_5", "RISK_1")
+
+
 def ticker_risk_profile(bars: DataFrame) -> DataFrame:
     """Volatility, beta against the mean return of all tickers and deepest fall, per ticker and year."""
     by_date = Window.partitionBy("STOCK").orderBy("date")
@@ -43,7 +56,7 @@ def ticker_risk_profile(bars: DataFrame) -> DataFrame:
         .withColumn("FALL", 1 - F.col("ADJ_CLOSE") / F.max("ADJ_CLOSE").over(in_year))
         .select("STOCK", "date", "YEAR", "RET", "FALL")
     )
-    market = returns.groupBy("date").agg(F.avg("RET").alias("MARKET"))
+    market = F.broadcast(returns.groupBy("date").agg(F.avg("RET").alias("MARKET")))  # one row a day
     own = F.when(F.col("RET").isNotNull(), F.col("MARKET"))
     return returns.join(market, "date").groupBy("STOCK", "YEAR").agg(
         F.count("RET").alias("N_RETURNS"), F.stddev_samp("RET").alias("_sd"),

@@ -8,6 +8,9 @@ close of the quarter before each statement's quarter.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,6 +102,47 @@ def recovered_indicators(indicators: DataFrame, accounts: DataFrame) -> DataFram
     ], filled.alias("RECOVERED"))
 
 
+def _composed(labels: Column) -> Column:
+    """Labels with each letter and its accents as one character."""
+    @F.arrow_udf("string")
+    def compose(texts: pa.Array) -> pa.Array:
+        return pa.array([t and unicodedata.normalize("NFC", t) for t in texts.to_pylist()], pa.string())
+
+    return compose(labels)
+
+
+def _trigrams(text: Column) -> Column:
+    """The different sequences of three characters in a text."""
+    return F.array_distinct(F.transform(F.sequence(F.lit(3), F.greatest(F.char_length(text), F.lit(3))), lambda end: F.substring(text, end - 2, 3)))
+
+
+def indicator_label_candidates(accounts: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Descriptions that the label rules miss although they resemble an accepted one.
+
+    SIMILARITY is the share of three-character sequences in common with the closest accepted label.
+    Only different descriptions are compared, each with the few labels of its statement's rule.
+    N_ROWS counts their lines, N_GAPS the filings among them that have no value for the INDICATOR.
+    """
+    rule = {r.statement: r for r in LABEL_RULES}
+    by_statement = lambda value: F.coalesce(*[F.when(F.col("statement") == s, value(r)) for s, r in rule.items()])
+    missed = accounts.where(F.col("statement").isin(list(rule)) & F.col("DS_CONTA").isNotNull()).where(
+        ~by_statement(lambda r: normalize_label("DS_CONTA").isin(list(r.values))))
+
+    def closest(r: Rule) -> Column:
+        accepted = [sorted({v[i : i + 3] for i in range(len(v) - 2)}) for v in r.values]
+        own = F.filter(_trigrams(F.col("LABEL")), lambda t: F.char_length(t) == 3)
+        return F.greatest(*[F.size(F.array_intersect(own, F.lit(a))) / F.size(F.array_union(own, F.lit(a))) for a in accepted], F.lit(0.0))
+
+    labels = missed.select("statement", "DS_CONTA").distinct().withColumn("LABEL", normalize_label(_composed(F.col("DS_CONTA"))))
+    close = labels.withColumns({"INDICATOR": by_statement(lambda r: F.lit(r.tag)), "SIMILARITY": by_statement(closest)})
+    lines = missed.join(close.where(F.col("SIMILARITY") >= threshold), ["statement", "DS_CONTA"])
+    known = F.explode(F.array_compact(F.array(*[F.when(F.col(r.tag).isNotNull(), F.lit(r.tag)) for r in rule.values()]))).alias("INDICATOR")
+    filled = financial_indicators(accounts).select(*INDICATOR_KEY, known, F.lit(True).alias("filled"))
+    filings = lines.groupBy("INDICATOR", "LABEL", "SIMILARITY", *INDICATOR_KEY).count().join(filled, [*INDICATOR_KEY, "INDICATOR"], "left")
+    return filings.groupBy("INDICATOR", "LABEL", "SIMILARITY").agg(
+        F.sum("count").alias("N_ROWS"), F.count(F.when(F.col("filled").isNull(), 1)).alias("N_GAPS"))
+
+
 def _quarter_columns(df: DataFrame) -> DataFrame:
     y, q = year_quarter("DT_REFER")
     return df.withColumn("QUARTER", q).withColumn("YEAR", y)

@@ -45,6 +45,31 @@ def trusted_bars(parsed: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     return min_year_filter(newest_payload_bars(parsed), min_year).select(*PRICE_COLUMNS)
 
 
+def fetch_summary(parsed: DataFrame) -> DataFrame:
+    """Each parsed payload with its KIND (malformed, empty or good) and its first and last date, without the bars."""
+    days = F.map_keys("series")
+    kind = F.when(F.col("malformed"), F.lit("malformed")).when(F.size(days) > 0, F.lit("good")).otherwise(F.lit("empty"))
+    return parsed.select("path", "STOCK", "fetched_at", "malformed", "reason", kind.alias("KIND"),
+                         *[F.when(kind == "good", day.try_cast("date")).alias(name) for name, day in (("FIRST", F.array_min(days)), ("LAST", F.array_max(days)))])
+
+
+def price_fetch_status(summary: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Whether each listed ticker's landed prices are usable or must be fetched again.
+
+    A good newest payload that starts later than an older good one is 'truncated': history would be lost.
+    """
+    known = summary.groupBy("STOCK").agg(
+        F.max(F.struct("fetched_at", "path", "KIND", "FIRST")).alias("newest"),
+        F.max(F.when(F.col("KIND") == "good", F.col("fetched_at"))).alias("LAST_GOOD"),
+        F.min("FIRST").alias("FIRST_DATE"), F.max("LAST").alias("LAST_DATE"), F.count(F.when(F.col("malformed"), 1)).alias("N_MALFORMED"),
+    )
+    status = F.when(F.col("newest").isNull(), F.lit("missing")).when(F.col("newest.FIRST") > F.col("FIRST_DATE"), F.lit("truncated")).otherwise(F.col("newest.KIND"))
+    return tickers.join(known, "STOCK", "left").select(
+        "STOCK", status.alias("STATUS"), F.col("newest.fetched_at").alias("LAST_FETCH"), "LAST_GOOD", "FIRST_DATE", "LAST_DATE",
+        F.coalesce("N_MALFORMED", F.lit(0)).alias("N_MALFORMED"),
+    )
+
+
 def payload_history(parsed: DataFrame) -> DataFrame:
     """Every bar of the well-formed payloads whose path names a ticker, with the payload it is from."""
     bars = explode_bars(parsed).where(F.col("STOCK").isNotNull())
