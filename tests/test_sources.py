@@ -197,3 +197,11 @@ def test_odd_cells_do_not_fail_an_archive(spark):
     text = f"{HEADER}\nA;2025-03-31;1;x\ry;1;1;{'z' * 200_000};1;2025\n"
     row = archives.read_filings(_archive_df(spark, [("itr_DRE_con_2025.csv", text)]), "itr", "DRE", schemas.STATEMENTS).first()
     assert (row.DENOM_CIA, len(row.DS_CONTA), row.DT_INI_EXERC) == ("x\ry", 200_000, None)
+
+
+def test_links_are_read_as_browsers_do():
+    page = """<script>document.write('<a href="written.zip">')</script><a href=/it's.zip>1</a><p title="a > b"><A HREF='2.zip' href="no">2</A>
+    <a data-href="no">3</a><!-- <a href="no"> --><a href = "4.zip?a=1&amp;b=2&copy=3&#233;">4</a><a/href="5.zip"/><abbr href="no"><a href="open.zip>6</a>
+    <title><a href=no></title><a href>7</a><a href=8.zip"""
+    assert listings.hrefs(page) == ["/it's.zip", "2.zip", None, "4.zip?a=1&b=2&copy=3\u00e9", "5.zip", "", "", "8.zip"]
+    assert listings.hrefs("") == [] and listings.hrefs(None) is None

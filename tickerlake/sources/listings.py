@@ -1,36 +1,25 @@
 """Crawled directory listings: the archive links of one document kind.
 
-Comments are skipped and the attributes of each start tag are read in order, so a
-'>' inside a value does not end a tag and only an attribute named href counts.
-Links stay in arrays per
-page until the end, so page order and positions need no window or shuffle.
+Links stay in arrays per page until the end, so page order and positions need no
+window or shuffle.
 """
 
-import html
-import re
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.functions.markup import attribute, tag_pattern
 from tickerlake.functions.text import file_name
 
-# A comment, or one <a ...> start tag; possessive, so a long tag costs no more than its length.
-A_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<a(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S | re.I)
-# One attribute inside a start tag: its name and its value, with the quotes if any.
-ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]*))?""")
+#: Elements whose content is no markup.
+TAG = tag_pattern("script|style|textarea|title|xmp|iframe|noembed|noframes")
 
 
 def hrefs(page: str | None) -> list[str | None] | None:
     """Every <a> element's decoded href in page order, None where it has none."""
     if page is None:
         return None
-    found = []
-    for tag in A_TAG.finditer(page):
-        if tag[1] is not None:
-            value = next((m[2] or "" for m in ATTRIBUTE.finditer(tag[1]) if m[1].lower() == "href"), None)
-            found.append(value if value is None else html.unescape(value.strip("\"'") if value[:1] in ("'", '"') else value))
-    return found
+    return [attribute(tag[4], "href") for tag in TAG.finditer(page) if tag[3] and not tag[2] and tag[3].lower() == "a"]
 
 
 def page_links(pages: DataFrame) -> DataFrame:
