@@ -6,6 +6,7 @@ import base64
 import hashlib
 import json
 import zlib
+from html.parser import HTMLParser
 
 from tickerlake.llm import chat, html, warc
 
@@ -38,6 +39,41 @@ def test_names_only_hint_at_what_is_no_article():
     assert html.main_text(f"<article><p>{long}</p>{comments}</article>") == long
 
 
+def test_quotes_swallow_no_text_and_link_lists_are_no_article():
+    long = " ".join(["word"] * 60)
+    assert html.main_text(f"<article><p><a href=/it's>One</a> story</p><p>{long}</p><p>That's all</p></article>") == f"One story {long} That's all"
+    assert html.main_text(f'<article><p class="open>First</p><p>{long}</p></article>') == f"First {long}"
+    others = "".join(f"<li><a href=/{i}>Another story, number {i}</a></li>" for i in range(5))
+    assert html.main_text(f'<article><p>{long} <a href="/x">with a link</a></p><p><a href="/y">A source</a></p><p>{long}</p><ul>{others}</ul></article>') == f"{long} with a link A source {long}"
+
+
+def plain_blocks(page):
+    """The text between block-level tags, read with the parser of the standard library."""
+    found, skipped = [[]], []
+
+    class Reader(HTMLParser):
+        def handle_starttag(self, tag, attrs):
+            skipped.extend([tag] * (tag in ("script", "style", "title")))
+            found.extend([[]] * 0 if tag in html._INLINE else [[]])
+
+        def handle_endtag(self, tag):
+            skipped[:] = [t for t in skipped if t != tag]
+            found.extend([[]] * 0 if tag in html._INLINE else [[]])
+
+        def handle_data(self, data):
+            found[-1].extend([data] * (not skipped))
+
+    reader = Reader()
+    reader.feed(page)
+    reader.close()
+    return [" ".join("".join(b).split()) for b in found if "".join(b).split()]
+
+
+def test_blocks_match_another_parser(spark, medium_tables):
+    pages = [r.html for r in spark.read.parquet(f"{medium_tables}/pages.parquet").select("html").collect() if r.html]
+    assert pages and all([b.text for b in html.blocks(p)] == plain_blocks(p) for p in pages)
+
+
 def test_extract_text(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "y"), (2, None, None, "y")], "page_id long, url string, html string, text string")
     rows = sorted(map(tuple, html.extract_text(pages).collect()))

@@ -18,13 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.functions.markup import tag_pattern
+
 #: Elements whose content is never text.
 _RAW = "script|style|noscript|template|textarea|select|svg|iframe|title"
-_TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
-    re.S | re.I,
-)
+_TAG = tag_pattern(_RAW)
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
@@ -140,8 +138,17 @@ LABELLED = [
     ((32, 0.0, 3, 0.0, 50, 0.0, 3), 1), ((32, 0.1, 70, 0.0, 2, 1.0, 3), 1), ((45, 0.0, 2, 1.0, 2, 1.0, 3), 1),
     ((60, 0.2, 90, 0.0, 40, 0.0, 3), 1), ((90, 0.0, 0, 0.0, 0, 0.0, 3), 1), ((150, 0.1, 12, 0.0, 80, 0.0, 3), 1),
 ]
-#: Blocks of any shape are article text once they stand in an article.
-LABELLED += [((*shape, ARTICLE), 1) for (*shape, place), _ in LABELLED if place == PLAIN]
+#: Blocks of any shape are article text once they stand in an article, but for links beside links: lists of other pages.
+LABELLED += [
+    ((*shape, ARTICLE), int(shape[1] < 0.8 or max(shape[3], shape[5]) < 0.8)) for (*shape, place), _ in LABELLED if place == PLAIN
+]
+LABELLED += [
+    ((6, 1.0, 7, 1.0, 5, 1.0, ARTICLE), 0), ((9, 1.0, 2, 0.0, 8, 1.0, ARTICLE), 0), ((8, 1.0, 9, 1.0, 60, 0.0, ARTICLE), 0),
+    ((5, 1.0, 40, 0.0, 6, 1.0, ARTICLE), 0), ((12, 1.0, 11, 1.0, 0, 0.0, ARTICLE), 0), ((15, 1.0, 14, 1.0, 16, 1.0, ARTICLE), 0),
+    ((8, 1.0, 30, 0.0, 45, 0.2, ARTICLE), 1), ((2, 1.0, 1, 0.0, 4, 0.0, ARTICLE), 1), ((40, 0.5, 7, 1.0, 6, 1.0, ARTICLE), 1),
+    ((1, 1.0, 1, 0.0, 1, 0.0, ARTICLE), 1), ((1, 1.0, 3, 0.0, 0, 0.0, ARTICLE), 1), ((5, 1.0, 0, 0.0, 90, 0.0, ARTICLE), 1),
+    ((60, 1.0, 1, 1.0, 4, 0.0, NAMED), 0), ((45, 1.0, 3, 0.0, 0, 0.0, NAMED), 0), ((50, 1.0, 50, 0.0, 60, 0.0, NAMED), 0),
+]
 
 
 def grow_tree(rows: list[tuple[tuple, int]]):
