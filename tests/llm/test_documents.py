@@ -124,6 +124,13 @@ def test_links_of_a_large_group_are_counted_in_blocks(spark, monkeypatch):
         assert found[i]["n_links"] == sum(10 * len(a & b) >= 9 * len(a | b) for b in sets) - 1
 
 
+def test_links_are_counted_once_when_a_block_stays_empty(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 1)
+    base = [f"w{i}" for i in range(200)]
+    docs = spark.createDataFrame([(i, " ".join([*base, f"end{i}"])) for i in range(12)], "doc_id long, text string")
+    assert {r["n_links"] for r in jaccard.similar_documents(docs).collect()} == {11}
+
+
 def test_similar_rows_without_an_id_of_their_own(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(None, text), (7, text + " more"), (7, text + " more"), (7, "else"), (None, "own"), (2**60 + 1, "large")]
@@ -133,6 +140,14 @@ def test_similar_rows_without_an_id_of_their_own(spark):
     assert Counter(map(tuple, jaccard.drop_similar(docs).collect())) == Counter([rows[1], *rows[3:]])
 
 
+def runs(places):
+    """Numbers in order, in runs without gaps."""
+    found = []
+    for i in sorted(places):
+        found = [*found[:-1], [*found[-1], i]] if found and found[-1][-1] == i - 1 else [*found, [i]]
+    return found
+
+
 def test_contamination(spark, documents, texts):
     long = next(t for t in texts if t and 100 < len(t.split()) < 200)
     items = [(1, " ".join(long.split()[5:40])), (20, "ONE, two"), (3, None), (4, "!?"), (5, " ".join(texts[-1].split()[100:160])), (5, "w1"), (6, "never seen")]
@@ -143,6 +158,7 @@ def test_contamination(spark, documents, texts):
         w = split(text)
         for i in range(max(1, len(w) - 12) if w else 0):
             windows[tuple(w[i : i + 13])].add(str(item))
+    left = by_id(decontaminate.cut_passages(documents, bench))
     for piece in (20_000, 2):
         hits = decontaminate.benchmark_hits(bench, 13, piece)
         found = by_id(documents.select("doc_id", hits.alias("h")).select("doc_id", "h.*"))
@@ -153,7 +169,11 @@ def test_contamination(spark, documents, texts):
                     if (owners := windows.get(tuple(w[i : i + size]))):
                         hit |= set(range(i, i + size))
                         named |= owners
+            spans = found[n * 3].pop("spans")
             assert found[n * 3] == {"doc_id": n * 3, "n_words": len(w), "n_hit": len(hit), "items": sorted(named)}
+            assert [split(text[s.start : s.end]) for s in spans] == [[w[i] for i in run] for run in runs(hit)]
+            cut = "".join(c for i, c in enumerate(text or "") if not any(s.start <= i < s.end for s in spans))
+            assert left[n * 3]["text"] == (cut if text is not None else None)
     marked = by_id(decontaminate.contamination(documents, bench))
     clean = {r["doc_id"] for r in decontaminate.drop_contaminated(documents, bench).collect()}
     assert clean == {i for i, f in marked.items() if not f["contaminated"]}
@@ -213,6 +233,24 @@ def test_likelihood(spark, documents, texts):
             assert math.isclose(f["score"], sum(math.log10(probability(h, w)) for h, w in zip([None, *run], run)), rel_tol=1e-6)
 
 
+def test_discounts_are_those_of_good_and_turing():
+    n = [1000.0, 400.0, 220.0, 140.0, 100.0, 75.0]  # keys that occur once, twice, ...
+    factors = katz.discounts([*n, 3000.0, 20_000.0])
+    beyond = 6 * n[5] / n[0]
+    for r in range(1, 6):
+        good_turing = (r + 1) * n[r] / n[r - 1]
+        assert math.isclose(factors[r], (good_turing / r - beyond) / (1 - beyond))
+    assert factors[6] == 1
+
+
+def test_rows_without_an_id_keep_their_place_in_counts_and_files(spark):
+    rows = [(None, "one two"), (2**60 + 1, "one"), (None, "one two"), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert Counter((r["doc_id"], r["n_tokens"]) for r in katz.score_texts(docs).collect()) == {(None, 3): 2, (2**60 + 1, 2): 1, (7, 1): 1}
+    found = token_files.store_token_ids(docs, TOKENIZER, 2).collect()
+    assert Counter((r["doc_id"], r["ids_crc32"]) for r in found) == Counter((i, _crc(_ids(t, 2))) for i, t in rows)
+
+
 def _ids(text, end):
     return [*Tokenizer.from_file(TOKENIZER).encode(text or "", add_special_tokens=False).ids, end]
 

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import json
 import zlib
+from collections import Counter
 from html.parser import HTMLParser
 
 from tickerlake.llm import chat, html, warc
@@ -94,6 +95,13 @@ def test_archives(spark, scratch):
     assert warc.archive_pages(frame.limit(0)).count() == 0
 
 
+def test_archives_of_rows_without_an_id_of_their_own(spark):
+    rows = [(None, "u", "a"), (3, "u", "a"), (3, "u", "a"), (2**60 + 1, "u", "b"), (None, "u", "c")]
+    found = warc.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert Counter((r["page_id"], r["record_type"], r["refers_to"]) for r in found) == {
+        (3, "response", None): 1, (3, "revisit", 3): 1, (None, "revisit", 3): 1, (2**60 + 1, "response", None): 1, (None, "response", None): 1}
+
+
 def test_normalised_records_are_members_of_their_own(tmp_path):
     plain = [warc.record(i, "u", b"payload %d" % i * 1000, None, "2020-01-01T00:00:00Z") for i in range(50)]
     (tmp_path / "one.gz").write_bytes(zlib.compress(b"".join(plain), 6, 31))

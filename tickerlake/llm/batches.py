@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.rows import id_numbers
 from tickerlake.llm.storage import resolve
 from tickerlake.llm.words import SPACED, words
 
@@ -53,7 +54,7 @@ def token_batches(docs: DataFrame, folder: str) -> DataFrame:
             return pa.RecordBatch.from_pylist([{k: v.tobytes() if isinstance(v, np.ndarray) else v for k, v in row.items()}])
 
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+            ids = id_numbers(batch.column("doc_id"))
             out = batch.column("flag").to_numpy(zero_copy_only=False).astype(bool)
             for block in words(batch.column("text"), SPACED):
                 n = len(block.bounds) - 1

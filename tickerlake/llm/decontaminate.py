@@ -11,6 +11,7 @@ enter the index: no phrase can occur anywhere else.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -28,6 +29,9 @@ from tickerlake.session import scratch_dir
 #: Every so many-th position of a run keeps its place in the text.
 SAMPLED = 8
 
+#: A word, as ``ALPHANUMERIC`` has it.
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
 
 class WaveletMatrix:
     """Ranks of symbols in a sequence, one bit a level."""
@@ -181,8 +185,17 @@ def _phrases(folder: str, width: int) -> Iterator[Phrases]:
         yield Phrases(piece.read(), width) if i else _first(folder, width)
 
 
+def _spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
+    """The characters of each run of hit words."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8))).reshape(-1, 2)
+    places = [m.span() for m in _WORD.finditer(text)]
+    return [{"start": places[a][0], "end": places[b - 1][1]} for a, b in edges.tolist()]
+
+
 def benchmark_hits(benchmark: DataFrame, width: int = 13, piece: int = 20_000) -> Column:
-    """What of the benchmark occurs in the column ``text``: ``n_words``, ``n_hit``, ``items``.
+    """What of the benchmark occurs in the column ``text``: ``n_words``, ``n_hit``, ``items``, ``spans``.
+
+    ``spans`` are the merged passages, each with the characters where it starts and ends.
 
     Tasks read the benchmark from the shared checkpoint folder in pieces of ``piece``
     items, so its size is not bound by the driver's memory or a worker's.
@@ -191,10 +204,10 @@ def benchmark_hits(benchmark: DataFrame, width: int = 13, piece: int = 20_000) -
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
     items.coalesce(1).write.option("maxRecordsPerFile", piece).parquet(folder)
 
-    @F.arrow_udf("n_words long, n_hit long, items array<string>")
+    @F.arrow_udf("n_words long, n_hit long, items array<string>, spans array<struct<start: int, end: int>>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            n_words, n_hit, items = [], [], []
+            n_words, n_hit, items, spans = [], [], [], []
             for block in words(texts, ALPHANUMERIC):
                 hit = np.zeros(len(block.hashes), bool)
                 found: list[set[str]] = [set() for _ in block.bounds[1:]]
@@ -207,9 +220,11 @@ def benchmark_hits(benchmark: DataFrame, width: int = 13, piece: int = 20_000) -
                 n_words += np.diff(block.bounds).tolist()
                 n_hit += (upto[block.bounds[1:]] - upto[block.bounds[:-1]]).tolist()
                 items += map(sorted, found)
-            yield pa.StructArray.from_arrays(
-                [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(items, pa.list_(pa.string()))], ["n_words", "n_hit", "items"]
-            )
+                for i, (a, b) in enumerate(zip(block.bounds, block.bounds[1:])):
+                    spans.append(_spans(texts[block.first + i].as_py(), hit[a:b]) if found[i] else [])
+            kinds = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))]
+            columns = map(pa.array, (n_words, n_hit, items, spans), kinds)
+            yield pa.StructArray.from_arrays(list(columns), ["n_words", "n_hit", "items", "spans"])
 
     return run(F.col("text"))
 
@@ -220,8 +235,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> Dat
     Words are runs of letters and digits, ``A``-``Z`` in lower case.  A passage is any
     ``width`` consecutive words of an item, or all words of a shorter one.  Returns one
     row per input row: ``doc_id``, ``n_words``, ``n_hit`` (words inside a passage),
-    ``items`` (ids, as sorted strings, of the items whose passages occur) and
-    ``contaminated``: whether at least a twentieth of the words is hit.  Null and empty
+    ``items`` (ids, as sorted strings, of the items whose passages occur), ``spans`` (the
+    characters of each run of hit words, ``start`` up to ``end``) and ``contaminated``: whether at least a twentieth of the words is hit.  Null and empty
     texts and items have no words; empty tables give no rows and no hits; repeated rows
     count each; other columns are ignored.
     """
@@ -235,5 +250,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 13) ->
     return docs.where(~_contaminated(benchmark_hits(benchmark, width)))
 
 
+def cut_passages(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> DataFrame:
+    """All documents without the passages of the benchmark, columns as they were.
+
+    A text is changed only where a passage is cut out; null texts stay null.
+    """
+    rows = docs.withColumn("_spans", benchmark_hits(benchmark, width)["spans"])
+    ends = F.concat(F.array(F.lit(0)), F.transform("_spans", lambda s: s["end"]))
+    starts = F.concat(F.transform("_spans", lambda s: s["start"]), F.array(F.char_length("text")))
+    parts = F.zip_with(ends, starts, lambda a, b: F.substr("text", a + 1, b - a))
+    return rows.withColumn("text", F.when(F.size("_spans") > 0, F.array_join(parts, "")).otherwise(F.col("text"))).drop("_spans")
+
+
 def _contaminated(hits: Column) -> Column:
     return (hits["n_hit"] > 0) & (20 * hits["n_hit"] >= hits["n_words"])

@@ -147,15 +147,17 @@ def _count_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     ``members`` has ``class``, ``copies``, ``component`` and ``blocks``, into how many its component is cut.
     """
 
-    def run(table: pa.Table) -> pa.Table:
+    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        one, two = (k.as_py() for k in key[1:])
         table = table.sort_by("block")
         block, copies, n = (table.column(c).to_numpy() for c in ("block", "copies", "n_shingles"))
         flat = table.column("shared").combine_chunks()
         ends = np.cumsum(pc.list_value_length(flat).to_numpy())
         grams = np.split(flat.flatten().to_numpy(), ends[:-1])
-        split = int(np.searchsorted(block, block[0], "right"))
-        alone = split == len(block)
-        left, right = (slice(0, split), slice(0 if alone else split, None))
+        alone, split = one == two, int(np.searchsorted(block, one, "right"))
+        left, right = (slice(0, None), slice(0, None)) if alone else (slice(0, split), slice(split, None))
+        if not alone and split in (0, len(block)):  # the other block is empty
+            return pa.table({"class": table.column("class")[:0], "linked": pa.array([], pa.int64())})
         both = _shared(grams[left], grams[right]).astype(np.int64)
         linked = 100 * both >= percent * (n[left, None] + n[None, right] - both)
         if alone:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.batches import END, REQUEST, Batch, each, ranges, requests, store_totals, tallies, token_batches, totals
+from tickerlake.llm.rows import id_column
 from tickerlake.llm.words import mix
 from tickerlake.session import scratch_dir
 
@@ -86,12 +87,13 @@ def score_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that were learned),
     ``train_tokens``, ``base_score`` (add-one unigram model) and ``score``, both log10
     probabilities of the whole text.  Empty tables give no rows; without any learned text
-    every token is unknown.  Other columns are ignored.  The tables of counts and backoff
+    every token is unknown.  Rows with a null ``doc_id`` keep it and are learned from; other
+    columns are ignored.  The tables of counts and backoff
     weights are stored in ``folder``, which must be new and shared by the cluster.
     """
     spark = docs.sparkSession
     folder = folder or scratch_dir(spark, "katz")
-    stored = token_batches(docs.select("doc_id", "text", held_out().alias("flag")), f"{folder}/tokens")
+    stored = token_batches(docs.select("doc_id", "text", F.coalesce(held_out(), F.lit(False)).alias("flag")), f"{folder}/tokens")
     parts = ranges(stored)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +131,7 @@ def score_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
             per_text = lambda values: np.add.reduceat(values, starts)
             base = np.log10((alone + 1) / (train_tokens + distinct + 1))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": b.doc_ids, "held_out": b.held_out, "n_tokens": b.sizes,
+                "doc_id": id_column(b.doc_ids), "held_out": b.held_out, "n_tokens": b.sizes,
                 "n_known": per_text((alone > 0).astype(np.int64)[b.tokens]), "train_tokens": np.full(len(b.sizes), int(train_tokens)),
                 "base_score": per_text(base[b.tokens]), "score": per_text(logs[b.pair]),
             })

@@ -80,7 +80,7 @@ def pieces(docs: DataFrame, tokenizer: str, end: int, length: int) -> DataFrame:
 
 def pack_documents(
     docs: DataFrame, tokenizer: str, length: int = 2048, end: int = 0, most_documents: int | None = None,
-    most_attention: float | None = None, weights: tuple[float, float, float] = (1.0, 0.0, 0.0), together: int = 8192,
+    most_attention: float | None = None, weights: tuple[float, float, float] = (1.0, 0.5, 0.5), together: int = 8192,
 ) -> DataFrame:
     """Pack all documents into as few sequences of at most ``length`` tokens as best-fit finds.
 
@@ -88,7 +88,8 @@ def pack_documents(
     texts are that id alone).  Returns one row per piece: ``doc_id``, ``piece``,
     ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``, its place in
     the sequence.  ``most_documents`` and ``most_attention`` limit a sequence further;
-    unset, neither ever binds.  Documents with a null ``doc_id`` are packed like all others
+    unset, neither ever binds.  ``weights`` say how much room left in tokens, documents and
+    attention cost counts when a piece chooses among sequences.  Documents with a null ``doc_id`` are packed like all others
     and keep it; repeated rows are packed each.  Empty tables give no rows; other columns
     are ignored.
 

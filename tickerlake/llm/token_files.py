@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.rows import id_column, id_numbers
 from tickerlake.llm.storage import new_file, open_random
 from tickerlake.llm.tokenizing import encode_column
 from tickerlake.session import scratch_dir
@@ -117,7 +118,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int) ->
             return pa.RecordBatch.from_pylist([{"part": part, "number": number, "path": path, "n_ids": len(ids)}])
 
         for batch in batches:
-            names = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            names = id_numbers(batch.column("doc_id"))
             for at, ids, bounds in encode_column(batch.column("text"), tokenizer, end):
                 doc_ids.append(names[at : at + len(bounds) - 1])
                 lengths.append(np.diff(bounds))
@@ -155,7 +156,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         data = memoryview(tokens.read(int(bounds[0]), int(bounds[-1])).astype("<u4").tobytes())
                         edges = (4 * (bounds - bounds[0])).tolist()
                         yield pa.RecordBatch.from_arrays([
-                            pa.array(tokens.doc_ids[at : at + 1024]), pa.array(bounds[:-1] + row["start"]), pa.array(np.diff(bounds)),
+                            id_column(tokens.doc_ids[at : at + 1024]), pa.array(bounds[:-1] + row["start"]), pa.array(np.diff(bounds)),
                             pa.array([zlib.crc32(data[a:b]) for a, b in zip(edges, edges[1:])], pa.int64()),
                         ], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
@@ -167,7 +168,8 @@ def store_token_ids(docs: DataFrame, tokenizer: str, end: int = 2, folder: str |
 
     ``folder`` must be new and shared by the cluster; unset, one is made under the
     checkpoint folder.  Empty tables write no file and give no rows; repeated rows are
-    stored as often as they occur; other columns are ignored.
+    stored as often as they occur; those with a null ``doc_id`` keep it and come first; other
+    columns are ignored.
     """
     folder = folder or scratch_dir(docs.sparkSession, "tokens")
     return read_token_files(write_token_files(docs, folder, tokenizer, end))

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.rows import KEY, with_row_keys
 from tickerlake.llm.storage import new_file, open_random, open_stream
 from tickerlake.session import scratch_dir
 
@@ -216,8 +217,18 @@ def archive_pages(pages: DataFrame, least_bytes: int = 0, folder: str | None = N
 
     ``folder`` must be new and shared by the cluster; unset, one is made under the
     checkpoint folder.  Null and empty pages are records with an empty payload; empty
-    tables write nothing and give no rows; ``page_id`` must be unique; other columns
-    are ignored.
+    tables write nothing and give no rows.  Rows with a null or repeated ``page_id`` have
+    records of their own, under numbers in place of the ids; of equal payloads that with the
+    smallest ``page_id`` is the response.  Other columns are ignored.
     """
     folder = folder or scratch_dir(pages.sparkSession, "warc")
-    return read_archives(normalise_archives(write_streams(pages, folder, least_bytes), folder))
+    rows, numbered = with_row_keys(pages.select(F.col("page_id").cast("long").alias("doc_id"), "url", F.col("html").alias("text")), F.col("doc_id").asc_nulls_last())
+    named = rows.select(F.col(KEY).alias("page_id"), "url", F.col("text").alias("html"))
+    found = read_archives(normalise_archives(write_streams(named, folder, least_bytes), folder))
+    if not numbered:
+        return found
+    own = rows.select(F.col(KEY).alias("page_id"), F.col("doc_id").alias("own"))
+    first = rows.select(F.col(KEY).alias("refers_to"), F.col("doc_id").alias("first"))
+    return found.join(own, "page_id").join(first, "refers_to", "left").select(
+        F.col("own").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("first").alias("refers_to")
+    )
