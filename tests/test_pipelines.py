@@ -83,8 +83,8 @@ def test_statement_stream_equals_batch_whatever_the_arrival(spark, small_tables,
     for reverse in (False, True):
         base = f"{scratch}/s{int(reverse)}"
         _split_files(src, f"{base}/landing", 4, reverse)
-        streams.statement_stream_latest(spark, f"{base}/landing", f"{base}/changes", f"{base}/ckpt", max_files=1)
-        assert bag(streams.current_trusted_statements(spark, f"{base}/changes").collect()) == expected
+        streams.statement_stream_latest(spark, f"{base}/landing", f"{base}/table", f"{base}/ckpt", max_files=1)
+        assert bag(streams.current_trusted_statements(spark, f"{base}/table").collect()) == expected
 
 
 def test_statement_stream_restarts_from_its_checkpoint(spark, small_tables, scratch):
@@ -96,19 +96,31 @@ def test_statement_stream_restarts_from_its_checkpoint(spark, small_tables, scra
     files = sorted(os.listdir(f"{scratch}/all"))
     for f in files[:2]:
         os.link(f"{scratch}/all/{f}", f"{landing}/{f}")
-    streams.statement_stream_latest(spark, landing, f"{scratch}/changes", f"{scratch}/ckpt", max_files=1)
+    streams.statement_stream_latest(spark, landing, f"{scratch}/table", f"{scratch}/ckpt", max_files=1)
     for f in files[2:]:
         os.link(f"{scratch}/all/{f}", f"{landing}/{f}")
-    streams.statement_stream_latest(spark, landing, f"{scratch}/changes", f"{scratch}/ckpt", max_files=1)
-    assert bag(streams.current_trusted_statements(spark, f"{scratch}/changes").collect()) == expected
+    streams.statement_stream_latest(spark, landing, f"{scratch}/table", f"{scratch}/ckpt", max_files=1)
+    assert bag(streams.current_trusted_statements(spark, f"{scratch}/table").collect()) == expected
 
 
 def test_price_stream_equals_upsert(spark, small_tables, scratch):
     expected = bag(jobs.price_history_upsert(spark, small_tables).collect())
     _split_files(f"{small_tables}/price_payloads.parquet", f"{scratch}/landing", 3, True)
-    streams.price_payload_stream(spark, f"{scratch}/landing", f"{scratch}/changes", f"{scratch}/q",
-                                 f"{scratch}/ckpt", max_files=1)
-    assert bag(streams.current_price_history(spark, f"{scratch}/changes").collect()) == expected
+    streams.price_payload_stream(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt", max_files=1)
+    assert bag(streams.current_price_history(spark, f"{scratch}/table").collect()) == expected
+
+
+def test_a_batch_that_runs_again_is_counted_once(spark, scratch):
+    landed = spark.createDataFrame([_payload("aaaa3", 2, "1"), _payload("BBBB4", 2, "1"), _payload("AAAA3", 3, "1")], streams.PAYLOAD_SCHEMA)
+    counts = lambda: sorted((r.DAY.day, r.N_PAYLOADS, r.N_TICKERS) for r in streams.current_arrival_counts(spark, f"{scratch}/table").collect())
+    landed.where("path LIKE '%BBBB4%'").write.parquet(f"{scratch}/landing")
+    streams.payload_arrival_counts(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt")
+    # Without its checkpoint the stream starts over with batch 0, which replaces itself.
+    streams.payload_arrival_counts(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/other")
+    assert counts() == [(2, 1, 1)]
+    landed.where("path NOT LIKE '%BBBB4%'").write.mode("append").parquet(f"{scratch}/landing")
+    streams.payload_arrival_counts(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt")
+    assert counts() == [(2, 2, 2), (3, 1, 1)]
 
 
 def test_a_filled_lake_takes_new_archives_only_when_asked(spark, small_tables, scratch):

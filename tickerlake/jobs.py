@@ -473,37 +473,30 @@ def account_coverage(spark: SparkSession, d: str, cnpj: str = "01.999.999/0001-9
 # ---- streams ----------------------------------------------------------------
 
 
-def _table_file(d: str, name: str) -> str:
-    """Stream source of one input table: its folder, or its single file within
-    the tables folder."""
-    import os
-
-    path = f"{d.rstrip('/')}/{name}.parquet"
-    if os.path.isfile(path):
-        return f"{d.rstrip('/')}::{name}.parquet"
-    return path
+def _table_files(d: str, name: str) -> str:
+    """A pattern that matches one input table alone, whether it is a folder or a single file."""
+    return f"{d.rstrip('/')}/{name}.parque[t]"
 
 
 def statement_stream_latest(spark: SparkSession, d: str) -> DataFrame:
     """Run the statement stream over the landed raw statements and return the
     current trusted table."""
     base = stream_dir(spark, "statement-stream")
-    streams.statement_stream_latest(spark, _table_file(d, tables.STATEMENTS), f"{base}/changes", f"{base}/ckpt")
-    return streams.current_trusted_statements(spark, f"{base}/changes")
+    streams.statement_stream_latest(spark, _table_files(d, tables.STATEMENTS), f"{base}/table", f"{base}/ckpt")
+    return streams.current_trusted_statements(spark, f"{base}/table")
 
 
 def price_payload_stream(spark: SparkSession, d: str) -> DataFrame:
     """The merged price history kept by a stream over the landed payload files."""
     base = stream_dir(spark, "payload-stream")
-    streams.price_payload_stream(spark, _table_file(d, tables.PAYLOADS), f"{base}/changes",
-                                 f"{base}/quarantine", f"{base}/ckpt")
-    return streams.current_price_history(spark, f"{base}/changes")
+    streams.price_payload_stream(spark, _table_files(d, tables.PAYLOADS), f"{base}/table", f"{base}/ckpt")
+    return streams.current_price_history(spark, f"{base}/table")
 
 
 def archive_stream_ingest(spark: SparkSession, d: str) -> DataFrame:
     """Landed archives ingested by a stream and merged into the raw statements."""
     base = stream_dir(spark, "archive-stream")
-    streams.archive_stream_ingest(spark, _table_file(d, tables.ARCHIVES), f"{base}/table", f"{base}/ckpt",
+    streams.archive_stream_ingest(spark, _table_files(d, tables.ARCHIVES), f"{base}/table", f"{base}/ckpt",
                                   _statements(spark, d))
     return pipelines.statement_table(spark, f"{base}/table").read().select(*schemas.STATEMENTS.fieldNames())
 
@@ -511,8 +504,8 @@ def archive_stream_ingest(spark: SparkSession, d: str) -> DataFrame:
 def payload_arrival_counts(spark: SparkSession, d: str) -> DataFrame:
     """Payloads, tickers and series-less notices per fetch day, as a windowed stream."""
     base = stream_dir(spark, "arrival-counts")
-    streams.payload_arrival_counts(spark, _table_file(d, tables.PAYLOADS), f"{base}/changes", f"{base}/ckpt")
-    return streams.current_arrival_counts(spark, f"{base}/changes")
+    streams.payload_arrival_counts(spark, _table_files(d, tables.PAYLOADS), f"{base}/table", f"{base}/ckpt")
+    return streams.current_arrival_counts(spark, f"{base}/table")
 
 
 # ---- models -----------------------------------------------------------------

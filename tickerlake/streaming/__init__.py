@@ -1,9 +1,7 @@
 """Structured Streaming versions of the lake's merges.
 
-Each job reads landed files as an unbounded stream, keeps its result with a
-stateful aggregation (so arrival order and batch split do not matter), and
-writes every micro-batch's changed rows to its own epoch folder of a change
-log.  Rewriting an epoch folder is idempotent, so a batch replayed after a
-restart from the checkpoint neither loses nor doubles rows.  Readers compact
-the change log with the same latest-per-key rule the batch jobs use.
+Each job reads landed files as an unbounded stream and merges every micro-batch into a
+stored table, rewriting only the partitions that the batch touches.  Nothing is kept in
+memory between batches.  The merges take rows in any order and the same batch twice, so
+a stream started again from its checkpoint neither loses nor doubles rows.
 """

@@ -3,6 +3,8 @@ ingest and payload arrival counts."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +12,8 @@ from pyspark.sql import types as T
 from tickerlake import schemas
 from tickerlake.operators.latest import latest_per_key
 from tickerlake.plans import filings, pipelines
-from tickerlake.schemas import BAR_COLUMNS, PRICE_COLUMNS
+from tickerlake.schemas import PRICE_COLUMNS
+from tickerlake.sources import lake
 from tickerlake.sources import payloads as payload_source
 
 PAYLOAD_SCHEMA = T.StructType([
@@ -21,94 +24,80 @@ ARCHIVE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("modified", T.TimestampNTZType()),
     T.StructField("content", T.BinaryType()),
 ])
-EPOCH = "_epoch"
 
 
-def _epoch_writer(changes_path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes_path}/{EPOCH}={epoch_id}")
-    return write
+def read_stream_files(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """Parquet files landing under ``source``, a folder or a pattern, as a stream."""
+    r = spark.readStream.schema(schema)
+    if max_files:
+        r = r.option("maxFilesPerTrigger", max_files)
+    return r.parquet(source)
 
 
-def _run(stream: DataFrame, changes_path: str, checkpoint: str, mode: str = "update",
-         available_now: bool = True, name: str | None = None):
-    w = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-         .foreachBatch(_epoch_writer(changes_path)))
-    if name:
-        w = w.queryName(name)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    q = w.start()
+def _merge_batches(stream: DataFrame, checkpoint: str, merge: Callable[[DataFrame, int], None], available_now: bool):
+    """Give every micro-batch and its number to ``merge``, which must take a batch twice without harm."""
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    q = (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")).start()
     if available_now:
         q.awaitTermination()
     return q
 
 
-def read_stream_files(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None = None):
-    """Files landing under ``source`` as a stream.  ``source`` may end in
-    ``::<glob>`` to take only matching file names from a shared folder."""
-    r = spark.readStream.schema(schema)
-    if "::" in source:
-        source, glob = source.split("::", 1)
-        r = r.option("pathGlobFilter", glob)
-    if max_files:
-        r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(source)
+# ---- trusted statements ----------------------------------------------------
+
+CANDIDATES = T.StructType([
+    T.StructField("statement", T.StringType()), T.StructField("CNPJ_CIA", T.StringType()), T.StructField("DT_REFER", T.DateType()),
+    T.StructField("CD_CONTA", T.StringType()), T.StructField("period_start", T.DateType()), T.StructField("VERSAO", T.LongType()),
+    T.StructField("VL_CONTA", T.DoubleType()), T.StructField("ESCALA_MOEDA", T.StringType()), T.StructField("DS_CONTA", T.StringType()),
+    T.StructField("CD_CVM", T.LongType()),
+])
 
 
-# ---- trusted statements ----------------------------------------------------
+def candidate_table(spark: SparkSession, path: str) -> lake.MergedTable:
+    """The latest row of every statement line so far, stored by company."""
+    return lake.MergedTable(spark, path, CANDIDATES, "CNPJ_CIA")
 
-def statement_stream_latest(spark: SparkSession, source: str, changes_path: str, checkpoint: str,
+
+def statement_stream_latest(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                             max_files: int | None = None, available_now: bool = True):
-    """Keep the trusted statements current from appended raw statement files.
+    """Keep the trusted statements at ``table_path`` current from appended raw statement files.
 
-    The winner per key is the same max-of-struct aggregate as the batch job, held
-    in the state store; a late lower version can never replace a higher one.
+    Each batch rewrites the companies that it holds rows of.  A line keeps its latest row by the
+    rule of the batch job, so a late lower version can never replace a higher one.
     """
-    raw = read_stream_files(spark, source, schemas.STATEMENTS, max_files)
-    cand = filings.account_candidates(raw)
-    order = [*filings.TRUSTED_ORDER, *filings.STATEMENT_TIE_BREAK]
-    agg = cand.groupBy(*filings.STATEMENT_KEY).agg(F.max(F.struct(*order)).alias("_w"))
-    out = agg.select(*filings.STATEMENT_KEY, *[F.col("_w")[c].alias(c) for c in order])
-    return _run(out, changes_path, checkpoint, available_now=available_now, name=None)
+    table = candidate_table(spark, table_path)
+
+    def latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
+        return latest_per_key(current.unionByName(incoming), filings.STATEMENT_KEY, filings.TRUSTED_ORDER, filings.STATEMENT_TIE_BREAK)
+
+    def merge(batch: DataFrame, number: int) -> None:
+        rows = filings.account_candidates(batch)
+        table.merge(rows, rows.select("CNPJ_CIA"), latest, {})
+
+    return _merge_batches(read_stream_files(spark, source, schemas.STATEMENTS, max_files), checkpoint, merge, available_now)
 
 
-def current_trusted_statements(spark: SparkSession, changes_path: str) -> DataFrame:
-    ch = spark.read.parquet(changes_path)
-    kept = latest_per_key(ch, filings.STATEMENT_KEY, [EPOCH], carry=[
-        EPOCH, *filings.TRUSTED_ORDER, *filings.STATEMENT_TIE_BREAK])
-    return filings.finish_trusted_accounts(kept)
+def current_trusted_statements(spark: SparkSession, table_path: str) -> DataFrame:
+    return filings.finish_trusted_accounts(candidate_table(spark, table_path).read())
 
 
 # ---- merged price history --------------------------------------------------
 
-def price_payload_stream(spark: SparkSession, source: str, changes_path: str, quarantine_path: str,
-                         checkpoint: str, max_files: int | None = None, available_now: bool = True):
-    """Maintain the merged daily history from landed payload files.
+def price_payload_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
+                         max_files: int | None = None, available_now: bool = True):
+    """Merge landed payloads into the daily history at ``table_path`` as they arrive.
 
-    Two queries share the source: one appends malformed payloads to the
-    quarantine (file sink, exactly once), the other keeps, per (STOCK, date), the
-    bar of the latest fetch in the state store.
+    Each batch goes through the batch merge, which skips payloads it has merged before
+    and sets malformed ones aside as ``quarantine``.
     """
-    parsed = payload_source.parse_payloads(read_stream_files(spark, source, PAYLOAD_SCHEMA, max_files))
-    bad = payload_source.quarantine(parsed)
-    qw = bad.writeStream.format("parquet").option("path", quarantine_path) \
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-    qw = qw.trigger(availableNow=True) if available_now else qw.trigger(processingTime="30 seconds")
-    q1 = qw.start()
-    bars = payload_source.explode_bars(parsed).where(F.col("STOCK").isNotNull())
-    agg = bars.groupBy("STOCK", "date").agg(
-        F.max_by(F.struct("fetched_at", "path", *BAR_COLUMNS), F.struct("fetched_at", "path")).alias("_w"))
-    out = agg.select("STOCK", "date", *[F.col("_w")[c].alias(c) for c in ["fetched_at", "path", *BAR_COLUMNS]])
-    q2 = _run(out, changes_path, f"{checkpoint}/history", available_now=available_now)
-    if available_now:
-        q1.awaitTermination()
-    return q1, q2
+    def merge(batch: DataFrame, number: int) -> None:
+        pipelines.price_history_upsert(spark, table_path, batch)
+
+    return _merge_batches(read_stream_files(spark, source, PAYLOAD_SCHEMA, max_files), checkpoint, merge, available_now)
 
 
-def current_price_history(spark: SparkSession, changes_path: str) -> DataFrame:
-    ch = spark.read.parquet(changes_path)
-    kept = latest_per_key(ch, ["STOCK", "date"], ["fetched_at", "path"], carry=["fetched_at", "path", *BAR_COLUMNS])
-    return kept.select(*PRICE_COLUMNS, "fetched_at")
+def current_price_history(spark: SparkSession, table_path: str) -> DataFrame:
+    return pipelines.price_table(spark, table_path).read().select(*PRICE_COLUMNS, "fetched_at")
 
 
 # ---- archive ingest --------------------------------------------------------
@@ -122,35 +111,46 @@ def archive_stream_ingest(spark: SparkSession, source: str, table_path: str, che
     """
     pipelines.filings_incremental_merge(spark, table_path, seed, spark.createDataFrame([], ARCHIVE_SCHEMA))
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        pipelines.filings_incremental_merge(batch.sparkSession, table_path, seed, batch)
+    def merge(batch: DataFrame, number: int) -> None:
+        pipelines.filings_incremental_merge(spark, table_path, seed, batch)
 
-    w = read_stream_files(spark, source, ARCHIVE_SCHEMA, max_files).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
-    q = w.start()
-    if available_now:
-        q.awaitTermination()
-    return q
+    return _merge_batches(read_stream_files(spark, source, ARCHIVE_SCHEMA, max_files), checkpoint, merge, available_now)
 
 
 # ---- payload arrival counts ------------------------------------------------
 
-def payload_arrival_counts(spark: SparkSession, source: str, changes_path: str, checkpoint: str,
+ARRIVALS = T.StructType([
+    T.StructField("DAY", T.StringType()), T.StructField("STOCK", T.StringType()), T.StructField("batch", T.LongType()),
+    T.StructField("n", T.LongType()), T.StructField("no_series", T.LongType()),
+])
+
+
+def arrival_table(spark: SparkSession, path: str) -> lake.MergedTable:
+    """Payloads per ticker and batch, stored by the day they were fetched."""
+    return lake.MergedTable(spark, path, ARRIVALS, "DAY")
+
+
+def payload_arrival_counts(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                            max_files: int | None = None, available_now: bool = True):
-    """Payload counts per one-day tumbling window of fetched_at (no time zone
-    shift), kept per (day, ticker) in the state store so distinct tickers stay
-    exact; late rows update their own day."""
-    parsed = payload_source.parse_payloads(read_stream_files(spark, source, PAYLOAD_SCHEMA, max_files))
-    per = parsed.groupBy(F.window("fetched_at", "1 day").alias("w"), "STOCK").agg(
-        F.count(F.lit(1)).alias("n"), F.sum((~F.col("has_series")).cast("long")).alias("no_series"))
-    out = per.select(F.col("w.start").cast("date").alias("DAY"), "STOCK", "n", "no_series")
-    return _run(out, changes_path, checkpoint, available_now=available_now)
-
-
-def current_arrival_counts(spark: SparkSession, changes_path: str) -> DataFrame:
-    ch = spark.read.parquet(changes_path)
-    cur = latest_per_key(ch, ["DAY", "STOCK"], [EPOCH], carry=[EPOCH, "n", "no_series"])
-    return cur.groupBy("DAY").agg(
+    """Count payloads per one-day tumbling window of fetched_at (no time zone shift).
+
+    Late payloads rewrite their own day.  Counts keep the number of their batch, so one
+    that is run again after a stop replaces itself.
+    """
+    table = arrival_table(spark, table_path)
+
+    def merge(batch: DataFrame, number: int) -> None:
+        days = payload_source.parse_payloads(batch).groupBy(F.window("fetched_at", "1 day").alias("w"), "STOCK").agg(
+            F.count(F.lit(1)).alias("n"), F.sum((~F.col("has_series")).cast("long")).alias("no_series"))
+        rows = days.select(F.col("w.start").cast("date").cast("string").alias("DAY"), "STOCK", F.lit(number).cast("long").alias("batch"), "n", "no_series")
+        touched = batch.select(F.col("fetched_at").cast("date").cast("string"))
+        table.merge(rows, touched, lambda current, incoming: current.where(F.col("batch") != number).unionByName(incoming), {})
+
+    return _merge_batches(read_stream_files(spark, source, PAYLOAD_SCHEMA, max_files), checkpoint, merge, available_now)
+
+
+def current_arrival_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    return arrival_table(spark, table_path).read().groupBy(F.col("DAY").cast("date").alias("DAY")).agg(
         F.sum("n").alias("N_PAYLOADS"), F.count_distinct("STOCK").alias("N_TICKERS"),
         F.sum("no_series").alias("N_NO_SERIES"),
     )
