@@ -57,9 +57,3 @@ def pivot_exact(
             cell = mx
         cells.append(cell.alias(n))
     return wide.select(*index, *cells)
-
-
-def count_by(df: DataFrame, keys: Sequence[str], name: str = "N") -> DataFrame:
-    """Row count per key combination that occurs (the long form of a count pivot:
-    absent combinations give no row rather than 0)."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
