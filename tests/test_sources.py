@@ -205,3 +205,15 @@ def test_links_are_read_as_browsers_do():
     <title><a href=no></title><a href>7</a><a href=8.zip"""
     assert listings.hrefs(page) == ["/it's.zip", "2.zip", None, "4.zip?a=1&b=2&copy=3\u00e9", "5.zip", "", "", "8.zip"]
     assert listings.hrefs("") == [] and listings.hrefs(None) is None
+
+
+def test_lines_are_numbered_across_partitions(spark, scratch):
+    text = [f"line {i}" for i in range(3000)]
+    spark.createDataFrame([(t,) for t in text], "value string").coalesce(1).write.text(f"{scratch}/lines")
+    bytes_before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        found = lake.numbered_lines(spark, f"{scratch}/lines")
+        assert [r.line for r in sorted(found.collect(), key=lambda r: r.line_no)] == text
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", bytes_before)

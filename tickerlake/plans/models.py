@@ -128,7 +128,8 @@ def filing_anomaly_scores(indicators: DataFrame) -> DataFrame:
             aggs += [F.avg(c).alias(f"{tag}_mu_{c}"), F.stddev_samp(c).alias(f"{tag}_sd_{c}")]
         return ratios.groupBy(*keys).agg(*aggs)
 
-    j = ratios.join(stats(["CNPJ", "CD_CVM"], "own"), ["CNPJ", "CD_CVM"]).join(stats(["DT_REFER"], "peer"), "DT_REFER")
+    j = ratios.join(stats(["CNPJ", "CD_CVM"], "own"), ["CNPJ", "CD_CVM"]).join(
+        F.broadcast(stats(["DT_REFER"], "peer")), "DT_REFER")  # one row a quarter
 
     def rms(tag):
         zs = [F.when(F.col(f"{tag}_sd_{c}") > 0, (F.col(c) - F.col(f"{tag}_mu_{c}")) / F.col(f"{tag}_sd_{c}"))

@@ -21,7 +21,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -233,11 +233,17 @@ def export_csv(df: DataFrame, path: str, order_by: list | None = None, single_fi
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files under ``path`` with their position (from 0),
-    numbered by a distributed index rather than a global window."""
-    text = spark.read.text(path)
-    indexed = text.rdd.zipWithIndex().map(lambda p: (p[1], p[0][0]))
-    return spark.createDataFrame(indexed, "line_no long, line string")
+    """The lines of the text files under ``path`` with their position (from 0).
+
+    Lines are numbered inside each partition of the scan and moved on by the sizes of
+    the partitions before it.
+    """
+    number = F.monotonically_increasing_id()  # the partition in the upper bits, the line in the lower 33
+    lines = spark.read.text(path).select(
+        F.shiftright(number, 33).alias("part"), number.bitwiseAND(F.lit((1 << 33) - 1)).alias("inside"), F.col("value").alias("line"))
+    sizes = lines.groupBy("part").count()
+    before = sizes.select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("before"))
+    return lines.join(before, "part").select((F.col("before") + F.col("inside")).alias("line_no"), "line")
 
 
 # ---- the same queries in DuckDB SQL, over views named after the input tables ----
