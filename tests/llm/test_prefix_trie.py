@@ -52,7 +52,7 @@ def made_up(n: int, seed: int = 4):
     """Invented short turns, so that many conversations start alike, and branches of all kinds."""
     pick = random.Random(seed)
     turns = [(c, t, pick.choice(["user", "user", None]), pick.choice(["a", "é", None])) for c in range(n) for t in range(pick.randint(1, 9))]
-    turns += [(3, None, "user", "no turn"), (3, 2, "user", "a"), (3, 2, "user", "a"), (None, 0, "user", "a"), (2**60, 0, "user", "a")]
+    turns += [(3, None, "user", "no turn"), (3, 2, "user", "a"), (3, 2, "user", "a"), *[(3, 2, r, t) for r in "xy" for t in "edcba"], (None, 0, "user", "a"), (2**60, 0, "user", "a")]
     turns += [(500, t, "user", f"long {t}") for t in range(40)]
     branches = {c: (pick.choice([c - c % 5, None, 777, 500]), pick.randint(0, 12)) for c in range(0, n, 2)}
     return turns, branches | {2**60: (500, 30), 501: (0, 3)}

@@ -65,20 +65,20 @@ def store_turns(turns: DataFrame) -> DataFrame:
     """The turns in order, each with a number that stands for its role and text.
 
     Returns ``conv_id``, ``place`` (from 0), ``length`` (turns of the conversation),
-    ``text_id`` and ``n_bytes``.  Turns are ordered by ``turn`` (nulls first), then role
-    and text digest.  They are numbered in blocks, so a very long conversation is spread
+    ``text_id`` and ``n_bytes``.  Turns are ordered by ``turn`` (nulls first), then role and
+    text, whose order ``text_id`` follows.  They are numbered in blocks, so a very long conversation is spread
     over many tasks.
     """
     role, text = F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     rows = turns.where("conv_id IS NOT NULL").select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), role, text)
     digest = F.unhex(F.sha2(F.concat(F.char_length("role").cast("string"), F.lit(":"), "role", "text"), 256)).alias("digest")
     texts = _stored(
-        rows.groupBy("role", "text").count().select(digest, F.octet_length("text").cast("long").alias("n_bytes"), F.monotonically_increasing_id().alias("text_id")), "turn-texts"
+        rows.groupBy("role", "text").count().orderBy("role", "text").select(digest, F.octet_length("text").cast("long").alias("n_bytes"), F.monotonically_increasing_id().alias("text_id")), "turn-texts"
     )
     if not texts.groupBy("digest").count().where("count > 1").isEmpty():
         raise ValueError("two different turns have the same SHA-256")
-    rows = rows.select("conv_id", "turn", "role", digest, F.floor(F.col("turn") / BLOCK).alias("block")).join(texts, "digest")
-    inside = Window.partitionBy("conv_id", "block").orderBy(F.col("turn").asc_nulls_first(), "role", "digest")
+    rows = rows.select("conv_id", "turn", digest, F.floor(F.col("turn") / BLOCK).alias("block")).join(texts, "digest")
+    inside = Window.partitionBy("conv_id", "block").orderBy(F.col("turn").asc_nulls_first(), "text_id")
     rows = rows.select("conv_id", "block", "text_id", "n_bytes", (F.row_number().over(inside) - 1).cast("long").alias("inside"))
     whole = Window.partitionBy("conv_id")
     blocks = rows.groupBy("conv_id", "block").count().select(
