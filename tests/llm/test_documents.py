@@ -8,6 +8,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import duckdb
 import numpy as np
@@ -16,7 +17,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tickerlake.llm import decontaminate, dedup, jaccard, katz, packing, quality, token_files, words
+from tickerlake.llm import batches, decontaminate, dedup, jaccard, katz, packing, quality, token_files, words
 from tickerlake.llm.jobs import EXACT_DUPLICATES_SQL
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -192,55 +193,68 @@ def test_index_finds_every_occurrence():
         assert at == [i for i in range(3000) if symbols[i : i + len(phrase)].tolist() == phrase]
 
 
-def test_likelihood(spark, documents, texts):
+@pytest.mark.parametrize(("order", "batch_tokens"), [(2, 3_000_000), (3, 5000), (4, 3_000_000)])
+def test_likelihood(spark, documents, texts, monkeypatch, order, batch_tokens):
+    monkeypatch.setattr(batches, "BATCH_TOKENS", batch_tokens)
     out = {i * 3: zlib.crc32(str(i * 3).encode()) % 7 == 2 for i in range(len(texts))}
     runs = {i * 3: [*spaced(t), None] for i, t in enumerate(texts)}
-    learned = [r for i, r in runs.items() if not out[i]]
-    one, two = Counter(w for r in learned for w in r), Counter(p for r in learned for p in zip([None, *r], r))
-    total, known = sum(one.values()), len(one)
-
-    def tally(counts):
-        return [float(sum(c == n for c in counts.values())) for n in range(1, 7)] + [float(len(counts)), float(sum(counts.values()))]
-
-    d1, d2 = katz.discounts(tally(one)), katz.discounts(tally(two))
-    less = lambda c, d: c * d[min(c, 6)]
-    kept = sum(less(c, d1) for c in one.values())
-    whole = total if kept < total - 1e-9 else total + 1
-    single = lambda w: less(one[w], d1) / whole if one[w] else 1 - kept / whole
+    # A text follows one end, and runs do not reach beyond it.
+    history = lambda run, i, n: tuple([None, *run][max(0, i + 2 - n) : i + 1]) if n > 1 else ()
+    counts = [Counter() for _ in range(order + 1)]
+    for r in (r for i, r in runs.items() if not out[i]):
+        for i, w in enumerate(r):
+            for n in range(1, min(order, i + 2) + 1):
+                counts[n][*history(r, i, n), w] += 1
+    total, known = sum(counts[1].values()), len(counts[1])
     after = defaultdict(dict)
-    for (h, w), c in two.items():
-        after[h][w] = c
-
+    for n in range(1, order + 1):
+        for run, c in counts[n].items():
+            after[run[:-1]][run[-1]] = c
+    rho = [0.0]
+    for n in range(1, order + 1):
+        once = (sum(c == 1 for c in counts[n].values()) + 0.5) / (len(counts[n]) + 1)
+        rho.append(once / (1 - once))
+    less = lambda c, n: c - min(c, 5) * rho[n] / (min(c, 5) + 1 + rho[n])
+
+    @cache
+    def free(h):
+        """What discounting frees after some words, and the share of it for each unit of probability after fewer."""
+        n = len(h) + 1
+        rest = 1 - sum(less(c, n) for c in after[h].values()) / sum(after[h].values())
+        return rest / (1 - sum(probability(h[1:], w) for w in after[h])) if h else rest
+
+    @cache
     def probability(h, w):
         if h not in after:
-            return single(w)
-        rest = sum(less(c, d2) for c in after[h].values())
-        n = sum(after[h].values())
-        n = n if rest < n - 1e-9 else n + 1
+            return probability(h[1:], w)
         if w in after[h]:
-            return less(after[h][w], d2) / n
-        return (1 - rest / n) / (1 - sum(map(single, after[h]))) * single(w)
+            return less(after[h][w], len(h) + 1) / sum(after[h].values())
+        return free(h) * (probability(h[1:], w) if h else 1)
 
-    for h in [None, "the", "w1", "nowhere"]:
-        assert math.isclose(sum(probability(h, w) for w in [*one, "unknown"]), 1, rel_tol=1e-9)
-    found = by_id(katz.score_texts(documents))
+    for h in [(), (None,), ("the",), ("w1",), ("nowhere",), *[r[:-1] for r in list(counts[order])[:5]]]:
+        assert math.isclose(sum(probability(h, w) for w in [*(w for w, in counts[1]), "unknown"]), 1, rel_tol=1e-9)
+    found = by_id(katz.score_texts(documents, order))
+    assert len(found) == len(runs)
     for i, run in runs.items():
         f = found[i]
         assert (f["held_out"], f["n_tokens"], f["train_tokens"]) == (out[i], len(run), total)
-        assert f["n_known"] == sum(w in one for w in run)
-        assert math.isclose(f["base_score"], sum(math.log10((one[w] + 1) / (total + known + 1)) for w in run), rel_tol=1e-9)
-        if len(run) < 2000:
-            assert math.isclose(f["score"], sum(math.log10(probability(h, w)) for h, w in zip([None, *run], run)), rel_tol=1e-6)
+        assert f["n_known"] == sum((w,) in counts[1] for w in run)
+        assert math.isclose(f["base_score"], sum(math.log10((counts[1][w,] + 1) / (total + known + 1)) for w in run), rel_tol=1e-9)
+        score = sum(math.log10(probability(history(run, j, min(order, j + 2)), w)) for j, w in enumerate(run))
+        assert math.isclose(f["score"], score, rel_tol=1e-6)
 
 
-def test_discounts_are_those_of_good_and_turing():
-    n = [1000.0, 400.0, 220.0, 140.0, 100.0, 75.0]  # keys that occur once, twice, ...
-    factors = katz.discounts([*n, 3000.0, 20_000.0])
-    beyond = 6 * n[5] / n[0]
+def test_discounts_follow_good_and_turing_at_every_size():
+    # Keys seen once, twice, ... under a Yule-Simon law, where the estimate is known.
+    rho, n = 1.5, [1.5 / 2.5 * 1e9]
+    for r in range(1, 6):
+        n.append(n[-1] * r / (r + 1 + rho))
+    discount = katz.Discount([*n, 1e9, 3e9])
     for r in range(1, 6):
-        good_turing = (r + 1) * n[r] / n[r - 1]
-        assert math.isclose(factors[r], (good_turing / r - beyond) / (1 - beyond))
-    assert factors[6] == 1
+        assert math.isclose(discount(np.array(r)), (r + 1) * n[r] / n[r - 1], rel_tol=1e-6)
+    for tally in ([0.0] * 8, [1.0, 0, 0, 0, 0, 0, 1.0, 1.0], [0, 5.0, 0, 0, 0, 0, 5.0, 10.0], [0, 0, 0, 0, 0, 0, 9.0, 900.0]):
+        left = katz.Discount(tally)(np.arange(1, 20))
+        assert (left > 0).all() and (left < np.arange(1, 20)).all() and (np.diff(left) > 0).all()
 
 
 def test_rows_without_an_id_keep_their_place_in_counts_and_files(spark):

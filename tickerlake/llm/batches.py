@@ -11,10 +11,12 @@ sends it once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,44 +32,48 @@ TALLIED = 6
 #: Stands for the end of a text.
 END = np.uint64(0)
 
-_BATCH = "batch long, doc_ids binary, flags binary, sizes binary, words binary, tokens binary, n_tokens long"
+_BATCH = "batch long, flag boolean, doc_ids binary, sizes binary, words binary, tokens binary, n_tokens long"
 REQUEST = "level int, part long, batch long, keys binary, values binary"
-REPLY = "level int, part long, batch long, totals binary, first binary, tally array<double>"
+REPLY = "level int, part long, batch long, totals binary, first binary, asked binary, tally array<double>"
 
 
 def token_batches(docs: DataFrame, folder: str) -> DataFrame:
     """Store the tokens of all texts: words between white space, in lower case, and one end a text.
 
-    ``docs`` has ``doc_id``, ``text`` and ``flag``, a mark that stays with each text.
+    ``docs`` has ``doc_id``, ``text`` and ``flag``.  Texts with and without the flag go to batches of their own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        doc_ids, flags, sizes, hashes, size = [], [], [], [], 0
+        waiting = {flag: ([], [], []) for flag in (False, True)}
 
-        def close() -> pa.RecordBatch:
-            distinct, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
-            row = {"batch": number, "doc_ids": np.concatenate(doc_ids), "flags": np.concatenate(flags), "sizes": np.concatenate(sizes),
+        def close(flag: bool) -> pa.RecordBatch:
+            doc_ids, sizes, hashes = (np.concatenate(kept) for kept in waiting[flag])
+            distinct, tokens = np.unique(hashes, return_inverse=True)
+            row = {"batch": number, "flag": flag, "doc_ids": doc_ids, "sizes": sizes,
                    "words": distinct, "tokens": tokens.astype(np.int32), "n_tokens": len(tokens)}
-            for kept in (doc_ids, flags, sizes, hashes):
+            for kept in waiting[flag]:
                 kept.clear()
             return pa.RecordBatch.from_pylist([{k: v.tobytes() if isinstance(v, np.ndarray) else v for k, v in row.items()}])
 
         for batch in batches:
             ids = id_numbers(batch.column("doc_id"))
-            out = batch.column("flag").to_numpy(zero_copy_only=False).astype(bool)
+            flags = batch.column("flag").to_numpy(zero_copy_only=False).astype(bool)
             for block in words(batch.column("text"), SPACED):
-                n = len(block.bounds) - 1
-                doc_ids.append(ids[block.first : block.first + n])
-                flags.append(out[block.first : block.first + n])
-                sizes.append(np.diff(block.bounds) + 1)
-                hashes.append(np.insert(block.hashes, block.bounds[1:], END))
-                size += len(hashes[-1])
-                if size >= BATCH_TOKENS:
-                    yield close()
-                    number, size = number + 1, 0
-        if size:
-            yield close()
+                texts = slice(block.first, block.first + len(block.bounds) - 1)
+                sizes, hashes = np.diff(block.bounds) + 1, np.insert(block.hashes, block.bounds[1:], END)
+                for flag, kept in waiting.items():
+                    mine = flags[texts] == flag
+                    if mine.any():
+                        for column, values in zip(kept, (ids[texts][mine], sizes[mine], hashes[np.repeat(mine, sizes)])):
+                            column.append(values)
+                    if sum(map(len, kept[2])) >= BATCH_TOKENS:
+                        yield close(flag)
+                        number += 1
+        for flag, kept in waiting.items():
+            if kept[0]:
+                yield close(flag)
+                number += 1
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "flag").mapInArrow(run, _BATCH)
     rows.write.option("compression", "zstd").parquet(folder)
@@ -79,8 +85,8 @@ class Batch:
 
     def __init__(self, row: dict):
         read = lambda name, kind: np.frombuffer(row[name], kind)
-        self.number = row["batch"]
-        self.doc_ids, self.flags, self.sizes = read("doc_ids", np.int64), read("flags", bool), read("sizes", np.int64)
+        self.number, self.flag = row["batch"], row["flag"]
+        self.doc_ids, self.sizes = read("doc_ids", np.int64), read("sizes", np.int64)
         self.words, self.tokens = read("words", np.uint64), read("tokens", np.int32)
 
 
@@ -97,16 +103,28 @@ def ranges(batches: DataFrame) -> int:
 
 
 def requests(level: int, batch: int, parts: int, keys: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Cut sorted keys and their rows of values into equal ranges of the hash space."""
+    """Cut sorted keys and their rows of values into equal ranges of the hash space.
+
+    Levels from 1 on are counts; level 0 is for other sums.
+    """
     part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(keys)).tolist()
     for at in range(0, len(edges) - 1, 1024):
         yield pa.RecordBatch.from_pylist([
-            {"level": level, "part": int(part[a]), "batch": batch, "keys": keys[a:b].tobytes(), "values": _small(values[a:b])}
+            {"level": level, "part": int(part[a]), "batch": batch, "keys": _steps(keys[a:b]), "values": _small(values[a:b])}
             for a, b in zip(edges[at : at + 1024], edges[at + 1 : at + 1025])
         ], pa.schema([("level", pa.int32()), ("part", pa.int64()), ("batch", pa.int64()), ("keys", pa.binary()), ("values", pa.binary())]))
 
 
+def _steps(keys: np.ndarray) -> bytes:
+    """Sorted keys as steps from one to the next, all lowest bytes first: the highest are zeros, which compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _keys(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0])
+
+
 def _small(values: np.ndarray) -> bytes:
     """Values behind a byte that names their type, whole numbers in the fewest bytes."""
     if values.dtype.kind != "f":
@@ -121,28 +139,32 @@ def _large(data: bytes) -> np.ndarray:
 def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Totals of each key of a range over all batches, given back to every batch that asked.
 
-    ``first`` marks each key in one batch alone; ``tally`` has, once for each range, how
+    ``first`` marks each key in one batch alone, one that counts it if any does, ``asked`` keys that some batch does not
+    count itself but wants to know; ``tally`` has, once for each range, how
     many keys have the totals 1 to TALLIED, how many have any, and the sum.
     """
     rows = [r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("batch", "keys", "values")))]
-    keys = [np.frombuffer(r[1], np.uint64) for r in rows]
+    rows.sort(key=lambda r: not _large(r[2]).any())
+    keys = [_keys(r[1]) for r in rows]
     found, sample, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
     values = np.concatenate([_large(r[2]).reshape(len(k), -1) for r, k in zip(rows, keys)])
     totals = np.stack([np.bincount(which, v, len(found)) for v in values.T], 1)
     first = np.zeros(len(which), bool)
     first[sample] = True
+    asked = np.bincount(which, values[:, 0] == 0, len(found)) > 0
     counts = totals[:, 0]
     tally = [float((counts == r).sum()) for r in range(1, TALLIED + 1)] + [float((counts > 0).sum()), float(counts.sum())]
     level, part = (k.as_py() for k in key)
-    whole = level < 3
+    whole = level > 0
     at = 0
     for i, (row, k) in enumerate(zip(rows, keys)):
         mine = slice(at, at := at + len(k))
         sums = totals[which[mine]]
         yield pa.RecordBatch.from_pylist([{
             "level": level, "part": part, "batch": row[0], "totals": _small(sums.astype(np.int64) if whole else sums),
-            "first": np.packbits(first[mine]).tobytes() if whole else b"", "tally": tally if i == 0 else None,
-        }], pa.schema([("level", pa.int32()), ("part", pa.int64()), ("batch", pa.int64()), ("totals", pa.binary()), ("first", pa.binary()), ("tally", pa.list_(pa.float64()))]))
+            "first": np.packbits(first[mine]).tobytes() if whole else b"",
+            "asked": np.packbits(asked[which[mine]]).tobytes() if whole else b"", "tally": tally if i == 0 else None,
+        }], pa.schema([("level", pa.int32()), ("part", pa.int64()), ("batch", pa.int64()), ("totals", pa.binary()), ("first", pa.binary()), ("asked", pa.binary()), ("tally", pa.list_(pa.float64()))]))
 
 
 def store_totals(asked: DataFrame, folder: str) -> None:
@@ -151,17 +173,29 @@ def store_totals(asked: DataFrame, folder: str) -> None:
     replies.repartition("batch").write.partitionBy("level", "batch").parquet(folder)
 
 
-def totals(folder: str, level: int, batch: int) -> tuple[np.ndarray, np.ndarray]:
-    """The totals of a batch's sorted keys, and which of the keys it alone accounts for."""
+class Totals(NamedTuple):
+    """The totals of a batch's sorted keys, which of the keys it alone accounts for, and which others ask for."""
+
+    sums: np.ndarray
+    first: np.ndarray
+    asked: np.ndarray
+
+
+def totals(folder: str, level: int, batch: int) -> Totals:
+    """What ``store_totals`` found for the keys that a batch sent; a batch that sent none has none."""
     system, base = resolve(f"{folder}/level={level}/batch={batch}")
-    table = pq.read_table(base, filesystem=system, columns=["part", "totals", "first"], partitioning=None).sort_by("part")
+    if system.get_file_info(base).type == fs.FileType.NotFound:
+        return Totals(np.zeros(0), np.zeros(0, bool), np.zeros(0, bool))
+    table = pq.read_table(base, filesystem=system, columns=["part", "totals", "first", "asked"], partitioning=None).sort_by("part")
     found = [_large(t) for t in table.column("totals").to_pylist()]
-    first = [np.unpackbits(np.frombuffer(f, np.uint8), count=len(t)) for f, t in zip(table.column("first").to_pylist(), found) if f]
-    return np.concatenate(found), np.concatenate(first).astype(bool) if first else np.zeros(0, bool)
+    marks = lambda name: np.concatenate([
+        np.unpackbits(np.frombuffer(bits, np.uint8), count=len(t)) for bits, t in zip(table.column(name).to_pylist(), found)
+    ]).astype(bool) if level else np.zeros(0, bool)
+    return Totals(np.concatenate(found), marks("first"), marks("asked"))
 
 
-def tallies(spark, folder: str) -> dict[int, list[float]]:
-    """By level: how many keys have the totals 1 to TALLIED, how many have any, and the sum of all."""
+def tallies(spark, folder: str, levels: int) -> list[list[float]]:
+    """For the levels from 1 on: how many keys have the totals 1 to TALLIED, how many have any, and the sum of all."""
     sums = [F.sum(F.col("tally")[i]) for i in range(TALLIED + 2)]
     found = {r[0]: list(r[1:]) for r in spark.read.schema(REPLY).parquet(folder).groupBy("level").agg(*sums).collect()}
-    return {level: found.get(level, [0.0] * (TALLIED + 2)) for level in (1, 2)}
+    return [found.get(level, [0.0] * (TALLIED + 2)) for level in range(1, levels + 1)]

@@ -232,7 +232,7 @@ def _components(rows: DataFrame, width: int, percent: int, folder: str | None =
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in each(batches):
             sets = _Sets(batch, width)
-            documents = totals(f"{folder}/counts", 1, batch.number)[0] if len(sets.keys) else np.zeros(0)
+            documents = totals(f"{folder}/counts", 1, batch.number).sums
             yield from _describe(sets, documents, percent)
 
     store_totals(stored.mapInArrow(count, REQUEST), f"{folder}/counts")

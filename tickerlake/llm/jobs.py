@@ -60,7 +60,7 @@ def page_archives(spark: SparkSession, d: str) -> DataFrame:
 
 
 def text_likelihood(spark: SparkSession, d: str) -> DataFrame:
-    """Log-probability of every document under a bigram model of the corpus."""
+    """Log-probability of every document under a backoff model of one to three words."""
     return katz.score_texts(tables.load(spark, d, "documents"))
 
 

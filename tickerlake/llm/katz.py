@@ -1,14 +1,15 @@
-"""A Katz backoff bigram model of the corpus, and the score it gives to every text.
+"""A Katz backoff model of runs of words in the corpus, and the score it gives to every text.
 
-Counts up to ``LARGE`` are discounted after Good and Turing.  The mass this frees
-after a word goes to the words never seen there, in proportion to their own
-probability; every conditional distribution sums to one over the known words and
-one unknown word.
+Counts are discounted after Good and Turing.  The mass this frees after some words goes
+to the words never seen there, in proportion to their probability after one word less, and
+so on down to single words; every conditional distribution sums to one over the known
+words and one unknown word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from tickerlake.llm.rows import id_column
 from tickerlake.llm.words import mix
 from tickerlake.session import scratch_dir
 
-#: Counts above this one are taken as they are.
+#: What a count loses no longer grows beyond this one.
 LARGE = 5
 
 
@@ -29,59 +30,96 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
 
 
-class _Pairs:
-    """The word pairs of one batch; ``pairs`` are the distinct hashes of a word and the one before it."""
+class _Runs(NamedTuple):
+    """The distinct runs of some length in a batch, by sorted hash.
 
-    def __init__(self, batch: Batch):
-        self.number, self.doc_ids, self.held_out, self.sizes = batch.number, batch.doc_ids, batch.flags, batch.sizes
-        self.words, self.tokens = batch.words, batch.tokens
-        self.learns = np.repeat(~self.held_out, self.sizes)
-        self.before = np.empty_like(self.tokens)
-        self.before[1:] = self.tokens[:-1]
-        self.before[0] = np.searchsorted(self.words, END)  # each later text follows an end
-        keys = mix(self.words[self.before] * np.uint64(0xD6E8FEB86659FD93) + self.words[self.tokens])
-        self.pairs, self.sample, self.pair = np.unique(keys, return_index=True, return_inverse=True)
-
-
-def discounts(tally: list[float]) -> np.ndarray:
-    """Factors for the counts 0 to LARGE + 1 from how many keys have the counts 1, 2 and so on.
-
-    Where too few counts are known for Good and Turing's estimate to lie between 0 and 1,
-    a fixed part of one is taken off every small count instead.
+    ``at`` are the tokens that end one and ``run`` which they end; ``context`` is the run
+    without its last word and ``suffix`` the run without its first, one word shorter each.
     """
-    factors = np.ones(LARGE + 2)
-    n = np.array([0.0, *tally[: LARGE + 1]])
-    r = np.arange(1, LARGE + 1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        beyond = (LARGE + 1) * n[LARGE + 1] / n[1]
-        found = ((r + 1) * n[r + 1] / n[r] / r - beyond) / (1 - beyond)
-    if not (np.isfinite(found) & (found > 0) & (found < 1)).all():
-        found = 1 - (n[1] / (n[1] + 2 * n[2]) if n[1] else 0.0) * 0.99 / r
-    factors[1 : LARGE + 1] = found
-    return factors
-
 
-def _discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return counts * factors[np.minimum(counts, LARGE + 1).astype(np.int64)]
-
-
-class _Unigrams:
-    """Probabilities of single words by their count; ``unknown`` is that of a word never seen."""
+    keys: np.ndarray
+    at: np.ndarray
+    run: np.ndarray
+    context: np.ndarray | None = None
+    suffix: np.ndarray | None = None
+
+
+def _all_runs(b: Batch, order: int) -> list[_Runs]:
+    """Runs of one word, two words and so on.  A text follows an end, and no run reaches beyond that."""
+    place = np.arange(len(b.tokens)) - np.repeat(np.cumsum(b.sizes) - b.sizes, b.sizes)
+    found = [_Runs(b.words, np.arange(len(b.tokens)), b.tokens)]
+    for length in range(2, order + 1):
+        shorter = np.full(len(b.tokens), np.searchsorted(b.words, END))
+        shorter[found[-1].at] = found[-1].run
+        at = np.flatnonzero(place >= length - 2)
+        context = np.where(place[at] > 0, shorter[at - 1], np.searchsorted(b.words, END))
+        hashes = mix(found[-1].keys[context] * np.uint64(0xD6E8FEB86659FD93) + b.words[b.tokens[at]])
+        keys, sample, run = np.unique(hashes, return_index=True, return_inverse=True)
+        found.append(_Runs(keys, at, run, context[sample], shorter[at[sample]]))
+    return found
+
+
+class Discount:
+    """What Good and Turing's estimate leaves of each count, from how many keys have the counts 1, 2 and so on.
+
+    The counts of counts are smoothed by the Yule-Simon law that has the same share of
+    keys seen once.  So every count loses something and none loses all, however few are known.
+    """
 
     def __init__(self, tally: list[float]):
-        self.factors, self.total = discounts(tally), tally[-1]
-        counts = np.arange(1, LARGE + 1)
-        kept = self.total - float((np.array(tally[:LARGE]) * counts * (1 - self.factors[counts])).sum())
-        self.whole = self.total if kept < self.total else self.total + 1
-        self.unknown = 1 - kept / self.whole
-
-    def __call__(self, counts: np.ndarray) -> np.ndarray:
-        return np.where(counts > 0, _discounted(counts, self.factors) / self.whole, self.unknown)
+        once = (tally[0] + 0.5) / (tally[-2] + 1)
+        self.rho = once / (1 - once)
+        few = np.array(tally[:LARGE])
+        lost = self.loss(np.arange(1, LARGE + 1)) @ few + self.loss(LARGE) * (tally[-2] - few.sum())
+        #: The probability of everything never seen.
+        self.unseen = lost / tally[-1] if tally[-1] else 1.0
 
+    def loss(self, counts: np.ndarray | int) -> np.ndarray:
+        small = np.minimum(counts, LARGE)
+        return small * self.rho / (small + 1 + self.rho)
 
-def score_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    def __call__(self, counts: np.ndarray) -> np.ndarray:
+        return counts - self.loss(counts)
+
+
+class _Model:
+    """The stored counts and backoff sums, as the tasks read them."""
+
+    def __init__(self, folder: str, tally: list[list[float]]):
+        self.folder, self.total = folder, tally[0][-1]
+        self.discounts = [Discount(t) for t in tally]
+
+    def counts(self, b: Batch, length: int) -> np.ndarray:
+        return totals(f"{self.folder}/counts", length, b.number).sums
+
+    def open_contexts(self, b: Batch, runs: list[_Runs], length: int) -> np.ndarray:
+        """Known contexts that have an unknown follower in the batch."""
+        contexts = runs[length - 1].context[self.counts(b, length) == 0]
+        return np.intersect1d(contexts, np.flatnonzero(self.counts(b, length - 1)))
+
+    def probabilities(self, b: Batch, runs: list[_Runs], length: int) -> np.ndarray:
+        """For each distinct run, the probability of its last word after the others."""
+        counts, discount = self.counts(b, length), self.discounts[length - 1]
+        if length == 1:
+            return np.where(counts > 0, discount(counts) / max(self.total, 1), discount.unseen)
+        known, mine = counts > 0, runs[length - 1]
+        contexts = self.counts(b, length - 1)
+        found = discount(counts) / np.maximum(contexts, 1)[mine.context]
+        if known.all():
+            return found
+        weights = np.ones(len(contexts))
+        asked = self.open_contexts(b, runs, length)
+        if len(asked):
+            kept, covered = totals(f"{self.folder}/backoff{length}", 0, b.number).sums.reshape(-1, 2).T
+            weights[asked] = (1 - kept / contexts[asked]) / np.maximum(1 - covered, 1e-300)
+        shorter = self.probabilities(b, runs, length - 1)
+        return np.where(known, found, weights[mine.context] * shorter[mine.suffix])
+
+
+def score_texts(docs: DataFrame, order: int = 3, folder: str | None = None) -> DataFrame:
     """Learn the model from all documents that are not held out, and score every document.
 
+    ``order`` is the number of words in the longest runs that are counted, 2 at least.
     Tokens are the words between white space, ``A``-``Z`` in lower case, and one end a
     text; null and empty texts are an end alone.  Returns one row per input row:
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that were learned),
@@ -97,56 +135,52 @@ def score_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
     parts = ranges(stored)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in map(_Pairs, each(batches)):
-            yield from requests(1, b.number, parts, b.words, np.bincount(b.tokens[b.learns], minlength=len(b.words)))
-            yield from requests(2, b.number, parts, b.pairs, np.bincount(b.pair[b.learns], minlength=len(b.pairs)))
+        for b in each(batches):
+            for length, runs in enumerate(_all_runs(b, order), 1):
+                counts = np.bincount(runs.run, minlength=len(runs.keys))
+                yield from requests(length, b.number, parts, runs.keys, counts * (not b.flag))
 
     store_totals(stored.mapInArrow(count, REQUEST), f"{folder}/counts")
-    tally = tallies(spark, f"{folder}/counts")
-    distinct, train_tokens = tally[1][-2:]
-    unigrams, factors = _Unigrams(tally[1]), discounts(tally[2])
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What each word's known followers keep of its count, and their own probability."""
-        for b in map(_Pairs, each(batches)):
-            alone, _ = totals(f"{folder}/counts", 1, b.number)
-            together, first = totals(f"{folder}/counts", 2, b.number)
-            mine = first & (together > 0)
-            word, follower = b.before[b.sample[mine]], b.tokens[b.sample[mine]]
-            sums = [np.bincount(word, w, len(b.words)) for w in (_discounted(together[mine], factors), unigrams(alone)[follower])]
-            yield from requests(3, b.number, parts, b.words, np.stack(sums, 1))
-
-    store_totals(stored.mapInArrow(weigh, REQUEST), f"{folder}/backoff")
+    tally = tallies(spark, f"{folder}/counts", order)
+    model, distinct = _Model(folder, tally), tally[0][-2]
+
+    def weigh(length: int):
+        """What the known followers of each context keep of its count, and their probability after one word less."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in each(batches):
+                runs = _all_runs(b, length)
+                if b.flag:
+                    asked = model.open_contexts(b, runs, length)
+                    yield from requests(0, b.number, parts, runs[-2].keys[asked], np.zeros((len(asked), 2)))
+                    continue
+                counts, first, _ = totals(f"{folder}/counts", length, b.number)
+                mine = first & totals(f"{folder}/counts", length - 1, b.number).asked[runs[-1].context]
+                shorter = model.probabilities(b, runs, length - 1)[runs[-1].suffix[mine]]
+                asked, context = np.unique(runs[-1].context[mine], return_inverse=True)
+                sums = [np.bincount(context, w, len(asked)) for w in (model.discounts[length - 1](counts[mine]), shorter)]
+                yield from requests(0, b.number, parts, runs[-2].keys[asked], np.stack(sums, 1))
+
+        return run
+
+    for length in range(2, order + 1):
+        store_totals(stored.mapInArrow(weigh(length), REQUEST), f"{folder}/backoff{length}")
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in map(_Pairs, each(batches)):
-            alone, _ = totals(f"{folder}/counts", 1, b.number)
-            together, _ = totals(f"{folder}/counts", 2, b.number)
-            kept, covered = totals(f"{folder}/backoff", 3, b.number)[0].reshape(-1, 2).T
-            whole, backoff = backoff_weights(alone, kept, covered)
-            single, word, follower = unigrams(alone), b.before[b.sample], b.tokens[b.sample]
-            seen = _discounted(together, factors) / np.maximum(whole, 1)[word]
-            logs = np.log10(np.where(together > 0, seen, backoff[word] * single[follower]))
+        for b in each(batches):
+            runs, alone = _all_runs(b, order), model.counts(b, 1)
+            logs = np.zeros(len(b.tokens))
+            for length in range(2, order + 1):  # the longest run that ends at a token counts
+                logs[runs[length - 1].at] = np.log10(model.probabilities(b, runs, length))[runs[length - 1].run]
             starts = np.cumsum(b.sizes) - b.sizes
             per_text = lambda values: np.add.reduceat(values, starts)
-            base = np.log10((alone + 1) / (train_tokens + distinct + 1))
+            base = np.log10((alone + 1) / (model.total + distinct + 1))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": id_column(b.doc_ids), "held_out": b.held_out, "n_tokens": b.sizes,
-                "n_known": per_text((alone > 0).astype(np.int64)[b.tokens]), "train_tokens": np.full(len(b.sizes), int(train_tokens)),
-                "base_score": per_text(base[b.tokens]), "score": per_text(logs[b.pair]),
+                "doc_id": id_column(b.doc_ids), "held_out": np.full(len(b.sizes), b.flag), "n_tokens": b.sizes,
+                "n_known": per_text((alone > 0).astype(np.int64)[b.tokens]), "train_tokens": np.full(len(b.sizes), int(model.total)),
+                "base_score": per_text(base[b.tokens]), "score": per_text(logs),
             })
 
     return stored.mapInArrow(
         evaluate, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
-
-
-def backoff_weights(counts: np.ndarray, kept: np.ndarray, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The divisor of each word's followers, and the factor for words never seen after it.
-
-    ``kept`` is what discounting leaves of a word's count and ``covered`` the probability
-    of all its known followers.  A word whose followers keep everything counts one more,
-    which leaves a little for the others.
-    """
-    whole = np.where(kept < counts, counts, counts + 1.0)
-    return whole, np.where(counts > 0, (1 - kept / whole) / np.maximum(1 - covered, 1e-300), 1.0)
