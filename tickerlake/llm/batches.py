@@ -105,7 +105,7 @@ def ranges(batches: DataFrame) -> int:
 def requests(level: int, batch: int, parts: int, keys: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Cut sorted keys and their rows of values into equal ranges of the hash space.
 
-    Levels from 1 on are counts; level 0 is for other sums.
+    Levels from 1 on are counts; those below 0 are for other sums.
     """
     part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(keys)).tolist()
@@ -126,10 +126,10 @@ def _keys(steps: bytes) -> np.ndarray:
 
 
 def _small(values: np.ndarray) -> bytes:
-    """Values behind a byte that names their type, whole numbers in the fewest bytes."""
+    """Values behind a byte that names their type, column by column, whole numbers in the fewest bytes."""
     if values.dtype.kind != "f":
         values = values.astype(np.min_scalar_type(values.max(initial=0)))
-    return values.dtype.char.encode() + values.tobytes()
+    return values.dtype.char.encode() + values.T.tobytes()
 
 
 def _large(data: bytes) -> np.ndarray:
@@ -147,7 +147,7 @@ def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> It
     rows.sort(key=lambda r: not _large(r[2]).any())
     keys = [_keys(r[1]) for r in rows]
     found, sample, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    values = np.concatenate([_large(r[2]).reshape(len(k), -1) for r, k in zip(rows, keys)])
+    values = np.concatenate([_large(r[2]).reshape(-1, len(k)).T for r, k in zip(rows, keys)])
     totals = np.stack([np.bincount(which, v, len(found)) for v in values.T], 1)
     first = np.zeros(len(which), bool)
     first[sample] = True
@@ -181,17 +181,18 @@ class Totals(NamedTuple):
     asked: np.ndarray
 
 
-def totals(folder: str, level: int, batch: int) -> Totals:
-    """What ``store_totals`` found for the keys that a batch sent; a batch that sent none has none."""
+def totals(folder: str, level: int, batch: int, width: int = 1) -> Totals:
+    """What ``store_totals`` found for the keys that a batch sent; a batch that sent none has none.  ``width`` values belong to a key."""
     system, base = resolve(f"{folder}/level={level}/batch={batch}")
     if system.get_file_info(base).type == fs.FileType.NotFound:
-        return Totals(np.zeros(0), np.zeros(0, bool), np.zeros(0, bool))
+        return Totals(np.zeros(0) if width == 1 else np.zeros((0, width)), np.zeros(0, bool), np.zeros(0, bool))
     table = pq.read_table(base, filesystem=system, columns=["part", "totals", "first", "asked"], partitioning=None).sort_by("part")
-    found = [_large(t) for t in table.column("totals").to_pylist()]
+    found = [_large(t).reshape(width, -1).T for t in table.column("totals").to_pylist()]
     marks = lambda name: np.concatenate([
         np.unpackbits(np.frombuffer(bits, np.uint8), count=len(t)) for bits, t in zip(table.column(name).to_pylist(), found)
-    ]).astype(bool) if level else np.zeros(0, bool)
-    return Totals(np.concatenate(found), marks("first"), marks("asked"))
+    ]).astype(bool) if level > 0 else np.zeros(0, bool)
+    sums = np.concatenate(found)
+    return Totals(sums[:, 0] if width == 1 else sums, marks("first"), marks("asked"))
 
 
 def tallies(spark, folder: str, levels: int) -> list[list[float]]:

@@ -110,7 +110,7 @@ class _Model:
         weights = np.ones(len(contexts))
         asked = self.open_contexts(b, runs, length)
         if len(asked):
-            kept, covered = totals(f"{self.folder}/backoff{length}", 0, b.number).sums.reshape(-1, 2).T
+            kept, covered = totals(f"{self.folder}/backoff", -length, b.number, 2).sums.T
             weights[asked] = (1 - kept / contexts[asked]) / np.maximum(1 - covered, 1e-300)
         shorter = self.probabilities(b, runs, length - 1)
         return np.where(known, found, weights[mine.context] * shorter[mine.suffix])
@@ -144,27 +144,25 @@ def score_texts(docs: DataFrame, order: int = 3, folder: str | None = None) -> D
     tally = tallies(spark, f"{folder}/counts", order)
     model, distinct = _Model(folder, tally), tally[0][-2]
 
-    def weigh(length: int):
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What the known followers of each context keep of its count, and their probability after one word less."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for b in each(batches):
-                runs = _all_runs(b, length)
+        for b in each(batches):
+            every = _all_runs(b, order)
+            for length in range(2, order + 1):
+                runs, contexts = every[length - 1], every[length - 2].keys
                 if b.flag:
-                    asked = model.open_contexts(b, runs, length)
-                    yield from requests(0, b.number, parts, runs[-2].keys[asked], np.zeros((len(asked), 2)))
-                    continue
-                counts, first, _ = totals(f"{folder}/counts", length, b.number)
-                mine = first & totals(f"{folder}/counts", length - 1, b.number).asked[runs[-1].context]
-                shorter = model.probabilities(b, runs, length - 1)[runs[-1].suffix[mine]]
-                asked, context = np.unique(runs[-1].context[mine], return_inverse=True)
-                sums = [np.bincount(context, w, len(asked)) for w in (model.discounts[length - 1](counts[mine]), shorter)]
-                yield from requests(0, b.number, parts, runs[-2].keys[asked], np.stack(sums, 1))
-
-        return run
-
-    for length in range(2, order + 1):
-        store_totals(stored.mapInArrow(weigh(length), REQUEST), f"{folder}/backoff{length}")
+                    asked = model.open_contexts(b, every, length)
+                    sums = np.zeros((len(asked), 2))
+                else:
+                    counts, first, _ = totals(f"{folder}/counts", length, b.number)
+                    mine = first & totals(f"{folder}/counts", length - 1, b.number).asked[runs.context]
+                    shorter = model.probabilities(b, every, length - 1)[runs.suffix[mine]]
+                    asked, context = np.unique(runs.context[mine], return_inverse=True)
+                    kept = model.discounts[length - 1](counts[mine])
+                    sums = np.stack([np.bincount(context, w, len(asked)) for w in (kept, shorter)], 1)
+                yield from requests(-length, b.number, parts, contexts[asked], sums)
+
+    store_totals(stored.mapInArrow(weigh, REQUEST), f"{folder}/backoff")
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in each(batches):
