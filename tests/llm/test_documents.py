@@ -14,6 +14,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -193,6 +194,20 @@ def test_index_finds_every_occurrence():
         assert at == [i for i in range(3000) if symbols[i : i + len(phrase)].tolist() == phrase]
 
 
+def test_rows_of_token_batches_stay_small(spark, documents, scratch, monkeypatch):
+    monkeypatch.setattr(batches, "BATCH_TOKENS", 5000)
+    rows = batches.token_batches(documents.select("doc_id", "text", F.lit(False).alias("flag")), f"file:{scratch}/tokens").collect()
+    assert sum(r["n_tokens"] for r in rows) > 5000
+    assert max(len(v) for r in rows for v in r if isinstance(v, (bytes, bytearray, str))) < 500
+
+
+def test_distinct_hashes_that_differ_in_the_lowest_bits():
+    hashes = np.array([7, 5, 7, 6, 2**63 + 1, 2**63, 5], np.uint64)
+    for given in (hashes, hashes[:0]):
+        found = np.unique(given, return_index=True, return_inverse=True)
+        assert all((a == b).all() for a, b in zip(words.distinct(given), found))
+
+
 @pytest.mark.parametrize(("order", "batch_tokens"), [(2, 3_000_000), (3, 5000), (4, 3_000_000)])
 def test_likelihood(spark, documents, texts, monkeypatch, order, batch_tokens):
     monkeypatch.setattr(batches, "BATCH_TOKENS", batch_tokens)

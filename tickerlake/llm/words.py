@@ -39,6 +39,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct hashes, where each occurs first, and which of them each given one is.
+
+    Sorting numbers is several times faster than sorting their places, so the places stand
+    in the lowest bits.  Hashes that differ there alone may end up in the wrong order; then
+    the places are sorted after all.
+    """
+    low = np.uint64((1 << max(1, len(hashes).bit_length())) - 1)
+    order = (np.sort((hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)) & low).astype(np.int64)
+    found = hashes[order]
+    if (found[1:] < found[:-1]).any():
+        order = np.argsort(hashes, kind="stable")
+        found = hashes[order]
+    new = np.ones(len(found), bool)
+    np.not_equal(found[1:], found[:-1], out=new[1:])
+    which = np.empty(len(found), np.int32)
+    which[order] = np.cumsum(new, dtype=np.int32) - 1
+    return found[new], order[new], which
+
+
 def byte_codes(separators: bytes) -> np.ndarray:
     """A code per byte: 0 for separators, the same for ``A``-``Z`` as for ``a``-``z``."""
     codes = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
