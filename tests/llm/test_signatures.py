@@ -60,6 +60,12 @@ def test_rows_without_an_id_of_their_own_and_empty_tables(spark):
     assert signatures.search(frame.limit(0), wanted).count() == signatures.search(frame, wanted.limit(0)).count() == 0
 
 
+def test_rows_of_the_index_stay_small(documents, scratch, monkeypatch):
+    monkeypatch.setattr(signatures, "BLOCK_DOCS", 16)
+    rows = signatures.build_index(documents, f"file:{scratch}/index").collect()
+    assert len(rows) > 10 and max(len(v) for r in rows for v in r if isinstance(v, (bytes, bytearray, str))) < 500
+
+
 def test_no_document_exceeds_its_bound():
     pick = np.random.default_rng(2)
     known = np.sort(pick.integers(1, 2**63, 300, np.uint64))

@@ -7,6 +7,7 @@ for every level of ``LEVELS`` that its number of occurrences reaches.  Bits are
 too often, so adding up the weights of the terms that seem present, level by level, gives
 a score that no document exceeds.  Documents are scored exactly, from the counts stored
 beside the bits, in the order of these bounds, until no other can reach the best ones.
+Each block is a file of its own, so a task holds one at a time however many it searches.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.llm.storage import resolve
+from tickerlake.llm.storage import new_file, resolve
 from tickerlake.llm.words import ALPHANUMERIC, mix, words
 from tickerlake.session import scratch_dir
 
@@ -35,9 +36,10 @@ HASHES, SPARE = 3, 8
 BLOCK_DOCS, BLOCK_BITS, BATCH_TERMS = 2048, 1 << 26, 3_000_000
 #: Documents scored exactly at a time, and items searched for together, about.
 STEP, PIECE = 32, 10_000
+#: Blocks that a task searches, and most tasks, which then search more.
+TASK_BLOCKS, TASKS = 4, 10_000
 
-INDEX = ("doc_ids binary, known binary, sizes binary, slices binary, width long, "
-         "terms binary, held_by binary, starts binary, places binary, counts binary, n_docs long, n_terms long")
+INDEX = "file string, n_docs long, n_terms long"
 
 
 def _entries(terms: np.ndarray, level: int) -> np.ndarray:
@@ -58,7 +60,13 @@ def _block(ids: np.ndarray, known: np.ndarray, sizes: np.ndarray, docs: list[tup
             bits[row.astype(np.int64), column[often]] = True
     row = {"doc_ids": ids, "known": known, "sizes": sizes, "slices": np.packbits(bits, axis=1), "terms": terms, "held_by": np.bincount(places),
            "starts": starts, "places": places.astype(np.int32), "counts": counts.astype(np.int32)}
-    return {k: v.tobytes() for k, v in row.items()} | {"width": width, "n_docs": int((sizes > 0).sum()), "n_terms": int(sizes.sum())}
+    return {k: v.tobytes() for k, v in row.items()} | {"width": width}
+
+
+def _read_block(file: str, columns: list[str] | None = None) -> dict:
+    system, path = resolve(file)
+    table = pq.read_table(path, filesystem=system, partitioning=None, columns=columns)
+    return {name: c[0].as_py() if name == "width" else c[0].as_buffer() for name, c in zip(table.column_names, table.columns)}
 
 
 def _width(n_entries: int) -> int:
@@ -66,7 +74,7 @@ def _width(n_entries: int) -> int:
 
 
 def build_index(docs: DataFrame, folder: str) -> DataFrame:
-    """Store the index of ``docs`` (``doc_id``, ``text``), one row a block, and return it."""
+    """Store the index of ``docs`` (``doc_id``, ``text``), and return a row for each block, which names its file."""
 
     def close(ids, known, sizes, docs) -> Iterator[pa.RecordBatch]:
         ids, known, sizes = map(np.concatenate, (ids, known, sizes))
@@ -76,7 +84,10 @@ def build_index(docs: DataFrame, folder: str) -> DataFrame:
             width = _width(int(entries[order[at]]))
             part = order[at : at + max(1, min(BLOCK_DOCS, BLOCK_BITS // width))]
             at += len(part)
-            yield pa.RecordBatch.from_pylist([_block(ids[part], known[part], sizes[part], [docs[i] for i in part], width)], schema)
+            row = _block(ids[part], known[part], sizes[part], [docs[i] for i in part], width)
+            with new_file(f"{folder}/blocks", ".parquet") as (out, path):
+                pq.write_table(pa.table({k: [v] for k, v in row.items()}), out, compression="zstd", use_dictionary=False, write_statistics=False)
+            yield pa.RecordBatch.from_pylist([{"file": path, "n_docs": int((sizes[part] > 0).sum()), "n_terms": int(sizes[part].sum())}])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, known, sizes, found, size = [], [], [], [], 0
@@ -94,9 +105,9 @@ def build_index(docs: DataFrame, folder: str) -> DataFrame:
         if found:
             yield from close(ids, known, sizes, found)
 
-    schema = pa.schema([(name, pa.int64() if kind == "long" else pa.binary()) for name, kind in (c.split() for c in INDEX.split(", "))])
-    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, INDEX).write.option("compression", "zstd").parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, INDEX).write.parquet(f"{folder}/index")
+    index = docs.sparkSession.read.parquet(f"{folder}/index")
+    return index.repartitionByRange(min(TASKS, index.count() // TASK_BLOCKS + 1), "file")
 
 
 class Queries:
@@ -161,8 +172,8 @@ class Block:
         present, most = [], [*(LEVELS[1:] - 1), np.iinfo(np.int64).max]
         for level in range(len(LEVELS)):
             rows = (_entries(terms, level) & np.uint64(row["width"] - 1)).astype(np.int64)
-            present.append(np.unpackbits(np.bitwise_and.reduce(slices[rows]), axis=1, count=n))
-        self.present = np.concatenate(present, axis=1)
+            present.append(np.bitwise_and.reduce(slices[rows]))
+        self.present = np.stack(present)
         gains = np.array([_gain(np.minimum(self.sizes, m), self.damping) for m in most])
         self.steps = np.diff(gains, axis=0, prepend=0)
 
@@ -174,7 +185,7 @@ class Block:
 
     def bounds(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For every document, a score that it does not exceed."""
-        sums = (weights.astype(float) @ self.present[terms]).reshape(len(LEVELS), -1)
+        sums = weights.astype(float) @ np.unpackbits(self.present[:, terms], axis=2, count=len(self.sizes))
         return (self.steps * sums.astype(np.int64)).sum(0)
 
     def scores(self, docs: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -225,20 +236,21 @@ def search(docs: DataFrame, items: DataFrame, top: int = 20) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for file in batch.column("file").to_pylist():
+                row = _read_block(file, ["terms", "held_by"])
                 for piece in range(len(_pieces(stored))):
                     terms, n = _queries(stored, piece).held_by(row)
                     yield pa.record_batch([pa.array(np.full(len(n), piece)), pa.array(terms), pa.array(n)], ["piece", "term", "n"])
 
-    index.select("terms", "held_by").mapInArrow(count, "piece long, term long, n long").groupBy("piece", "term").agg(
+    index.mapInArrow(count, "piece long, term long, n long").groupBy("piece", "term").agg(
         F.sum("n").alias("n")
     ).write.partitionBy("piece").parquet(held)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tops: dict[int, np.ndarray] = {}
         for batch in batches:
-            for at in range(batch.num_rows):
-                row = batch.slice(at, 1).to_pylist()[0]
+            for file in batch.column("file").to_pylist():
+                row = _read_block(file)
                 for piece in range(len(_pieces(stored))):
                     queries, weights = _queries(stored, piece), _weights(stored, held, piece, n_docs)
                     block = Block(row, queries.terms, n_docs, n_terms)
