@@ -19,3 +19,12 @@ def test_distinct_rows(spark, monkeypatch, most):
     rows = [(None, "a", 0.0), ("a", None, 0.0), ("a", None, -0.0), ("b", "c", 1.5), ("b", "c", 1.5), ("d", "e", None)]
     found = lake.distinct_rows(spark.createDataFrame(rows, "x string, y string, z double").repartition(3))
     assert sorted(map(str, (tuple(r) for r in found.collect()))) == sorted(map(str, {rows[0], rows[1], rows[3], rows[5]}))
+
+
+def test_row_changes_shuffle_hashes_only(spark):
+    make = lambda rows: spark.createDataFrame(rows, "x string, y string")
+    before, after = make([(None, "a"), ("b", "c"), ("b", "c"), ("d", "e")]), make([("a", None), ("b", "c"), ("d", "e")])
+    changes = pipelines._row_changes(before, after, "raw", "t")
+    assert [tuple(r) for r in changes.collect()] == [("raw", "t", 4, 3, 1, 2)]
+    exchanges = [line for line in executed(changes).splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("x#" in line or "y#" in line for line in exchanges)
