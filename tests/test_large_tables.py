@@ -28,3 +28,12 @@ def test_row_changes_shuffle_hashes_only(spark):
     assert [tuple(r) for r in changes.collect()] == [("raw", "t", 4, 3, 1, 2)]
     exchanges = [line for line in executed(changes).splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and not any("x#" in line or "y#" in line for line in exchanges)
+
+
+def test_only_different_descriptions_are_compared(spark):
+    rows = [("dre", None, str(i), i, "3.11", "Lucro ou Prejuízo do Período", 1.0) for i in range(5)]
+    accounts = spark.createDataFrame(rows, "statement string, DT_REFER date, CNPJ string, CD_CVM long, CD_CONTA string, DS_CONTA string, VL_CONTA double")
+    plan = panel.indicator_label_candidates(accounts)._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("ArrowEvalPython") :].splitlines()
+    leaf = next(line for line in below if "LogicalRDD" in line or "Relation" in line)
+    assert "DS_CONTA" in leaf and "VL_CONTA" not in leaf

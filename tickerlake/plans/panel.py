@@ -20,6 +20,7 @@ from tickerlake.operators.fill import backward_fill, fill_both_ways, forward_fil
 from tickerlake.operators.pivot import pivot_exact
 from tickerlake.operators.tagging import Rule, tag_rows
 from tickerlake.schemas import ACCOUNT_COLUMNS, INDICATOR_SHARE_COLUMNS, INDICATORS, PANEL_COLUMNS
+from tickerlake.session import reliable_checkpoint
 
 # Indicator rules, in output column order: indicator, statement, column matched
 # after normalisation (lower case, surrounding white space removed), accepted values.
@@ -131,9 +132,11 @@ def indicator_label_candidates(accounts: DataFrame, threshold: float = 0.5) -> D
     def closest(r: Rule) -> Column:
         accepted = [sorted({v[i : i + 3] for i in range(len(v) - 2)}) for v in r.values]
         own = F.filter(_trigrams(F.col("LABEL")), lambda t: F.char_length(t) == 3)
-        return F.greatest(*[F.size(F.array_intersect(own, F.lit(a))) / F.size(F.array_union(own, F.lit(a))) for a in accepted], F.lit(0.0))
+        share = lambda grams: F.greatest(*[F.size(F.array_intersect(grams, F.lit(a))) / F.size(F.array_union(grams, F.lit(a))) for a in accepted], F.lit(0.0))
+        return F.transform(F.array(own), share)[0]  # so that a description is cut up once, not for each label
 
-    labels = missed.select("statement", "DS_CONTA").distinct().withColumn("LABEL", normalize_label(_composed(F.col("DS_CONTA"))))
+    # Stored, or the comparison would move below the distinct and run for every line.
+    labels = reliable_checkpoint(missed.select("statement", "DS_CONTA").distinct()).withColumn("LABEL", normalize_label(_composed(F.col("DS_CONTA"))))
     close = labels.withColumns({"INDICATOR": by_statement(lambda r: F.lit(r.tag)), "SIMILARITY": by_statement(closest)})
     lines = missed.join(close.where(F.col("SIMILARITY") >= threshold), ["statement", "DS_CONTA"])
     known = F.explode(F.array_compact(F.array(*[F.when(F.col(r.tag).isNotNull(), F.lit(r.tag)) for r in rule.values()]))).alias("INDICATOR")
