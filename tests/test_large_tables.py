@@ -30,6 +30,16 @@ def test_row_changes_shuffle_hashes_only(spark):
     assert exchanges and not any("x#" in line or "y#" in line for line in exchanges)
 
 
+def test_restatements_of_large_tables_take_more_tasks(spark, monkeypatch):
+    blank = dict.fromkeys(STATEMENTS.fieldNames())
+    rows = [{**blank, "source_member": "itr_cia_aberta_BPA_con_2020.csv", "CNPJ_CIA": str(i // 2), "VERSAO": i % 2, "VL_CONTA": float(i)} for i in range(40)]
+    lines = spark.createDataFrame([tuple(r.values()) for r in rows], STATEMENTS)
+    assert "REPARTITION_BY_NUM" not in executed(analytics.restatement_changes(lines))
+    monkeypatch.setattr(analytics, "TASK_ROWS", 1)
+    changes = analytics.restatement_changes(lines)
+    assert "REPARTITION_BY_NUM" in executed(changes) and changes.count() == 20
+
+
 def test_only_different_descriptions_are_compared(spark):
     rows = [("dre", None, str(i), i, "3.11", "Lucro ou Prejuízo do Período", 1.0) for i in range(5)]
     accounts = spark.createDataFrame(rows, "statement string, DT_REFER date, CNPJ string, CD_CVM long, CD_CONTA string, DS_CONTA string, VL_CONTA double")

@@ -12,6 +12,8 @@ from tickerlake.operators.latest import latest_per_key
 from tickerlake.plans.filings import consolidated_statements
 
 LINE = ["statement", "CNPJ_CIA", "DT_REFER", "CD_CONTA", "ORDEM_EXERC", "DT_INI_EXERC"]
+#: Statement rows that a task compares at most, about.
+TASK_ROWS = 1_000_000
 
 
 def restatement_changes(raw: DataFrame) -> DataFrame:
@@ -19,10 +21,14 @@ def restatement_changes(raw: DataFrame) -> DataFrame:
 
     Rows are hash-partitioned once by line; the per-version aggregate and the
     version-ordered window both reuse that partitioning, so there is a single
-    shuffle.  A line holds one row per version, so window groups stay small.
+    shuffle.  A line holds one row per version, so window groups stay small.  Large
+    tables are cut into more partitions than usual, so that no task's share grows with them.
     """
     con = consolidated_statements(raw).where(F.col("VERSAO").isNotNull()).select(*LINE, "VERSAO", "VL_CONTA")
-    per_version = con.repartition(*LINE).groupBy(*LINE, "VERSAO").agg(F.max("VL_CONTA").alias("VL_CONTA"))
+    parts = con.count() // TASK_ROWS + 1
+    usual = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = con.repartition(parts, *LINE) if parts > usual else con.repartition(*LINE)
+    per_version = lines.groupBy(*LINE, "VERSAO").agg(F.max("VL_CONTA").alias("VL_CONTA"))
     w = Window.partitionBy(*LINE).orderBy("VERSAO")
     with_prev = per_version.select(
         *LINE, "VERSAO", "VL_CONTA",
