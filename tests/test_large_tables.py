@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickerlake.plans import analytics, panel, pipelines
 from tickerlake.schemas import STATEMENTS
@@ -47,3 +48,16 @@ def test_only_different_descriptions_are_compared(spark):
     below = plan[plan.index("ArrowEvalPython") :].splitlines()
     leaf = next(line for line in below if "LogicalRDD" in line or "Relation" in line)
     assert "DS_CONTA" in leaf and "VL_CONTA" not in leaf
+
+
+def test_distinct_rows_are_not_copied_first(spark, scratch):
+    spark.range(20).selectExpr("id % 15 AS x").write.parquet(f"{scratch}/rows")
+    found = lake.distinct_rows(spark.read.parquet(f"{scratch}/rows"))
+    assert sorted(r.x for r in found.collect()) == list(range(15))
+    assert {f.rsplit("/", 2)[1] for f in found.inputFiles()} == {"rows"} and all(scratch in f for f in found.inputFiles())
+
+
+def test_fingerprints_add_up_the_hashes(spark):
+    rows = spark.range(5000).selectExpr("id", "cast(id AS string) AS s")
+    total = rows.agg(F.sum(F.xxhash64("id", "s").cast("decimal(38,0)"))).first()[0]
+    assert lake.fingerprint(rows, rows.where("id < 0")) == f"5000:{total} 0:0"
