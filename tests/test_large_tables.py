@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import io
+import zipfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from tickerlake.plans import analytics, panel, pipelines
 from tickerlake.schemas import STATEMENTS
-from tickerlake.sources import lake
+from tickerlake.sources import archives, lake
 
 
 def executed(df) -> str:
@@ -50,6 +54,21 @@ def test_only_different_descriptions_are_compared(spark):
     assert "DS_CONTA" in leaf and "VL_CONTA" not in leaf
 
 
+def test_lines_of_one_archive_are_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(archives, "BLOCK_BYTES", 200)
+    # Made-up share counts; a blank line and one without an end must keep their numbers.
+    rows = ["CNPJ_Companhia;Versao", *[f'"{i};x";{i}' for i in range(300)], "", "last;7"]
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as z:
+        z.writestr("fre_cia_aberta_capital_social_2025.csv", "\r\n".join(rows).encode("iso-8859-1"))
+    landed = spark.createDataFrame([("a/fre_2025.zip", dt.datetime(2025, 1, 1), packed.getvalue())], "path string, modified timestamp_ntz, content binary")
+    lines = archives.member_lines(landed, "CAPITAL_SOCIAL", "fre", columns=["Versao", "none", "CNPJ_Companhia"])
+    found = lines.withColumn("task", F.spark_partition_id()).collect()
+    assert [r.line for r in sorted(found, key=lambda r: r.line_no)] == rows and sorted(r.line_no for r in found) == list(range(len(rows)))
+    assert {r.line_no: r.fields for r in found}[300] == ["299", None, "299;x"]
+    assert "Exchange hashpartitioning(path" in executed(lines)
+
+
 def test_distinct_rows_are_not_copied_first(spark, scratch):
     spark.range(20).selectExpr("id % 15 AS x").write.parquet(f"{scratch}/rows")
     found = lake.distinct_rows(spark.read.parquet(f"{scratch}/rows"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,20 @@ def test_a_refreshed_panel_equals_a_new_one(spark, small_tables, scratch):
     assert {c for c in now if now[c] != slots.get(c)} == {owner} and len(now) > 1
 
 
+def test_payload_medians_parse_each_payload_once_and_store_no_bars(spark):
+    bar = {f: "1" for f, _ in schemas.BAR_FIELDS}
+    close = lambda value: bar | {refresh.ADJUSTED_CLOSE: value}
+    # Made-up payloads: two quarters and a day before the first year, no bars, no series, a bad value, no ticker.
+    series = {"stock_price_a3": {"2024-01-02": close("1"), "2024-01-03": close("4"), "2024-04-01": close("9"), "2009-12-31": close("5")},
+              "stock_price_b3": {}, "stock_price_c3": None, "stock_price_d3": {"2024-01-02": bar, "2024-01-03": close("n/a")}, "other": {"2024-01-02": bar}}
+    rows = [(f"landing/{name}.json", dt.datetime(2025, 1, 1), json.dumps({schemas.SERIES_KEY: s})) for name, s in series.items()]
+    medians = refresh.payload_medians(spark.createDataFrame(rows, "path string, fetched_at timestamp_ntz, payload string"))
+    found = {r.STOCK: sorted(tuple(m) for m in r.medians or []) for r in medians.collect()}
+    assert found == {"A3": [(2024, 2, 2.5), (2024, 3, 9.0)], "B3": [], "C3": []}
+    plan = medians._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
 def test_values_at_ranks(spark):
     rows = [(g, v) for g, values in {"a": [5.0, -1.0, 5.0, 5.0], None: [float(i % 700) ** 3 for i in range(5000)], "one": [0.1], "wide": [1e-300, -1e300, 0.0, 1e300, 3.0]}.items() for v in values]
     frame = spark.createDataFrame([*rows, ("none", None)], "g string, v double")
@@ -76,8 +91,6 @@ def test_segment_quantiles(spark, medium_tables):
 
 def test_fetch_status(spark):
     bar = {f: "1" for f, _ in schemas.BAR_FIELDS}
-    import json
-
     def payload(ticker, day, *dates, **more):
         series = {d: bar | more for d in dates}
         return f"landing/{day}/stock_price_{ticker}.json", dt.datetime(2025, 1, day), json.dumps({schemas.SERIES_KEY: series})

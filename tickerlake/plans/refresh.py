@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tickerlake.operators.latest import latest_per_key
 from tickerlake.plans import filings, panel, prices
 from tickerlake.plans.pipelines import ARCHIVE_KEY, ARCHIVE_REPORTS, PAYLOAD_KEY
-from tickerlake.schemas import PANEL_COLUMNS
+from tickerlake.schemas import BAR_FIELDS, PANEL_COLUMNS
 from tickerlake.session import reliable_checkpoint
 from tickerlake.sources import archives as archive_source
 from tickerlake.sources import lake
@@ -30,6 +30,7 @@ _MEDIAN = T.StructType([T.StructField("YEAR", T.IntegerType()), T.StructField("Q
 MEDIANS = T.StructType([
     T.StructField("STOCK", T.StringType()), *PAYLOAD_KEY.fields, T.StructField("medians", T.ArrayType(_MEDIAN)),
 ])
+ADJUSTED_CLOSE = next(field for field, column in BAR_FIELDS if column == "adjusted_close")
 #: The column that names the company in the raw rows of each document kind.
 COMPANY = {"itr": "CNPJ_CIA", "fca": "CNPJ_Companhia", "fre": "CNPJ_Companhia"}
 
@@ -46,11 +47,16 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
 
 def payload_medians(payloads: DataFrame) -> DataFrame:
     """The quarterly median prices that each well-formed payload gives its ticker."""
-    parsed = reliable_checkpoint(payload_source.parse_payloads(payloads))
-    bars = prices.min_year_filter(payload_source.explode_bars(parsed)).where(F.col("adjusted_close").isNotNull())
-    medians = prices.label_next_quarter(bars).groupBy("path", "YEAR", "QUARTER").agg(F.median("adjusted_close").alias("PRICE"))
-    found = medians.groupBy("path").agg(F.collect_list(F.struct("YEAR", "QUARTER", "PRICE")).alias("medians"))
-    return parsed.where("NOT malformed AND STOCK IS NOT NULL").select("STOCK", "fetched_at", "path").join(found, "path", "left").select(*MEDIANS.fieldNames())
+    parsed = payload_source.parse_payloads(payloads)
+    key = ["STOCK", "fetched_at", "path"]
+    # A payload without bars keeps one row without a date.  Whether it is malformed is tested after
+    # grouping, since a filter before it would parse every payload again.
+    closes = parsed.where(F.col("STOCK").isNotNull()).select(*key, "malformed", F.explode_outer(F.when(~F.col("malformed"), F.col("series"))).alias("_date", "_bar"))
+    bars = closes.select(*key, "malformed", F.col("_date").try_cast("date").alias("date"), F.col("_bar")[ADJUSTED_CLOSE].try_cast("double").alias("close"))
+    kept = F.when(F.year("date") >= prices.MIN_YEAR, F.col("close"))
+    medians = prices.label_next_quarter(bars).groupBy(*key, "YEAR", "QUARTER").agg(F.median(kept).alias("PRICE"), F.bool_or("malformed").alias("_bad"))
+    price = F.when(F.col("PRICE").isNotNull(), F.struct("YEAR", "QUARTER", "PRICE"))
+    return medians.groupBy(*key).agg(F.collect_list(price).alias("medians"), F.bool_or("_bad").alias("_bad")).where("NOT _bad").select(*MEDIANS.fieldNames())
 
 
 def refresh_panel(spark: SparkSession, path: str, statements: DataFrame, securities: DataFrame, capital: DataFrame,

@@ -69,8 +69,8 @@ class _Reader(DataSourceReader):
             content = source.read()
         modified = pa.array([int(member.seconds * 1e6)]).cast(pa.timestamp("us"))
         archive = pa.record_batch([pa.array([member.path]), modified, pa.array([content])], ["path", "modified", "content"])
-        lines = archives._lines_fn([member.report], self.kind in archives.STATEMENT_KINDS, False, 8192, self.columns, False)
-        yield from lines(iter([archive]))
+        blocks = archives._blocks_fn([member.report], self.kind in archives.STATEMENT_KINDS, False)
+        yield from archives._lines_fn(8192, self.columns, False)(blocks(iter([archive])))
 
 
 def read_filing_folder(spark: SparkSession, folder: str, kind: str, report: str | Sequence[str], schema: T.StructType,
